@@ -21,7 +21,8 @@ def line_bigrams(words: Column) -> Column:
 
 def bigrams(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per bigram occurrence: the ``keep`` columns and ``bigram``."""
-    return lines.select(*keep, F.explode(line_bigrams(T.sentence_words("text"))).alias("bigram"))
+    words = lines.select(*keep, T.sentence_words("text").alias("_words"))
+    return words.select(*keep, F.explode(line_bigrams(F.col("_words"))).alias("bigram"))
 
 
 def bigram_count(lines: DataFrame) -> DataFrame:

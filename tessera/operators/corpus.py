@@ -74,49 +74,52 @@ def widest_span_terms(rates: DataFrame, k: int = 2, by: str = "book_id") -> Data
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "term", "span")
 
 
-def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25) -> DataFrame:
+def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25,
+                source: DataFrame | None = None) -> DataFrame:
     """Each hit of ``term`` (any case) per book, with ``context`` tokens either side.
 
-    ``lines`` needs ``book_id, line_no, line_id, text``. Tokens are numbered
-    along each book across lines. Running token offsets per line are summed in
-    line blocks (no task holds a whole book); only lines that may contain the
-    term are exploded; the first ``cap`` hits per book are chosen in two bounded
-    steps; and only the lines holding context tokens are tokenized again.
+    ``lines`` needs ``book_id, line_no, line_id, text`` (one row per line).
+    Tokens are numbered along each book across lines. One pass over the lines
+    gives each line's token count and, only for lines whose text contains the
+    term, its hit positions. Running token offsets per line are summed in line
+    blocks (no task holds a whole book) and materialised once; the first
+    ``cap`` hits per book are chosen in two bounded steps; and only the lines
+    holding context tokens are read again, from ``source`` (default
+    ``lines``; it may hold identical copies of a line).
     """
     needle = term.lower()
-    toks = lines.select("book_id", "line_no", "line_id", F.size(T.word_punct("text")).alias("n"))
-    offsets = running_offsets(
-        toks, "book_id", ["line_no", "line_id"], "n", F.floor((F.col("line_no") - 1) / BLOCK_LINES)
-    ).where(F.col("n") > 0)
-
-    candidates = lines.where(F.lower("text").contains(needle)).select(
-        "line_id", F.posexplode(T.word_punct("text")).alias("lpos", "hit")
-    ).where(F.lower("hit") == needle)
-    hits = candidates.join(offsets.select("line_id", "book_id", "line_no", "offset"), "line_id").select(
-        "book_id",
-        "line_no",
-        (F.col("offset") + F.col("lpos")).alias("pos"),
-        "hit",
-        F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("block"),
+    toks = T.word_punct("text")
+    hit_positions = F.when(
+        F.lower("text").contains(needle) & (F.size(toks) > 0),
+        F.filter(F.sequence(F.lit(0), F.size(toks) - 1), lambda i: F.lower(F.try_element_at(toks, i + 1)) == needle),
+    )
+    per_line = lines.select("book_id", "line_no", "line_id", F.size(toks).alias("n"), hit_positions.alias("hits"))
+    block = F.floor((F.col("line_no") - 1) / BLOCK_LINES)
+    offsets = (
+        running_offsets(per_line, "book_id", ["line_no", "line_id"], "n", block)
+        .where(F.col("n") > 0)
+        .withColumn("block", block)
+        .checkpoint()
+    )
+    hits = offsets.select("book_id", "block", "offset", F.explode("hits").alias("lpos")).select(
+        "book_id", "block", (F.col("offset") + F.col("lpos")).alias("pos")
     )
     first_in_block = hits.withColumn(
         "r", F.row_number().over(Window.partitionBy("book_id", "block").orderBy("pos"))
     ).where(F.col("r") <= cap)
     kept = first_in_block.withColumn(
         "r", F.row_number().over(Window.partitionBy("book_id").orderBy("pos"))
-    ).where(F.col("r") <= cap).select("book_id", "pos", "hit")
+    ).where(F.col("r") <= cap).select("book_id", "pos")
 
     wanted = kept.select(
         "book_id",
         "pos",
         F.explode(F.sequence(F.greatest(F.col("pos") - context, F.lit(0)), F.col("pos") + context)).alias("p"),
-    ).where(F.col("p") != F.col("pos"))
-    wanted = wanted.withColumn("bucket", F.floor(F.col("p") / POSITION_BUCKET))
+    ).withColumn("bucket", F.floor(F.col("p") / POSITION_BUCKET))
     spans = offsets.select(
         "book_id",
         "line_id",
         "offset",
-        "n",
         F.explode(
             F.sequence(
                 F.floor(F.col("offset") / POSITION_BUCKET),
@@ -129,26 +132,23 @@ def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25) ->
         .select("line_id", "book_id", "offset")
         .distinct()
     )
-    context_tokens = needed_lines.join(lines.select("line_id", "text"), "line_id").select(
+    texts = (source if source is not None else lines).select("line_id", "text")
+    needed_text = needed_lines.join(texts, "line_id").dropDuplicates(["line_id"])
+    context_tokens = needed_text.select(
         "book_id", "offset", F.posexplode(T.word_punct("text")).alias("lpos", "token")
     ).select("book_id", (F.col("offset") + F.col("lpos")).alias("p"), "token")
     around = wanted.join(context_tokens, ["book_id", "p"]).groupBy("book_id", "pos").agg(
         F.array_sort(F.collect_list(F.struct("p", "token"))).alias("ctx")
     )
-    joined = kept.join(around, ["book_id", "pos"], "left").select(
+    row = around.select(
         "book_id",
         "pos",
-        F.coalesce(F.col("ctx"), F.array().cast("array<struct<p:bigint,token:string>>")).alias("ctx"),
-        "hit",
-    )
-    return joined.select(
-        "book_id",
-        F.col("pos").cast("bigint").alias("pos"),
+        F.filter("ctx", lambda c: c["p"] == F.col("pos"))[0]["token"].alias("hit"),
         F.array_join(F.transform(F.filter("ctx", lambda c: c["p"] < F.col("pos")), lambda c: c["token"]), " ").alias(
             "left_context"
         ),
-        "hit",
         F.array_join(F.transform(F.filter("ctx", lambda c: c["p"] > F.col("pos")), lambda c: c["token"]), " ").alias(
             "right_context"
         ),
     )
+    return row.select("book_id", F.col("pos").cast("bigint").alias("pos"), "left_context", "hit", "right_context")

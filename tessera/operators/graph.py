@@ -124,9 +124,10 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
 
     Breadth-first over distributed joins: each level joins the frontier to the
     edges, removes nodes already reached from the same start, and
-    de-duplicates. Each level's reached set is checkpointed to the shared
-    folder so the plan does not grow with the depth; the loop ends when the
-    frontier is empty.
+    de-duplicates. Each level's new nodes are checkpointed to the shared
+    folder, so the reached set is a union of materialised levels and the plan
+    does not grow deeper with the depth; the loop ends when the frontier is
+    empty.
     """
     checkpoint_root(starts.sparkSession)
     if direction == "out":
@@ -139,7 +140,7 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
         )
     else:
         raise ValueError("direction must be out, in or both")
-    steps = steps.distinct()
+    steps = steps.distinct().checkpoint()
     reached = starts.select("start", F.col("start").alias("node_id"), F.lit(0).alias("depth")).checkpoint()
     frontier = reached
     for depth in range(1, max_depth + 1):
@@ -153,7 +154,7 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
         )
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
         frontier = nxt
     return reached
 

@@ -37,7 +37,12 @@ def widest_span_terms(spark: SparkSession, root: str, terms: Sequence[str] = MOD
 
 def concordance(spark: SparkSession, root: str, term: str = "will", context: int = 5, cap: int = 25) -> DataFrame:
     """Every hit of ``term`` per book (first ``cap``) with ``context`` tokens either side."""
-    return C.concordance(book_lines(spark, root, "book_id", "line_no"), term, context, cap)
+    return C.concordance(book_lines(spark, root, "book_id", "line_no"), term, context, cap, _texts(spark, root))
+
+
+def _texts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw line texts (copies included) for looking up the few lines that hold context tokens."""
+    return read_table(spark, root, "book_lines").select("line_id", "text").where(F.col("text").isNotNull())
 
 
 def contrast_concordance(
@@ -58,7 +63,7 @@ def contrast_concordance(
     term, most, least = pick[0]["term"], pick[0]["max_book"], pick[0]["min_book"]
     parts = []
     for role, book in (("most", most), ("least", least)):
-        hits = C.concordance(lines.where(F.col("book_id") == book), term, context, cap)
+        hits = C.concordance(lines.where(F.col("book_id") == book), term, context, cap, _texts(spark, root))
         parts.append(hits.select(F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos",
                                  "left_context", "hit", "right_context"))
     return parts[0].unionByName(parts[1])
