@@ -173,3 +173,33 @@ def edge_table_with_names(edges: DataFrame, vertices: DataFrame, types: Sequence
         .join(src.where(F.col("src_label").isin(list(src_labels))), "src")
         .join(dst.where(F.col("dst_label").isin(list(dst_labels))), "dst")
     )
+
+
+def add_vertices(vertices: DataFrame, rows: DataFrame, id_col: str, label: str | Column,
+                 props: Sequence[str] = (), props_json: str | None = None) -> DataFrame:
+    """Append new vertices built from ``rows``: properties from columns, or parsed from a JSON column."""
+    if props_json is not None:
+        prop_map, _ = parse_props(F.col(props_json))
+    elif props:
+        prop_map = F.map_from_arrays(F.array(*[F.lit(p) for p in props]),
+                                     F.array(*[F.col(p).cast("string") for p in props]))
+    else:
+        prop_map = F.create_map().cast("map<string,string>")
+    label_col = F.lit(label) if isinstance(label, str) else label
+    new = rows.select(F.col(id_col).alias("node_id"), label_col.alias("label"), prop_map.alias("props"))
+    return vertices.select("node_id", "label", "props").unionByName(new)
+
+
+def add_edges(vertices: DataFrame, edges: DataFrame, rows: DataFrame, src: str, dst: str,
+              rel_type: str | Column, edge_id: str, props: Sequence[str] = ()) -> DataFrame:
+    """Append typed edges from ``rows`` whose two ends exist as vertices (two semi-joins); parallel edges allowed."""
+    ids = vertices.select("node_id")
+    prop_map = (F.map_from_arrays(F.array(*[F.lit(p) for p in props]), F.array(*[F.col(p).cast("string") for p in props]))
+                if props else F.create_map().cast("map<string,string>"))
+    type_col = F.lit(rel_type) if isinstance(rel_type, str) else rel_type
+    new = rows.select(F.col(edge_id).alias("edge_id"), F.col(src).alias("src"), F.col(dst).alias("dst"),
+                      type_col.alias("rel_type"), prop_map.alias("props"))
+    new = new.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
+    return edges.select("edge_id", "src", "dst", "rel_type", "props").unionByName(
+        new.select("edge_id", "src", "dst", "rel_type", "props"))

@@ -178,3 +178,15 @@ def dot_literal(features: str, coefficients: Sequence[float]) -> Column:
     """Dot product of an array column with a fixed coefficient vector."""
     coef = F.array(*[F.lit(float(c)) for c in coefficients])
     return F.aggregate(F.zip_with(F.col(features), coef, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def assemble_vector(df: DataFrame, array_col: str = "features", out: str = "vector") -> DataFrame:
+    """The feature array as an ML vector column, for ``pyspark.ml`` estimators."""
+    from pyspark.ml.functions import array_to_vector
+
+    return df.withColumn(out, array_to_vector(F.col(array_col)))
+
+
+def predict(model, df: DataFrame, actual: str, prediction: str = "prediction") -> DataFrame:
+    """Each row's actual value next to a fitted ``pyspark.ml`` model's prediction."""
+    return model.transform(df).select(F.col(actual).alias("actual"), F.col(prediction).alias("predicted"))

@@ -63,3 +63,10 @@ def cleaning_report(total: DataFrame, kept_flag: Column) -> DataFrame:
         F.count(F.lit(1)).alias("n_before"),
         F.count_if(kept_flag).alias("n_after"),
     ).withColumn("n_dropped", F.col("n_before") - F.col("n_after"))
+
+
+def describe_groups(df: DataFrame, by: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of the group sizes, typed."""
+    return group_size_stats(df, by).select(
+        F.col("n_groups").alias("count"), F.col("avg").alias("mean"), F.col("stddev"), "min", "max"
+    )

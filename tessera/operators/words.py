@@ -116,3 +116,24 @@ def head_words(lines: DataFrame, k: int = 10) -> DataFrame:
     words = first.select("line_no", "line_id", F.posexplode("words").alias("wpos", "token"))
     numbered = words.withColumn("pos", F.row_number().over(Window.orderBy("line_no", "line_id", "wpos")))
     return numbered.where(F.col("pos") <= k).select(F.col("pos").cast("int"), "token")
+
+
+def keep_terms(tokens: DataFrame, allowed: Iterable[str], column: str = "token") -> DataFrame:
+    """Rows whose token is one of ``allowed`` (a hashed set test)."""
+    return tokens.where(F.col(column).isin(list(dict.fromkeys(allowed))))
+
+
+def long_words(counts: DataFrame, longer_than: int = 7, column: str = "token") -> DataFrame:
+    """Rows whose token has more than ``longer_than`` characters (code points)."""
+    return counts.where(F.length(column) > longer_than)
+
+
+def sort_by_frequency(df: DataFrame, value: str = "n", key: str = "token", within_partitions: bool = False) -> DataFrame:
+    """Rows by falling ``value``, then ``key``: a total, range-partitioned sort, or a sort inside each partition."""
+    order = [F.col(value).desc(), F.col(key).asc()]
+    return df.sortWithinPartitions(*order) if within_partitions else df.orderBy(*order)
+
+
+def head_rows(df: DataFrame, n: int, order_by: Iterable[Column | str]) -> DataFrame:
+    """The first ``n`` rows in the given total order (a bounded top-n, partial per task)."""
+    return df.orderBy(*order_by).limit(n)

@@ -56,14 +56,14 @@ def contrast_concordance(
     extremes = C.term_extremes(_rates(spark, root, terms))
     spans = extremes.withColumn("span", F.col("max_rate") - F.col("min_rate"))
     pick = spans.orderBy(F.col("span").desc(), "term").limit(1).collect()
-    lines = book_lines(spark, root, "book_id", "line_no")
     if not pick:
         schema = "role string, book_id bigint, term string, pos bigint, left_context string, hit string, right_context string"
         return spark.createDataFrame([], schema)
     term, most, least = pick[0]["term"], pick[0]["max_book"], pick[0]["min_book"]
     parts = []
     for role, book in (("most", most), ("least", least)):
-        hits = C.concordance(lines.where(F.col("book_id") == book), term, context, cap, _texts(spark, root))
+        lines = book_lines(spark, root, "book_id", "line_no", where=F.col("book_id") == book)
+        hits = C.concordance(lines, term, context, cap, _texts(spark, root))
         parts.append(hits.select(F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos",
                                  "left_context", "hit", "right_context"))
     return parts[0].unionByName(parts[1])

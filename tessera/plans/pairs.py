@@ -47,7 +47,7 @@ def bigram_search(spark: SparkSession, root: str, needle: str = "heaven") -> Dat
 
 
 def _book_words(spark: SparkSession, root: str, book: int) -> DataFrame:
-    lines = book_lines(spark, root, "book_id").where(F.col("book_id") == book)
+    lines = book_lines(spark, root, where=F.col("book_id") == book)
     return ascii_word_rows(lines)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import words as W
 from ..session import work_dir
-from ..sources.tables import book_lines, read_table
+from ..sources.tables import book_lines
 
 
 def corpus_spectrum(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def ranked_word_counts(spark: SparkSession, root: str, out: str | None = None) -
 
 def head_words(spark: SparkSession, root: str, book_id: int = 1, k: int = 10) -> DataFrame:
     """The first ``k`` words of one book in reading order."""
-    lines = book_lines(spark, root, "book_id", "line_no").where(F.col("book_id") == book_id)
+    lines = book_lines(spark, root, "line_no", where=F.col("book_id") == book_id)
     return W.head_words(lines, k)
 
 
@@ -80,11 +80,6 @@ def word_punct_tokens(spark: SparkSession, root: str) -> DataFrame:
     return W.word_punct_tokens(book_lines(spark, root)).select("line_id", F.col("pos").cast("int"), "token")
 
 
-def raw_book_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw ``book_lines`` table (for jobs that need books without text too)."""
-    return read_table(spark, root, "book_lines")
-
-
 # DuckDB statements stating the results of the jobs above over the raw tables
 # registered as views under their names.
 CLEAN_LINES_SQL = "(SELECT DISTINCT ON (line_id) * FROM book_lines WHERE text IS NOT NULL)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,20 +11,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def clean_lines(raw: DataFrame, *columns: str) -> DataFrame:
+def clean_lines(raw: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
     """Book lines with text, one row per ``line_id``.
 
     Redelivered copies share their ``line_id`` and are identical, so any copy
     may stand for the line. Only ``line_id``, ``text`` and the requested
-    columns travel through the de-duplicating shuffle.
+    columns travel through the de-duplicating shuffle. ``where`` (a condition
+    on line columns, such as a book id) is applied before the de-duplication,
+    so it reaches the scan instead of filtering after a full shuffle.
     """
     keep = ["line_id", *[c for c in columns if c not in ("line_id", "text")], "text"]
-    return raw.select(*keep).where(F.col("text").isNotNull()).dropDuplicates(["line_id"])
+    rows = raw.where(F.col("text").isNotNull())
+    if where is not None:
+        rows = rows.where(where)
+    return rows.select(*keep).dropDuplicates(["line_id"])
 
 
-def book_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def book_lines(spark: SparkSession, root: str, *columns: str, where: Column | None = None) -> DataFrame:
     """Clean book lines of the ``book_lines`` table (see :func:`clean_lines`)."""
-    return clean_lines(read_table(spark, root, "book_lines"), *columns)
+    return clean_lines(read_table(spark, root, "book_lines"), *columns, where=where)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from ..operators.keyed import create_keyed_table, upsert
 
 
 def table_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in ``root`` (files named ``<table>.parquet`` or under ``<table>/``)."""
+    """Stream the Parquet files named ``<table>.parquet`` in the folder ``root``."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
     if max_files:
@@ -101,3 +101,20 @@ def keyed_batch_upsert(spark: SparkSession, table: str, key: str, order: Sequenc
 def event_time(col: str = "ts") -> Column:
     """The event-time column as a session-zone timestamp."""
     return F.col(col).cast("timestamp")
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
+    """Subscribe to Kafka topics, normalised to the feed's columns (needs the Kafka connector on the classpath)."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", ",".join(topics)).load())
+    return raw.select(
+        F.lit(None).cast("bigint").alias("msg_id"), "topic", F.col("partition").alias("partition_no"),
+        F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"),
+    )
+
+
+def kafka_writer(messages: DataFrame, servers: str, checkpoint: str):
+    """A stream writer publishing ``(msg_key, value, topic)`` rows to Kafka (needs the Kafka connector)."""
+    return (messages.select(F.col("msg_key").alias("key"), "value", "topic").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint))
