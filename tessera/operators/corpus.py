@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import materialize
 from .ordering import BLOCK_LINES, running_offsets
 
 # Token positions per bucket when locating the lines that hold context tokens.
@@ -99,8 +100,8 @@ def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25,
         running_offsets(per_line, "book_id", ["line_no", "line_id"], "n", block)
         .where(F.col("n") > 0)
         .withColumn("block", block)
-        .checkpoint()
     )
+    offsets = materialize(offsets, "line_offsets")
     hits = offsets.select("book_id", "block", "offset", F.explode("hits").alias("lpos")).select(
         "book_id", "block", (F.col("offset") + F.col("lpos")).alias("pos")
     )

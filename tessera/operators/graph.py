@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 
 def parse_props(text: Column) -> tuple[Column, Column]:
@@ -124,12 +124,11 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
 
     Breadth-first over distributed joins: each level joins the frontier to the
     edges, removes nodes already reached from the same start, and
-    de-duplicates. Each level's new nodes are checkpointed to the shared
-    folder, so the reached set is a union of materialised levels and the plan
-    does not grow deeper with the depth; the loop ends when the frontier is
-    empty.
+    de-duplicates. Each level's new nodes are written once to the shared
+    checkpoint folder, so the reached set is a union of materialised levels
+    and the plan does not grow deeper with the depth; the loop ends when the
+    frontier is empty.
     """
-    checkpoint_root(starts.sparkSession)
     if direction == "out":
         steps = edges.select(F.col("src").alias("node_id"), F.col("dst").alias("next"))
     elif direction == "in":
@@ -140,8 +139,9 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
         )
     else:
         raise ValueError("direction must be out, in or both")
-    steps = steps.distinct().checkpoint()
-    reached = starts.select("start", F.col("start").alias("node_id"), F.lit(0).alias("depth")).checkpoint()
+    steps = materialize(steps.distinct(), "traversal_steps")
+    reached = materialize(starts.select("start", F.col("start").alias("node_id"), F.lit(0).alias("depth")),
+                          "traversal_level")
     frontier = reached
     for depth in range(1, max_depth + 1):
         nxt = (
@@ -150,8 +150,8 @@ def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_de
             .distinct()
             .join(reached.select("start", "node_id"), ["start", "node_id"], "left_anti")
             .withColumn("depth", F.lit(depth))
-            .checkpoint()
         )
+        nxt = materialize(nxt, "traversal_level")
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 # Lines per block for running totals along a book: a block-level window
 # handles at most this many rows per task.
@@ -24,18 +24,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "rank")
     """Add the 1-based position of each row in a total order over the whole table.
 
     The table is range-partitioned and sorted by ``order`` across all tasks,
-    materialised once with its partition index and row number (a reliable
-    checkpoint in the shared folder), and each partition's offset comes from a
+    materialised once with its partition index and row number (written to the
+    shared checkpoint folder), and each partition's offset comes from a
     table with one row per partition, which is broadcast. ``order`` must be a
     total order (add a unique tie-breaker) for positions to be repeatable.
     """
-    checkpoint_root(df.sparkSession)
     spark_pid = F.spark_partition_id()
-    sorted_rows = (
+    sorted_rows = materialize(
         df.orderBy(*order)
         .withColumn("_pid", spark_pid)
-        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(spark_pid.cast("bigint"), 33))
-        .checkpoint(eager=True)
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(spark_pid.cast("bigint"), 33)),
+        "sorted_positions",
     )
     sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

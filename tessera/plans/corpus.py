@@ -11,7 +11,7 @@ from ..functions.text import MODAL_VERBS
 from ..operators import corpus as C
 from ..operators import lexicon as L
 from ..operators.words import top_slice
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources.tables import book_lines, read_table
 
 
@@ -51,7 +51,7 @@ def contrast_concordance(
     """The term with the widest rate span, in context, in the books using it most and least.
 
     The choice is a one-row result (term and two book ids); it is read on the
-    driver and the concordance then scans only those two books.
+    driver and one concordance pass then scans only those two books.
     """
     extremes = C.term_extremes(_rates(spark, root, terms))
     spans = extremes.withColumn("span", F.col("max_rate") - F.col("min_rate"))
@@ -60,12 +60,15 @@ def contrast_concordance(
         schema = "role string, book_id bigint, term string, pos bigint, left_context string, hit string, right_context string"
         return spark.createDataFrame([], schema)
     term, most, least = pick[0]["term"], pick[0]["max_book"], pick[0]["min_book"]
-    parts = []
-    for role, book in (("most", most), ("least", least)):
-        lines = book_lines(spark, root, "book_id", "line_no", where=F.col("book_id") == book)
-        hits = C.concordance(lines, term, context, cap, _texts(spark, root))
-        parts.append(hits.select(F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos",
-                                 "left_context", "hit", "right_context"))
+    lines = book_lines(spark, root, "book_id", "line_no", where=F.col("book_id").isin(most, least))
+    hits = materialize(C.concordance(lines, term, context, cap, _texts(spark, root)), "contrast_hits")
+    parts = [
+        hits.where(F.col("book_id") == book).select(
+            F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos", "left_context", "hit",
+            "right_context",
+        )
+        for role, book in (("most", most), ("least", least))
+    ]
     return parts[0].unionByName(parts[1])
 
 
@@ -254,3 +257,21 @@ FROM h
 
 
 CONCORDANCE_SQL = concordance_sql("will")
+
+CONTRAST_CONCORDANCE_SQL = f"""
+WITH pick AS (SELECT term, max_book, min_book FROM ({TERM_EXTREMES_SQL})
+              ORDER BY max_rate - min_rate DESC, term LIMIT 1),
+roles AS (SELECT 'most' AS role, max_book AS book_id, term FROM pick
+          UNION ALL SELECT 'least', min_book, term FROM pick),
+g AS (SELECT * FROM {_TOKENS_AT} WHERE book_id IN (SELECT book_id FROM roles)),
+h AS (SELECT r.role, g.book_id, r.term, g.pos, g.token AS hit,
+             row_number() OVER (PARTITION BY r.role ORDER BY g.pos) AS k
+      FROM g JOIN roles r ON r.book_id = g.book_id WHERE lower(g.token) = r.term)
+SELECT h.role, h.book_id, h.term, h.pos::BIGINT AS pos,
+  coalesce((SELECT string_agg(token, ' ' ORDER BY pos) FROM g
+            WHERE g.book_id = h.book_id AND g.pos BETWEEN h.pos - 5 AND h.pos - 1), '') AS left_context,
+  h.hit,
+  coalesce((SELECT string_agg(token, ' ' ORDER BY pos) FROM g
+            WHERE g.book_id = h.book_id AND g.pos BETWEEN h.pos + 1 AND h.pos + 5), '') AS right_context
+FROM h WHERE k <= 25
+"""

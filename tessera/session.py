@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -53,3 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    The rows are persisted (memory and disk) while the checkpoint is written,
+    so the plan runs once rather than once for the count and again for the
+    files; a lost executor later only rereads the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -24,6 +24,7 @@ CASES = [
     (corpus.term_rates, corpus.TERM_RATES_SQL),
     (corpus.term_extremes, corpus.TERM_EXTREMES_SQL),
     (corpus.concordance, corpus.CONCORDANCE_SQL),
+    (corpus.contrast_concordance, corpus.CONTRAST_CONCORDANCE_SQL),
     (corpus.lexicon_report, corpus.LEXICON_REPORT_SQL),
     (corpus.synonyms, corpus.SYNONYMS_SQL),
     (corpus.hyponyms, corpus.HYPONYMS_SQL),
