@@ -120,7 +120,7 @@ def word_senses(spark: SparkSession, root: str) -> DataFrame:
 def richest_word(spark: SparkSession, root: str) -> DataFrame:
     """The top long word with the most synonyms, and the one with the most hyponym lemmas."""
     senses, synsets, links = _lexicon(spark, root)
-    words = _top_words(spark, root)
+    words = materialize(_top_words(spark, root), "top_words")
     return L.richest_word(L.synonyms(words, senses, synsets), "synonyms", "n_synonyms").unionByName(
         L.richest_word(L.hyponyms(words, senses, synsets, links), "hyponyms", "n_hyponyms")
     )
