@@ -107,3 +107,14 @@ def test_global_rank_is_total_and_dense(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "token string, n bigint").repartition(3)
     ranked = [(r.rank, r.token) for r in W.rank_by_frequency(counts).orderBy("rank").collect()]
     assert ranked == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rows = ["The cat the cat the, dog", "and and I a dog.", "", "Red fox, red hen. Why not? Yes"] * 5
+    lines = lines_df(spark, rows)
+    one = sorted(tuple(r) for r in W.content_word_count(lines.repartition(1)).collect())
+    many = sorted(tuple(r) for r in W.content_word_count(lines.repartition(7, "line_id")).collect())
+    assert one == many
+    ranked_one = [tuple(r) for r in W.rank_by_frequency(W.content_word_count(lines.repartition(1))).orderBy("rank").collect()]
+    ranked_many = [tuple(r) for r in W.rank_by_frequency(W.content_word_count(lines.repartition(5))).orderBy("rank").collect()]
+    assert ranked_one == ranked_many
