@@ -81,15 +81,23 @@ def tumbling_token_count(spark: SparkSession, root: str, size: str = "1 hour", o
 
 
 def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-clean", out: str | None = None,
-                     trigger: str | None = None) -> DataFrame:
+                     trigger: str | None = None, redelivery_horizon: str | None = None) -> DataFrame:
     """Publish each valid number message once to the output topic (a folder sink here).
 
     Redelivered copies are dropped by a streaming de-duplication on
     ``msg_id`` whose state lives in the checkpoint, so a restart publishes
-    nothing twice.
+    nothing twice. By default every id is remembered (exact); with
+    ``redelivery_horizon`` (such as ``"7 days"``) ids are forgotten once the
+    arrival-time watermark passes them, which bounds the state for feeds whose
+    copies arrive within that horizon.
     """
     out = out or work_dir(spark, "publish_messages")
-    stream = M.publishable(M.table_stream(spark, root, "msg_feed"), out_topic).dropDuplicates(["msg_id"])
+    feed = M.table_stream(spark, root, "msg_feed")
+    if redelivery_horizon:
+        feed = feed.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    else:
+        feed = feed.dropDuplicates(["msg_id"])
+    stream = M.publishable(feed, out_topic)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").option(
         "path", f"{out}/topic={out_topic}"
     )
@@ -97,18 +105,27 @@ def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-cl
     return spark.read.parquet(f"{out}/topic={out_topic}").select("msg_id", "topic", "msg_key", "value", "ts")
 
 
-def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None) -> DataFrame:
-    """Load book lines incrementally: null lines to quarantine, one row per line id, partitioned by book."""
+def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None,
+                      redelivery_horizon: str | None = None) -> DataFrame:
+    """Load book lines incrementally: null lines to quarantine, one row per line id, partitioned by book.
+
+    De-duplication on ``line_id`` remembers every id by default (exact); with
+    ``redelivery_horizon`` ids are forgotten once the load-time watermark
+    passes them, bounding the streaming state.
+    """
     out = out or work_dir(spark, "ingest_book_lines")
     stream = M.table_stream(spark, root, "book_lines")
     cols = ["line_id", "book_id", "title", "lang", "line_no", "text"]
     quarantine = stream.where(F.col("text").isNull()).writeStream.format("parquet").option(
         "checkpointLocation", f"{out}/checkpoint_quarantine"
     ).option("path", f"{out}/quarantine")
+    kept = stream.where(F.col("text").isNotNull())
+    if redelivery_horizon:
+        kept = kept.withWatermark("loaded_at", redelivery_horizon).dropDuplicatesWithinWatermark(["line_id"])
+    else:
+        kept = kept.dropDuplicates(["line_id"])
     lines = (
-        stream.where(F.col("text").isNotNull())
-        .select(*cols)
-        .dropDuplicates(["line_id"])
+        kept.select(*cols)
         .writeStream.format("parquet")
         .partitionBy("book_id")
         .option("checkpointLocation", f"{out}/checkpoint_lines")
