@@ -115,13 +115,17 @@ def bit_counts(codes: np.ndarray, times: np.ndarray) -> np.ndarray:
     Where two contexts want the same place, the more frequent one has it.
     """
     contexts, letters = codes & ~np.uint64(255), codes & np.uint64(255)
-    nodes, at = np.unique(np.concatenate([node_hashes(contexts, letters, bit) for bit in range(8)]), return_inverse=True)
-    ones = np.concatenate([letters >> np.uint64(7 - bit) & np.uint64(1) for bit in range(8)])
-    seen = np.stack([np.bincount(at, np.tile(times, 8) * (ones == bit), len(nodes)) for bit in (0, 1)])
-    order = np.argsort(seen.sum(axis=0), kind="stable")
-    zeros, ones = np.ceil(seen / np.maximum(seen.max(axis=0) / MOST_COUNTED, 1)).astype(np.uint64)
-    table = np.zeros(1 << TABLE_BITS, np.uint64)
-    table[(nodes >> np.uint64(64 - TABLE_BITS))[order]] = ((nodes & np.uint64(0xFFFF)) << np.uint64(48) | zeros << np.uint64(24) | ones)[order]
+    table, rank = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS, np.float32)
+    for bit in range(8):
+        nodes, at = np.unique(node_hashes(contexts, letters, bit), return_inverse=True)
+        one = letters >> np.uint64(7 - bit) & np.uint64(1)
+        seen = np.stack([np.bincount(at, times * (one == value), len(nodes)) for value in (0, 1)])
+        zeros, ones = np.ceil(seen / np.maximum(seen.max(axis=0) / MOST_COUNTED, 1)).astype(np.uint64)
+        place, total = (nodes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), seen.sum(axis=0).astype(np.float32)
+        order = np.argsort(total, kind="stable")
+        order = order[total[order] > rank[place[order]]]
+        rank[place[order]] = total[order]
+        table[place[order]] = ((nodes & np.uint64(0xFFFF)) << np.uint64(48) | zeros << np.uint64(24) | ones)[order]
     return table
 
 
