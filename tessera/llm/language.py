@@ -20,6 +20,8 @@ DOCUMENTS_PER_LANGUAGE = 2000
 MOST_ENTRIES = 1 << 19
 LEAST_COUNT = 2
 LONGEST_GRAM = 5
+# Languages that can be told apart at most, the most frequent first.
+MOST_LANGUAGES = 256
 UNKNOWN = "und"
 
 LETTER_WORDS = byte_table(bytes(b for b in range(0x80) if not chr(b).isalpha()))
@@ -60,7 +62,8 @@ def unit_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
     """Word and n-gram frequencies of each ``lang``, from about ``per_language`` documents with text."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = known.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share"))
+    spoken = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    share = F.broadcast(spoken.select("lang", (per_language / F.col("n")).alias("share")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = known.select("doc_id", "lang", "text").join(share, "lang").where(F.coalesce(draw, F.lit(0)) < F.col("share")).select("lang", "text")
 
