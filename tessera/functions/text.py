@@ -85,7 +85,7 @@ def sentence_words(text: str | Column) -> Column:
 
 def characters(text: str | Column) -> Column:
     """Every code point of the lower-cased text (empty text gives none)."""
-    return F.split(F.lower(_col(text)), "")
+    return F.filter(F.split(F.lower(_col(text)), ""), lambda c: c != "")
 
 
 def word_punct(text: str | Column) -> Column:

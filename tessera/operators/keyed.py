@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.files import is_folder
+
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row with the largest ``order`` values for each key (whole rows, nulls included).
@@ -28,60 +30,57 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _pointer(root: str) -> str:
-    return f"{root}/_current"
-
-
-def _current_location(spark: SparkSession, root: str) -> str | None:
-    try:
-        row = spark.read.text(_pointer(root)).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+def _current(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and location of the newest version under ``root``; 0 and None if there is none yet.
 
-
-def _set_current(spark: SparkSession, root: str, location: str) -> None:
-    spark.createDataFrame([(location,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
+    Every version has a numbered pointer of its own, written after the
+    version's files, so a stop at any moment leaves the one before it valid.
+    """
+    if not is_folder(spark, root):
+        return 0, None
+    if not is_folder(spark, f"{root}/current"):
+        raise RuntimeError(f"{root} exists, but nothing there says which version of the table is current")
+    newest = spark.read.parquet(f"{root}/current").orderBy(F.desc("version")).first()
+    return (newest["version"], newest["location"]) if newest else (0, None)
+
+
+def _publish(spark: SparkSession, root: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next version and point to it."""
+    number = _current(spark, root)[0] + 1
+    location = f"{root}/versions/{uuid.uuid4().hex}"
+    pointer = spark.createDataFrame([(number, location)], "version long, location string").coalesce(1)
+    if number == 1:
+        pointer.limit(0).write.mode("append").parquet(f"{root}/current")
+    rows.write.parquet(location)
+    pointer.write.mode("append").parquet(f"{root}/current")
+    return location
 
 
 def create_keyed_table(spark: SparkSession, table: str, schema: str, key: str, root: str) -> None:
     """Create the namespace and the keyed table if they do not exist (storage under ``root``).
 
-    When the catalog has lost the table but ``root`` holds versions, the table
-    is registered again at the current version. A catalog entry for the same
-    name but another storage root is replaced (its files are left alone).
+    A table that exists is used as it is, wherever its files are. When the
+    catalog has lost the table but ``root`` holds versions, the table is
+    registered again at the newest one.
     """
-    namespace = table.split(".")[0] if "." in table else None
-    if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
     if spark.catalog.tableExists(table):
-        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-        if props.get("storage_root") == root:
-            return
-        spark.sql(f"DROP TABLE {table}")
-    location = _current_location(spark, root)
-    if location is None:
-        location = f"{root}/v-{uuid.uuid4().hex}"
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-        _set_current(spark, root, location)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet LOCATION '{location}' "
-        f"TBLPROPERTIES ('primary_key' = '{key}', 'storage_root' = '{root}')"
-    )
+        return
+    location = _current(spark, root)[1] or _publish(spark, root, spark.createDataFrame([], schema))
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION '{location}' TBLPROPERTIES ('primary_key' = '{key}')")
 
 
 def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, order: Sequence[str], root: str) -> DataFrame:
     """Apply ``changes`` to the keyed table: per key, the row with the largest ``order`` wins.
 
-    Writes a new version folder, repoints the table and returns the new rows.
+    Writes a new version under ``root``, repoints the table and returns the new rows.
     """
     current = spark.table(table)
     merged = latest_per_key(current.unionByName(changes.select(*current.columns)), key, order)
-    location = f"{root}/v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(location)
+    location = _publish(spark, root, merged)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
-    _set_current(spark, root, location)
     return spark.table(table)
 
 

@@ -139,11 +139,11 @@ def solve_block_regression(stats: list, sizes: dict[str, int], blocks: Sequence[
                            numeric: Sequence[str], label: str) -> np.ndarray:
     """Least-squares coefficients without intercept from :func:`block_regression_statistics` rows.
 
-    The normal equations are scaled to unit diagonal and solved with a
-    rank-revealing least-squares solver, giving the minimum-norm solution in
-    the scaled coordinates. Predictions equal those of the unscaled
-    minimum-norm solution, because the indicator blocks of every row sum to
-    one each and unseen categories get a zero coefficient either way.
+    The normal equations are scaled to unit diagonal and solved through their
+    eigenvectors. What a solution has in directions that no training row can
+    tell apart is then taken out, which leaves the minimum-norm solution for
+    the unscaled features. It matters for rows with a combination of
+    categories that training lacks.
     """
     offsets, width = {}, 0
     for c in blocks:
@@ -170,8 +170,11 @@ def solve_block_regression(stats: list, sizes: dict[str, int], blocks: Sequence[
     diag = np.sqrt(np.diag(xtx))
     diag[diag == 0] = 1.0
     scaled = xtx / np.outer(diag, diag)
-    z, *_ = np.linalg.lstsq(scaled, xty / diag, rcond=1e-12)
-    return z / diag
+    values, vectors = np.linalg.eigh(scaled)
+    seen = values > 1e-12 * values.max(initial=0)
+    beta = vectors[:, seen] @ ((vectors[:, seen].T @ (xty / diag)) / values[seen]) / diag
+    unseen, _ = np.linalg.qr(vectors[:, ~seen] / diag[:, None])
+    return beta - unseen @ (unseen.T @ beta)
 
 
 def dot_literal(features: str, coefficients: Sequence[float]) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ def load_bid_records(spark: SparkSession, root: str, out: str | None = None) ->
     """Parse raw bid lines into a typed table (written as Parquet); bad lines go to a quarantine table."""
     out = out or work_dir(spark, "load_bid_records")
     parsed = _parsed_bids(spark, root)
+    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
     R.rejected(parsed, ("line_id", "src_file", "line")).write.mode("overwrite").parquet(f"{out}/quarantine")
     R.valid(parsed, drop=("src_file", "line")).write.mode("overwrite").parquet(f"{out}/bids")
     return spark.read.parquet(f"{out}/bids")
@@ -90,6 +95,18 @@ def item_report(valid_bids: DataFrame) -> DataFrame:
     )
 
 
+def same_rows(left: DataFrame, right: DataFrame, key: str, tolerance: float = 1e-9) -> bool:
+    """Whether two tables agree row by row; fractional numbers may differ in their last digits, as sums in another order do."""
+    def agree(column: str, kind: str):
+        a, b = F.col(f"l.{column}"), F.col(f"r.{column}")
+        close = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)) if kind in ("double", "float") else F.lit(False)
+        return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+    pairs = left.alias("l").join(right.alias("r"), F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")), "full")
+    same = reduce(and_, [agree(c, kind) for c, kind in left.dtypes])
+    return pairs.where(~same).isEmpty() and left.count() == right.count()
+
+
 def auction_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole auction job.
 
@@ -105,7 +122,7 @@ def auction_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     by_sql = spark.sql(ITEM_REPORT_SPARK_SQL)
     by_calls.write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
-    if not (report.exceptAll(by_sql).isEmpty() and by_sql.exceptAll(report).isEmpty()):
+    if not same_rows(report, by_sql, "item"):
         raise RuntimeError("table calls and SQL disagree on the item report")
     loaded.where(F.col("price") > 200).write.mode("overwrite").parquet(f"{out}/over_200")
     return report

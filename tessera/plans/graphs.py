@@ -107,8 +107,9 @@ def traverse_graph(spark: SparkSession, root: str, starts: Sequence[str] = ("m0-
                    direction: str = "both", max_depth: int = 10) -> DataFrame:
     """Nodes reachable from each start over one edge type within ``max_depth`` edges, with least depth."""
     nodes = G.valid_node_ids(read_table(spark, root, "graph_nodes"))
-    edges, _ = _edges(spark, root)
-    typed = edges.where(F.col("rel_type") == rel_type)
+    typed = read_table(spark, root, "graph_edges").where(F.col("rel_type") == rel_type).select("src", "dst")
+    for end in ("src", "dst"):
+        typed = typed.join(nodes.withColumnRenamed("node_id", end), end, "left_semi")
     start_rows = spark.createDataFrame([(s,) for s in starts], "start string")
     valid_starts = start_rows.join(nodes.withColumnRenamed("node_id", "start"), "start", "left_semi")
     return G.traverse(typed, valid_starts, direction, max_depth).select(
@@ -120,11 +121,7 @@ def export_cast_tables(spark: SparkSession, root: str, out: str | None = None) -
     """Actor and director lists and their film links, written as CSV with ids and names of both ends."""
     out = out or work_dir(spark, "export_cast_tables")
     vertices, _ = _vertices(spark, root)
-    ids = vertices.select("node_id")
-    raw_edges = read_table(spark, root, "graph_edges").select("edge_id", "src", "dst", "rel_type")
-    edges = raw_edges.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
-        ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi"
-    )
+    edges = read_table(spark, root, "graph_edges").select("edge_id", "src", "dst", "rel_type")
     links = G.edge_table_with_names(edges, vertices, ["ACTS_IN", "DIRECT_IN"], ["Actor", "Director"],
                                     ["Movie", "Movi"]).select(
         "rel_type", F.col("src").alias("person_id"), F.col("dst").alias("film_id"),

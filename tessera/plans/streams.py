@@ -9,6 +9,7 @@ with the same ``out`` resumes from its checkpoint and adds nothing twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,45 +25,42 @@ CONTACT_ORDER = ("written_at", "write_id")
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, token string, n bigint"
 
 
-def read_messages(spark: SparkSession, root: str, topics: Sequence[str] | None = None, out: str | None = None,
-                  trigger: str | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, root: str, topics: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
     """Land the messages of the listed topics in a Parquet table, exactly once."""
     out = out or work_dir(spark, "read_messages")
     stream = M.select_topics(M.table_stream(spark, root, "msg_feed"), topics)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").option(
         "path", f"{out}/messages"
     )
-    M.run(writer, trigger)
+    M.run(writer)
     return spark.read.parquet(f"{out}/messages")
 
 
-def message_tokens(spark: SparkSession, root: str, empties: str = "drop", out: str | None = None,
-                   trigger: str | None = None) -> DataFrame:
+def message_tokens(spark: SparkSession, root: str, empties: str = "drop", out: str | None = None) -> DataFrame:
     """Tokens of every message value, split at single spaces."""
     out = out or work_dir(spark, "message_tokens")
     stream = M.message_tokens(M.table_stream(spark, root, "msg_feed"), empties)
     writer = stream.select("msg_id", "topic", "ts", F.col("pos").cast("int"), "token").writeStream.format(
         "parquet"
     ).option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/tokens")
-    M.run(writer, trigger)
+    M.run(writer)
     return spark.read.parquet(f"{out}/tokens")
 
 
-def _windowed(spark: SparkSession, root: str, out: str, trigger: str | None, size: str, slide: str | None,
+def _windowed(spark: SparkSession, root: str, out: str, size: str, slide: str | None,
               by: Sequence[str], topics: Sequence[str] | None) -> DataFrame:
     tokens = M.message_tokens(M.select_topics(M.table_stream(spark, root, "msg_feed"), topics))
     partials = f"{out}/partials"
     writer = tokens.writeStream.foreachBatch(
         M.batch_partials(partials, lambda b: M.window_counts(b, size, slide, by))
     ).option("checkpointLocation", f"{out}/checkpoint")
-    M.run(writer, trigger)
+    M.run(writer)
     schema = ", ".join([f"{c} string" for c in by] + [WINDOW_SCHEMA])
     return M.merge_partials(spark, partials, [*by, "window_start", "window_end", "token"], schema)
 
 
 def rolling_token_count(spark: SparkSession, root: str, size: str = "30 seconds", slide: str = "5 seconds",
-                        topics: Sequence[str] | None = None, out: str | None = None,
-                        trigger: str | None = None) -> DataFrame:
+                        topics: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
     """Every ``slide``, each token's count over the last ``size`` of event time; late rows still count.
 
     Each micro-batch is counted on its own and written under its batch id;
@@ -70,48 +68,35 @@ def rolling_token_count(spark: SparkSession, root: str, size: str = "30 seconds"
     a row arriving hours late adds to the right windows.
     """
     out = out or work_dir(spark, "rolling_token_count")
-    return _windowed(spark, root, out, trigger, size, slide, (), topics)
+    return _windowed(spark, root, out, size, slide, (), topics)
 
 
-def tumbling_token_count(spark: SparkSession, root: str, size: str = "1 hour", out: str | None = None,
-                         trigger: str | None = None) -> DataFrame:
+def tumbling_token_count(spark: SparkSession, root: str, size: str = "1 hour", out: str | None = None) -> DataFrame:
     """Token counts per topic in fixed, non-overlapping event-time windows."""
     out = out or work_dir(spark, "tumbling_token_count")
-    return _windowed(spark, root, out, trigger, size, None, ("topic",), None)
+    return _windowed(spark, root, out, size, None, ("topic",), None)
 
 
-def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-clean", out: str | None = None,
-                     trigger: str | None = None, redelivery_horizon: str | None = None) -> DataFrame:
+def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-clean", out: str | None = None) -> DataFrame:
     """Publish each valid number message once to the output topic (a folder sink here).
 
     Redelivered copies are dropped by a streaming de-duplication on
     ``msg_id`` whose state lives in the checkpoint, so a restart publishes
-    nothing twice. By default every id is remembered (exact); with
-    ``redelivery_horizon`` (such as ``"7 days"``) ids are forgotten once the
-    arrival-time watermark passes them, which bounds the state for feeds whose
-    copies arrive within that horizon.
+    nothing twice. Only ids of valid messages are remembered.
     """
     out = out or work_dir(spark, "publish_messages")
-    feed = M.table_stream(spark, root, "msg_feed")
-    if redelivery_horizon:
-        feed = feed.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
-    else:
-        feed = feed.dropDuplicates(["msg_id"])
-    stream = M.publishable(feed, out_topic)
+    stream = M.publishable(M.table_stream(spark, root, "msg_feed"), out_topic).dropDuplicates(["msg_id"])
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").option(
         "path", f"{out}/topic={out_topic}"
     )
-    M.run(writer, trigger)
+    M.run(writer)
     return spark.read.parquet(f"{out}/topic={out_topic}").select("msg_id", "topic", "msg_key", "value", "ts")
 
 
-def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None,
-                      redelivery_horizon: str | None = None) -> DataFrame:
+def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load book lines incrementally: null lines to quarantine, one row per line id, partitioned by book.
 
-    De-duplication on ``line_id`` remembers every id by default (exact); with
-    ``redelivery_horizon`` ids are forgotten once the load-time watermark
-    passes them, bounding the streaming state.
+    Copies of a line can arrive at any time, so every ``line_id`` is remembered.
     """
     out = out or work_dir(spark, "ingest_book_lines")
     stream = M.table_stream(spark, root, "book_lines")
@@ -119,11 +104,7 @@ def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None, tr
     quarantine = stream.where(F.col("text").isNull()).writeStream.format("parquet").option(
         "checkpointLocation", f"{out}/checkpoint_quarantine"
     ).option("path", f"{out}/quarantine")
-    kept = stream.where(F.col("text").isNotNull())
-    if redelivery_horizon:
-        kept = kept.withWatermark("loaded_at", redelivery_horizon).dropDuplicatesWithinWatermark(["line_id"])
-    else:
-        kept = kept.dropDuplicates(["line_id"])
+    kept = stream.where(F.col("text").isNotNull()).dropDuplicates(["line_id"])
     lines = (
         kept.select(*cols)
         .writeStream.format("parquet")
@@ -131,14 +112,23 @@ def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None, tr
         .option("checkpointLocation", f"{out}/checkpoint_lines")
         .option("path", f"{out}/lines")
     )
-    M.run(quarantine, trigger)
-    M.run(lines, trigger)
-    return spark.read.parquet(f"{out}/lines").select(*cols)
+    M.run(quarantine)
+    M.run(lines)
+    return spark.read.parquet(f"{out}/lines").withColumn("book_id", F.col("book_id").cast("bigint")).select(*cols)
 
 
-def upsert_contacts(spark: SparkSession, root: str, table: str = "people.contacts", out: str | None = None) -> DataFrame:
-    """Create the people table if missing and apply all contact writes; each first name keeps its latest write."""
+def own_table(out: str) -> str:
+    """A table name that belongs to the folder ``out``."""
+    return f"people.contacts_{sha256(out.encode()).hexdigest()[:16]}"
+
+
+def upsert_contacts(spark: SparkSession, root: str, table: str | None = None, out: str | None = None) -> DataFrame:
+    """Create the people table if missing and apply all contact writes; each first name keeps its latest write.
+
+    Without a ``table`` name, the run has a table of its own.
+    """
     out = out or work_dir(spark, "upsert_contacts")
+    table = table or own_table(out)
     create_keyed_table(spark, table, CONTACT_SCHEMA, "first_name", f"{out}/table")
     writes = read_table(spark, root, "contact_writes")
     changes = latest_per_key(writes.select(*[c.split()[0] for c in CONTACT_SCHEMA.split(", ")]), "first_name",
@@ -147,21 +137,22 @@ def upsert_contacts(spark: SparkSession, root: str, table: str = "people.contact
     return scan_keyed_table(spark, table)
 
 
-def stream_upsert_contacts(spark: SparkSession, root: str, table: str = "people.contacts_live",
-                           out: str | None = None, trigger: str | None = None,
+def stream_upsert_contacts(spark: SparkSession, root: str, table: str | None = None,
+                           out: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Merge contact writes into the keyed table batch by batch as they arrive.
 
     A late, older write never replaces a newer one, and a replayed batch
     changes nothing, because the merge keeps the largest (written_at,
-    write_id) per key.
+    write_id) per key. Without a ``table`` name, ``out`` has a table of its own.
     """
     out = out or work_dir(spark, "stream_upsert_contacts")
+    table = table or own_table(out)
     columns = [c.split()[0] for c in CONTACT_SCHEMA.split(", ")]
     stream = M.table_stream(spark, root, "contact_writes", max_files).select(*columns)
     merge = M.keyed_batch_upsert(spark, table, "first_name", CONTACT_ORDER, f"{out}/table", CONTACT_SCHEMA)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/checkpoint")
-    M.run(writer, trigger)
+    M.run(writer)
     create_keyed_table(spark, table, CONTACT_SCHEMA, "first_name", f"{out}/table")
     return scan_keyed_table(spark, table)
 

@@ -52,7 +52,8 @@ def _problem(raw: Column, f: Field) -> Column:
     if f.kind == "text":
         return F.when(raw == "", F.lit(f"empty {f.name}"))
     pattern = INTEGER_TEXT if f.kind in ("long", "int") else DECIMAL_TEXT
-    bad = ~raw.rlike(pattern) | _typed(raw, f.kind).isNull()
+    value = _typed(raw, f.kind)
+    bad = ~raw.rlike(pattern) | value.isNull() | (F.abs(value) == float("inf"))
     return F.when(bad, F.lit(f"bad {f.name}"))
 
 

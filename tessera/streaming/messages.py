@@ -4,38 +4,41 @@ Every job reads its table folder as a Structured Streaming file source, keeps
 its progress in a checkpoint folder, and writes through an exactly-once sink:
 the file sink (with its commit log) or ``foreachBatch`` writes keyed by batch
 id, which a replayed batch overwrites instead of duplicating. With
-``trigger=None`` a job processes what is available and stops (the same code
-runs continuously with a processing-time trigger).
+``run`` a job processes what is available and stops; ``follow_token_counts``
+keeps running.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import space_split
 from ..operators.keyed import create_keyed_table, upsert
+from ..sources.files import is_folder
 
 
 def table_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<table>.parquet`` in the folder ``root``."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream a Parquet table of the folder ``root``, with the files that arrive later.
+
+    A table that is a folder of part files is streamed as such. For a single
+    file ``<table>.parquet``, later files are named ``<table>-<anything>.parquet``.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}{{,-*}}.parquet").parquet(root)
 
 
-def run(writer, trigger: str | None = None):
-    """Start a stream writer; with no trigger, process all available input and wait for the end."""
-    if trigger is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime=trigger).start()
-    return query
+def run(writer) -> None:
+    """Process all input that is available now, and wait for the end."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def select_topics(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
@@ -81,13 +84,32 @@ def batch_partials(folder: str, compute: Callable[[DataFrame], DataFrame]):
 
 def merge_partials(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Sum the per-batch partial counts into the final result."""
-    try:
-        parts = spark.read.parquet(folder)
-    except Exception:
+    if not is_folder(spark, folder):
         return spark.createDataFrame([], schema)
+    parts = spark.read.parquet(folder)
     return parts.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def follow_token_counts(messages: DataFrame, out: str, size: str = "30 seconds", slide: str | None = "5 seconds",
+                        by: Sequence[str] = (), every: str = "5 seconds") -> StreamingQuery:
+    """Keep counting the tokens of any message stream, and return the running query.
+
+    After each batch, which starts every ``every``, the counts of all windows
+    so far stand in ``<out>/counts/batch=<id>``; the highest id is the latest.
+    Starting again with the same ``out`` goes on from its checkpoint.
+    """
+    keys = [*by, "window_start", "window_end", "token"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = window_counts(batch, size, slide, by)
+        if batch_id:
+            counts = counts.unionByName(batch.sparkSession.read.parquet(f"{out}/counts/batch={batch_id - 1}"))
+        counts.groupBy(*keys).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+
+    writer = message_tokens(messages).writeStream.foreachBatch(add).option("checkpointLocation", f"{out}/checkpoint")
+    return writer.trigger(processingTime=every).start()
+
+
 def keyed_batch_upsert(spark: SparkSession, table: str, key: str, order: Sequence[str], root: str,
                        schema: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each batch into a keyed table (latest write per key wins)."""
@@ -98,17 +120,16 @@ def keyed_batch_upsert(spark: SparkSession, table: str, key: str, order: Sequenc
     return merge
 
 
-def event_time(col: str = "ts") -> Column:
-    """The event-time column as a session-zone timestamp."""
-    return F.col(col).cast("timestamp")
-
-
 def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
     """Subscribe to Kafka topics, normalised to the feed's columns (needs the Kafka connector on the classpath)."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", ",".join(topics)).load())
+    return kafka_messages(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                          .option("subscribe", ",".join(topics)).load())
+
+
+def kafka_messages(raw: DataFrame) -> DataFrame:
+    """Kafka records with the feed's columns; topic, partition and offset make the message id."""
     return raw.select(
-        F.lit(None).cast("bigint").alias("msg_id"), "topic", F.col("partition").alias("partition_no"),
+        F.xxhash64("topic", "partition", "offset").alias("msg_id"), "topic", F.col("partition").alias("partition_no"),
         F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"),
     )

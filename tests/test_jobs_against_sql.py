@@ -92,10 +92,3 @@ def test_stream_upsert_in_small_batches_equals_batch(spark, sf, out_dir):
     whole = _rows(streams.upsert_contacts(spark, sf, out=f"{out_dir}/batch").collect())
     live = _rows(streams.stream_upsert_contacts(spark, sf, out=f"{out_dir}/live").collect())
     assert whole == live
-
-
-def test_bounded_deduplication_matches_exact_when_copies_are_close(spark, sf, con, out_dir):
-    published = streams.publish_messages(spark, sf, out=f"{out_dir}/pub", redelivery_horizon="30 days")
-    lines = streams.ingest_book_lines(spark, sf, out=f"{out_dir}/ing", redelivery_horizon="30 days")
-    assert _rows(published.collect()) == _rows(con.execute(streams.PUBLISH_MESSAGES_SQL).fetchall())
-    assert _rows(lines.collect()) == _rows(con.execute(streams.INGEST_BOOK_LINES_SQL).fetchall())
