@@ -94,7 +94,7 @@ def spell(words: pa.Array) -> Spelling:
     contexts = np.zeros((CONTEXTS, len(kept)), np.uint64)
     last = np.zeros(len(kept), np.uint64)
     for back in range(1, max(LETTERS) + 1):
-        last |= np.where(place[kept] >= back, letters[kept - back], 0).astype(np.uint64) << np.uint64(8 * (back - 1))
+        last |= np.where(place[kept] >= back, letters[np.maximum(kept - back, 0)], 0).astype(np.uint64) << np.uint64(8 * (back - 1))
         if back in LETTERS:
             contexts[LETTERS.index(back)] = last << np.uint64(3) | np.uint64(back)
     sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[letters] * powers(STEP, len(letters)), dtype=np.uint64))

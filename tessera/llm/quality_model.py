@@ -16,7 +16,7 @@ from .byte_words import SPACES, byte_table, find_words, mixed, slices
 SAMPLE_DOCUMENTS = 8000
 HASH_BITS = 20
 LEAST_SCORE = 0.3
-EPOCHS = 3
+EPOCHS = 10
 
 CASED_WORDS = byte_table(SPACES, lower=False)
 SIGNS = byte_table(SPACES + bytes(b for b in range(256) if b >= 0x80 or chr(b).isalnum()), lower=False)
@@ -48,8 +48,8 @@ def fit_ftrl(
     examples: list[tuple[np.ndarray, np.ndarray, int]],
     hash_bits: int = HASH_BITS,
     epochs: int = EPOCHS,
-    rate: float = 0.5,
-    l1: float = 0.05,
+    rate: float = 1.0,
+    l1: float = 0.02,
     l2: float = 0.1,
 ) -> np.ndarray:
     """Weights after follow-the-regularised-leader updates, one example ``(indices, values, label)`` at a time.

@@ -24,28 +24,29 @@ STOP_WORDS = {
 
 
 class Rule(NamedTuple):
-    """A document passes if its ``value`` lies between ``least`` and ``most``; long texts only from ``from_words`` words."""
+    """A text of ``from_words`` words or more must have from ``least`` to ``most`` of ``value``, for each of ``per`` if given."""
 
     name: str
     value: str
+    per: str | None = None
     least: float | None = None
     most: float | None = None
     from_words: int = 0
 
 
-# What every kept text must meet, and what else tells prose from junk. Values are SQL over the columns of `text_measures`.
+# What every kept text must meet, and what else tells prose from junk. Values are SQL over the measures below.
 BASE_RULES = (
     Rule("words", "n_words", least=10),
-    Rule("repeated_words", "100 * n_repeat_words / n_words", most=20),
+    Rule("repeated_words", "100 * n_repeat_words", "n_words", most=20),
 )
 RULES = (
     Rule("longest_text", "n_words", most=1_000_000),
-    Rule("mean_word_length", "word_chars / n_words", least=2, most=14),
-    Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("repeated_lines", "n_dup_lines / n_lines", most=0.3),
-    Rule("listed_lines", "n_listed_lines / n_lines", most=0.9),
-    Rule("cut_lines", "n_cut_lines / n_lines", most=0.3),
-    Rule("stop_words", "n_stop_words / n_words", least=0.02, from_words=50),
+    Rule("mean_word_length", "word_chars", "n_words", least=2, most=14),
+    Rule("symbols", "n_symbols", "n_words", most=0.1),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.3),
+    Rule("listed_lines", "n_listed_lines", "n_lines", most=0.9),
+    Rule("cut_lines", "n_cut_lines", "n_lines", most=0.3),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=50),
 )
 
 
@@ -105,7 +106,7 @@ def word_measures() -> dict[str, Column]:
 
 
 def passes(rule: Rule) -> Column:
-    value = F.expr(rule.value)
+    value = F.try_divide(F.expr(rule.value), F.col(rule.per)) if rule.per else F.expr(rule.value)
     tests = [value >= rule.least] if rule.least is not None else []
     tests += [value <= rule.most] if rule.most is not None else []
     return (F.col("n_words") < F.greatest(F.lit(rule.from_words), F.lit(1))) | reduce(lambda a, b: a & b, tests)
