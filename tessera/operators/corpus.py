@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..session import materialize
+from ..session import materialize, stored
 from .ordering import BLOCK_LINES, running_offsets
 
 # Token positions per bucket when locating the lines that hold context tokens.
@@ -153,3 +153,61 @@ def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25,
         ),
     )
     return row.select("book_id", F.col("pos").cast("bigint").alias("pos"), "left_context", "hit", "right_context")
+
+
+def word_positions(lines: DataFrame) -> DataFrame:
+    """``(book_id, pos, line_id, line_no, token)``: every token, numbered from 0 along its book.
+
+    Lines are read by ``line_no``, then ``line_id``. Offsets are summed in
+    blocks of lines, so no task holds a whole book.
+    """
+    tokens = lines.select("book_id", "line_no", "line_id", T.word_punct("text").alias("tokens"))
+    counted = tokens.withColumn("n", F.size("tokens")).where("n > 0")
+    block = F.floor((F.col("line_no") - 1) / BLOCK_LINES)
+    placed = running_offsets(counted, "book_id", ["line_no", "line_id"], "n", block)
+    return placed.select("book_id", "line_id", "line_no", "offset", F.posexplode("tokens").alias("place", "token")).select(
+        "book_id", (F.col("offset") + F.col("place")).alias("pos"), "line_id", "line_no", "token"
+    )
+
+
+def keywords(counts: DataFrame, langs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart from the other books of its language, by log-likelihood.
+
+    ``counts`` has ``(book_id, token, n)`` and ``langs`` ``(book_id, lang)``;
+    books with a null language are compared with one another. Words that are
+    no more frequent than elsewhere don't count, so a book without others to
+    compare with has no keywords. Scores are rounded to four decimals; equal
+    ones rank by token.
+    """
+    words = stored(counts.join(langs.withColumn("lang", F.struct("lang")), "book_id"), "book_words")
+    in_book = words.groupBy("book_id").agg(F.sum("n").alias("book_total"))
+    in_lang = words.groupBy("lang").agg(F.sum("n").alias("lang_total"))
+    everywhere = words.groupBy("lang", "token").agg(F.sum("n").alias("all_n"))
+    n, m = F.col("n"), F.col("n_others")
+    of, of_others = F.col("book_total"), F.col("others_total")
+    expected = (n + m) / (of + of_others)
+    others = F.when(m > 0, m * F.log(m / (of_others * expected))).otherwise(0.0)
+    scored = (
+        words.join(everywhere, ["lang", "token"]).join(in_book, "book_id").join(in_lang, "lang")
+        .select("book_id", "token", "n", "book_total", (F.col("all_n") - n).alias("n_others"), (F.col("lang_total") - of).alias("others_total"))
+        .where(n / of > F.try_divide(m, of_others))
+        .withColumn("keyness", F.round(2 * (n * F.log(n / (of * expected)) + others), 4))
+    )
+    order = Window.partitionBy("book_id").orderBy(F.desc("keyness"), "token")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "book_id", "rank", "token", "n", "n_others", "keyness"
+    )
+
+
+def word_history(words: DataFrame, books: DataFrame) -> DataFrame:
+    """For every word: how many books and authors use it, and the years of its first and last use.
+
+    ``words`` has ``(book_id, token)``, repeats allowed; ``books`` has
+    ``(book_id, author, year)``. Books that aren't listed count as books only.
+    """
+    used = words.distinct().join(books.select("book_id", "author", "year"), "book_id", "left")
+    first = F.min(F.when(F.col("year").isNotNull(), F.struct("year", "book_id")))
+    return used.groupBy("token").agg(
+        F.count_distinct("book_id").alias("n_books"), F.count_distinct("author").alias("n_authors"),
+        first["year"].alias("first_year"), F.max("year").alias("last_year"), first["book_id"].alias("first_book"),
+    )

@@ -134,6 +134,28 @@ def approx_bid_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return q.select("item", F.col("n").alias("n_bids"), F.col("q0").alias("p50"), F.col("q1").alias("p90"))
 
 
+def auction_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Winner, winning bid and number of bids and bidders of every auction.
+
+    The highest bid wins; of equal bids the earliest, then the one of the
+    smallest ``line_id``. ``price`` is the closing price that the winning line
+    states. Each bidder's bids are summed up first, so an auction with very
+    many bids is spread over many tasks.
+    """
+    order = F.struct("bid", -F.col("bidtime"), -F.col("line_id"))
+    line = F.struct("bidder", "bid", "bidtime", "price", "item")
+    bidders = bids(spark, root).groupBy("auctionid", "bidder").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct(order.alias("order"), line.alias("line"))).alias("best")
+    )
+    auctions = bidders.groupBy("auctionid").agg(
+        F.sum("n").alias("n_bids"), F.count(F.lit(1)).alias("n_bidders"), F.max("best")["line"].alias("won")
+    )
+    return auctions.select(
+        "auctionid", "won.item", "n_bids", "n_bidders", F.col("won.bidder").alias("winner"),
+        F.col("won.bid").alias("winning_bid"), F.col("won.bidtime").alias("won_at"), "won.price",
+    )
+
+
 def staff_high_earners(spark: SparkSession, root: str, threshold: float = 3500, out: str | None = None) -> DataFrame:
     """Whole employee job: parse, quarantine bad lines, write records as text, list salaries above 3500."""
     out = out or work_dir(spark, "staff_high_earners")
@@ -185,3 +207,10 @@ FROM (SELECT line_id, string_split(lower(line), ',') AS f FROM staff_lines)
 WHERE len(f) = 3 AND trim(f[1]) <> '' AND regexp_full_match(trim(f[2]), {_INT})
   AND regexp_full_match(trim(f[3]), {_NUM}) AND trim(f[3])::DOUBLE > 3500
 """
+AUCTION_OUTCOMES_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY auctionid ORDER BY bid DESC, bidtime, line_id) AS place FROM {BIDS_SQL})
+SELECT auctionid, max(item) FILTER (place = 1) AS item, count(*)::BIGINT AS n_bids, count(DISTINCT bidder)::BIGINT AS n_bidders,
+       max(bidder) FILTER (place = 1) AS winner, max(bid) FILTER (place = 1) AS winning_bid,
+       max(bidtime) FILTER (place = 1) AS won_at, max(price) FILTER (place = 1) AS price
+FROM ranked GROUP BY auctionid
+"""

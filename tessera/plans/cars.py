@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import regression as RG
@@ -101,6 +103,22 @@ def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
     return RG.prediction_errors(test)
 
 
+def finite(text: Column) -> Column:
+    """A text field as a number, or null if it isn't a finite one."""
+    value = text.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def fill_missing_horsepower(spark: SparkSession, root: str) -> DataFrame:
+    """Horsepower of the cars that lack it, estimated from their displacement by the horsepower regression."""
+    train = RG.assign_split(kept_cars(spark, root), "line_id").where(F.col("split") == "train")
+    slope, intercept = RG.simple_fit(train, "displacement", "hspower")
+    lacking = car_rows(spark, root).where(F.col("hspower").isin(RG.MISSING, ""))
+    cars = lacking.select("line_id", finite(F.col("displacement")).alias("displacement")).where("displacement IS NOT NULL")
+    predicted = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * F.col("displacement")
+    return cars.withColumn("predicted", predicted)
+
+
 def acceleration_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Acceleration on encoded maker, year, origin and three numbers, without intercept; errors per split.
 
@@ -126,7 +144,8 @@ def acceleration_regression(spark: SparkSession, root: str, out: str | None = No
 
 
 def _tree(spark: SparkSession, root: str, max_depth: int = 5, max_bins: int = 32, test_share: int = 30):
-    cars = RG.assign_split(kept_cars(spark, root), "line_id", 1234, test_share)
+    cars = car_rows(spark, root).select("line_id", *[finite(F.col(c)).alias(c) for c in ("displacement", "hspower")])
+    cars = RG.assign_split(cars.dropna(), "line_id", 1234, test_share)
     cars = VectorAssembler(inputCols=["displacement"], outputCol="x", handleInvalid="skip").transform(cars)
     tree = DecisionTreeRegressor(featuresCol="x", labelCol="hspower", maxDepth=max_depth, maxBins=max_bins,
                                  impurity="variance", leafCol="leaf", seed=1234)
@@ -156,6 +175,25 @@ def tree_leaf_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def leaf_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The displacement interval that leads to each leaf of the horsepower tree, with its training rows.
+
+    The tree cuts a single feature, so its leaves are the intervals between
+    neighbouring thresholds: above ``lower``, up to and including ``upper``.
+    """
+    model, scored = _tree(spark, root)
+    cuts = sorted({float(cut) for cut in re.findall(r"If \(feature 0 <= (\S+)\)", model.toDebugString)})
+    limits = F.array(*[F.lit(cut) for cut in cuts]).cast("array<double>")
+    below = F.size(F.filter(limits, lambda cut: cut < F.col("displacement")))
+    leaves = scored.where(F.col("split") == "train").groupBy(below.alias("below")).agg(
+        F.count(F.lit(1)).alias("n_train"), F.avg("hspower").alias("prediction")
+    )
+    return leaves.select(
+        (F.col("below") + 1).alias("leaf"), F.get(limits, F.col("below") - 1).alias("lower"),
+        F.get(limits, F.col("below")).alias("upper"), "n_train", "prediction",
+    )
+
+
 _SPLIT = "f[1] <> 'mpg' AND len(f) >= 11"
 _KEPT = " AND ".join(f"f[{i + 1}] <> 'NaN' AND f[{i + 1}] <> ''" for i in (1, 2, 3, 4, 5, 7, 9, 10))
 _CARS = f"""
@@ -205,3 +243,11 @@ SELECT line_id, actual, predicted, (predicted - actual) ^ 2 AS squared_error, ab
        CASE WHEN actual <> 0 THEN abs(predicted / actual - 1) END AS relative_error
 FROM s
 """
+
+FILL_MISSING_HORSEPOWER_SQL = f"""
+WITH fit AS (SELECT regr_slope(hspower, displacement) AS slope, regr_intercept(hspower, displacement) AS intercept
+             FROM {_CARS} WHERE bucket < 90),
+lacking AS (SELECT line_id, try_cast(f[4] AS DOUBLE) AS displacement FROM (SELECT line_id, string_split(line, ',') AS f FROM car_lines)
+            WHERE {_SPLIT} AND f[5] IN ('NaN', ''))
+SELECT line_id, displacement, intercept + slope * displacement AS predicted FROM lacking, fit WHERE isfinite(displacement)
+"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import MODAL_VERBS
+from ..functions.text import LETTER_RUN, MODAL_VERBS, WORD, extract_all
 from ..operators import corpus as C
 from ..operators import lexicon as L
 from ..operators.words import top_slice
@@ -72,6 +72,28 @@ def contrast_concordance(
     return parts[0].unionByName(parts[1])
 
 
+def word_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every word and mark of every book with its position along the book, written as a table for other jobs."""
+    out = out or work_dir(spark, "word_positions")
+    C.word_positions(book_lines(spark, root, "book_id", "line_no")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def word_first_use(spark: SparkSession, root: str) -> DataFrame:
+    """Years of first and last use, books and authors of every word, as for a historical dictionary."""
+    found = F.array_distinct(F.transform(extract_all("text", WORD), F.lower))
+    lines = read_table(spark, root, "book_lines").select("book_id", F.explode(found).alias("token"))
+    return C.word_history(lines, read_table(spark, root, "books"))
+
+
+def book_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart from the other books in its language."""
+    words = book_lines(spark, root, "book_id").select("book_id", F.explode(extract_all("text", LETTER_RUN)).alias("word"))
+    counts = words.groupBy("book_id", F.lower("word").alias("token")).agg(F.count(F.lit(1)).alias("n"))
+    langs = read_table(spark, root, "book_lines").groupBy("book_id").agg(F.min("lang").alias("lang"))
+    return C.keywords(counts, langs, k)
+
+
 def corpus_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Corpus-wide counts of lower-cased word and punctuation tokens."""
     return C.corpus_frequency(book_lines(spark, root))
@@ -275,3 +297,29 @@ SELECT h.role, h.book_id, h.term, h.pos::BIGINT AS pos,
             WHERE g.book_id = h.book_id AND g.pos BETWEEN h.pos + 1 AND h.pos + 5), '') AS right_context
 FROM h WHERE k <= 25
 """
+
+WORD_POSITIONS_SQL = f"""
+SELECT book_id, (row_number() OVER (PARTITION BY book_id ORDER BY line_no, line_id, i) - 1)::BIGINT AS pos, line_id, line_no, token
+FROM (SELECT book_id, line_no, line_id, unnest(regexp_extract_all(text, {_WP})) AS token,
+             generate_subscripts(regexp_extract_all(text, {_WP}), 1) AS i FROM {_CLEAN})
+"""
+
+WORD_FIRST_USE_SQL = f"""
+WITH w AS (SELECT DISTINCT book_id, lower(unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}_]+'))) AS token FROM {_CLEAN})
+SELECT token, count(DISTINCT book_id)::BIGINT AS n_books, count(DISTINCT author)::BIGINT AS n_authors, min(year) AS first_year,
+       max(year) AS last_year, arg_min(book_id, (year, book_id)) FILTER (year IS NOT NULL) AS first_book
+FROM w LEFT JOIN books USING (book_id) GROUP BY token
+"""
+
+BOOK_KEYWORDS_SQL = f"""
+WITH w AS (SELECT book_id, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) AS token FROM {_CLEAN}),
+langs AS (SELECT book_id, coalesce(min(lang), '') AS lang FROM book_lines GROUP BY book_id),
+c AS (SELECT book_id, lang, token, count(*) AS n FROM w JOIN langs USING (book_id) GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY lang, token) - n AS m, sum(n) OVER (PARTITION BY book_id) AS nn,
+             sum(n) OVER (PARTITION BY lang) - sum(n) OVER (PARTITION BY book_id) AS mm FROM c),
+k AS (SELECT *, round(2 * (n * ln(n / (nn * ((n + m) / (nn + mm))))
+                       + CASE WHEN m > 0 THEN m * ln(m / (mm * ((n + m) / (nn + mm)))) ELSE 0 END), 4) AS keyness
+      FROM t WHERE mm > 0 AND n / nn > m / mm)
+SELECT book_id, rank::INTEGER AS rank, token, n::BIGINT AS n, m::BIGINT AS n_others, keyness
+FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY keyness DESC, token COLLATE "C") AS rank FROM k) WHERE rank <= 10
+"""

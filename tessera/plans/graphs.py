@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
-from ..session import work_dir
+from ..operators.components import components
+from ..operators.ordering import global_positions
+from ..session import stored, work_dir
+from ..sources.files import read_exact_csv, write_exact_csv
 from ..sources.tables import read_table
 
 CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -140,6 +143,59 @@ def export_cast_tables(spark: SparkSession, root: str, out: str | None = None) -
     return links.drop("src_label")
 
 
+FILM_LABELS = ("Movie", "Movi")
+PEOPLE_LABELS = ("Actor", "Director")
+
+
+def _film_name():
+    return F.when(F.col("label") == "Movie", F.col("props")["title"]).otherwise(F.col("props")["name"])
+
+
+def film_series(spark: SparkSession, root: str) -> DataFrame:
+    """Films that sequel links join into series, each series in order of release."""
+    vertices, _ = _vertices(spark, root)
+    year = F.regexp_replace(F.col("props")["year"], " +$", "")
+    films = stored(vertices.where(F.col("label").isin(*FILM_LABELS)).select("node_id", _film_name().alias("name"), year.alias("year")), "films")
+    links = read_table(spark, root, "graph_edges").where(F.col("rel_type") == "SEQUEL_OF").select("src", "dst")
+    for end in ("src", "dst"):
+        links = links.join(films.select(F.col("node_id").alias(end)), end, "left_semi")
+    series = components(links, "src", "dst").select(F.col("node").alias("node_id"), F.col("component").alias("series_id"))
+    ranked = stored(
+        global_positions(films.join(series, "node_id"), [F.asc("series_id"), F.asc_nulls_last("year"), F.asc("node_id")]), "ranked_films"
+    )
+    sizes = ranked.groupBy("series_id").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n_films"))
+    return ranked.join(sizes, "series_id").select(
+        "series_id", (F.col("rank") - F.col("first") + 1).cast("int").alias("pos"), "node_id", "name", "year", "n_films"
+    )
+
+
+def import_cast_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """People and their film links written as CSV files, and the graph rebuilt from those files alone.
+
+    Returns every person and every linked film with its number of links; the
+    rebuilt nodes and links are written as tables too.
+    """
+    out = out or work_dir(spark, "import_cast_graph")
+    vertices, _ = _vertices(spark, root)
+    vertices = stored(vertices, "vertices")
+    people = vertices.where(F.col("label").isin(*PEOPLE_LABELS)).select("node_id", F.col("label").alias("kind"), F.col("props")["name"].alias("name"))
+    edges = read_table(spark, root, "graph_edges").select("edge_id", "src", "dst", "rel_type")
+    links = G.edge_table_with_names(edges, vertices, ["ACTS_IN", "DIRECT_IN"], PEOPLE_LABELS, FILM_LABELS).select(
+        "edge_id", "rel_type", F.col("src").alias("person_id"), F.col("dst").alias("film_id"), F.col("dst_name").alias("film_name")
+    )
+    tables = []
+    for name, table in (("people", people), ("links", links)):
+        write_exact_csv(table, f"{out}/{name}_csv")
+        tables.append(read_exact_csv(spark, f"{out}/{name}_csv", table.schema))
+    people, links = tables
+    links.select("edge_id", "rel_type", "person_id", "film_id").write.parquet(f"{out}/edges")
+    per_person = links.groupBy(F.col("person_id").alias("node_id")).agg(F.count(F.lit(1)).alias("n_links"))
+    films = links.groupBy(F.col("film_id").alias("node_id")).agg(F.min("film_name").alias("name"), F.count(F.lit(1)).alias("n_links"))
+    nodes = people.join(per_person, "node_id", "left").fillna(0, ["n_links"]).unionByName(films.withColumn("kind", F.lit("Film")))
+    nodes.select("node_id", "kind", "name", "n_links").write.parquet(f"{out}/vertices")
+    return spark.read.parquet(f"{out}/vertices")
+
+
 _OK = """(props IS NULL OR (json_valid(props) AND json_type(props::JSON) = 'OBJECT' AND coalesce(list_bool_and(
   list_transform(json_keys(props), lambda k: json_type(props, '$."' || k || '"') = 'VARCHAR')), true)))"""
 _VERTICES = f"""
@@ -188,3 +244,28 @@ walk(node_id, depth) AS (
   UNION SELECT s.b, w.depth + 1 FROM walk w JOIN steps s ON s.a = w.node_id WHERE w.depth < 10)
 SELECT 'm0-0' AS start, node_id, min(depth)::INTEGER AS depth FROM walk GROUP BY node_id
 """
+
+_FILM_NAME = "CASE WHEN label = 'Movie' THEN props->>'title' ELSE props->>'name' END"
+FILM_SERIES_SQL = f"""
+WITH RECURSIVE films AS MATERIALIZED (
+  SELECT node_id, {_FILM_NAME} AS name, rtrim(props->>'year', ' ') AS year FROM {_VERTICES} WHERE label IN ('Movie', 'Movi')),
+links AS MATERIALIZED (SELECT src, dst FROM graph_edges WHERE rel_type = 'SEQUEL_OF' AND src <> dst
+  AND src IN (SELECT node_id FROM films) AND dst IN (SELECT node_id FROM films)),
+steps AS MATERIALIZED (SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links),
+walk(node_id, other) AS (SELECT a, b FROM steps UNION SELECT w.node_id, s.b FROM walk w JOIN steps s ON s.a = w.other),
+series AS (SELECT node_id, least(node_id, min(other)) AS series_id FROM walk GROUP BY node_id)
+SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY year NULLS LAST, node_id))::INTEGER AS pos, node_id, name, year,
+       count(*) OVER (PARTITION BY series_id) AS n_films
+FROM films JOIN series USING (node_id)
+"""
+
+IMPORT_CAST_GRAPH_SQL = f"""
+WITH v AS MATERIALIZED (SELECT node_id, label, {_FILM_NAME} AS name FROM {_VERTICES}),
+links AS (SELECT p.node_id AS person, f.node_id AS film
+  FROM graph_edges e JOIN v p ON p.node_id = e.src JOIN v f ON f.node_id = e.dst
+  WHERE e.rel_type IN ('ACTS_IN', 'DIRECT_IN') AND p.label IN ('Actor', 'Director') AND f.label IN ('Movie', 'Movi'))
+SELECT node_id, label AS kind, name, count(person) AS n_links FROM v LEFT JOIN links ON person = node_id
+WHERE label IN ('Actor', 'Director') GROUP BY ALL
+UNION ALL
+SELECT node_id, 'Film', name, count(*) FROM v JOIN links ON film = node_id GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import bigrams as B
 from ..operators import vocabulary as V
 from ..operators.words import ascii_word_rows
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.tables import book_lines
 
 
@@ -46,6 +46,16 @@ def bigram_search(spark: SparkSession, root: str, needle: str = "heaven") -> Dat
     return hits.groupBy("bigram").agg(F.count(F.lit(1)).alias("n"))
 
 
+def bigram_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each bigram's share of all bigram occurrences of its book, for comparing the phrasing of books."""
+    found = B.bigrams(book_lines(spark, root, "book_id"), ("book_id",))
+    counts = stored(found.groupBy("book_id", "bigram").agg(F.count(F.lit(1)).alias("n")), "book_bigrams")
+    totals = counts.groupBy("book_id").agg(F.sum("n").alias("n_total"))
+    return counts.join(totals, "book_id").withColumn("rate", F.col("n") / F.col("n_total")).select(
+        "book_id", "bigram", "n", "n_total", "rate"
+    )
+
+
 def _book_words(spark: SparkSession, root: str, book: int) -> DataFrame:
     lines = book_lines(spark, root, where=F.col("book_id") == book)
     return ascii_word_rows(lines)
@@ -103,8 +113,8 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 _CLEAN = "(SELECT DISTINCT ON (line_id) * FROM book_lines WHERE text IS NOT NULL)"
 _SEP = "'[ \\t\\n\\x0B\\f\\r]+|[^A-Za-z0-9_.{}][ \\t\\n\\x0B\\f\\r]+'"
 _BIGRAMS = f"""
-(SELECT w[i] || '-' || w[i + 1] AS bigram
- FROM (SELECT list_filter(regexp_split_to_array(lower(text), {_SEP}), lambda x: x <> '') AS w FROM {_CLEAN}),
+(SELECT book_id, w[i] || '-' || w[i + 1] AS bigram
+ FROM (SELECT book_id, list_filter(regexp_split_to_array(lower(text), {_SEP}), lambda x: x <> '') AS w FROM {_CLEAN}),
       LATERAL (SELECT unnest(generate_series(1, len(w) - 1)) AS i)
  WHERE len(w) >= 2 AND NOT ends_with(w[i], '.'))
 """
@@ -124,6 +134,13 @@ WHERE pos <= 20
 BIGRAM_SEARCH_SQL = f"SELECT * FROM ({BIGRAM_COUNT_SQL}) WHERE contains(bigram, 'heaven')"
 
 
+BIGRAM_RATES_SQL = f"""
+SELECT book_id, bigram, count(*)::BIGINT AS n, (sum(count(*)) OVER (PARTITION BY book_id))::BIGINT AS n_total,
+       count(*) / sum(count(*)) OVER (PARTITION BY book_id) AS rate
+FROM {_BIGRAMS} GROUP BY book_id, bigram
+"""
+
+
 def _words_sql(book: int) -> str:
     return (f"(SELECT lower(unnest(regexp_extract_all(text, '[A-Za-z0-9_]+'))) AS token "
             f"FROM {_CLEAN} WHERE book_id = {book})")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import text as T
 from ..operators import words as W
 from ..session import work_dir
-from ..sources.tables import book_lines
+from ..sources.tables import book_lines, read_lines, read_table
 
 
 def corpus_spectrum(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -34,6 +35,34 @@ def content_word_count(spark: SparkSession, root: str) -> DataFrame:
     return W.content_word_count(book_lines(spark, root))
 
 
+def stop_word_share(spark: SparkSession, root: str) -> DataFrame:
+    """Stop words among the white-space tokens of each book; null where a book has no tokens.
+
+    Tokens are counted within each line before copies of a line are removed,
+    so no text is shuffled.
+    """
+    tokens = F.coalesce(T.whitespace_split("text"), F.array().cast("array<string>"))
+    lines = read_table(spark, root, "book_lines").select(
+        "line_id", "book_id", F.size(tokens).alias("n_tokens"),
+        F.size(F.filter(tokens, lambda t: t.isin(list(T.STOP_WORDS)))).alias("n_stop"),
+    )
+    books = lines.distinct().groupBy("book_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_stop").alias("n_stop"))
+    return books.withColumn("share", F.try_divide("n_stop", "n_tokens"))
+
+
+def book_text_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every book saved as plain text files, and the folder read back as lines.
+
+    Lines are sorted by book and place over all tasks, so a long book takes
+    several files, in reading order, and a task writes the files of few books.
+    """
+    out = out or work_dir(spark, "book_text_files")
+    order = ["book_id", "line_no", "line_id"]
+    lines = book_lines(spark, root, "book_id", "line_no").repartitionByRange(*order).sortWithinPartitions(*order)
+    lines.select("book_id", "text").write.partitionBy("book_id").text(out, lineSep="\n")
+    return read_lines(spark, out, "book_id").select(F.col("book_id").cast("bigint"), "text")
+
+
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased ASCII words of all books and their counts."""
     return W.word_count(book_lines(spark, root))
@@ -84,12 +113,14 @@ def word_punct_tokens(spark: SparkSession, root: str) -> DataFrame:
 # registered as views under their names.
 CLEAN_LINES_SQL = "(SELECT DISTINCT ON (line_id) * FROM book_lines WHERE text IS NOT NULL)"
 
+_STOP_WORDS = """('(', ')', ',', '-', '--', '.', '{', '}', 'I', 'a', 'about', 'an', 'are', 'as', 'at',
+  'be', 'by', 'com', 'for', 'from', 'how', 'in', 'is', 'it', 'of', 'on', 'or', 'that', 'the', 'this', 'to',
+  'was', 'what', 'when', 'where', 'who', 'will', 'with', 'www')"""
+
 CONTENT_WORD_COUNT_SQL = f"""
 SELECT token, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS token FROM {CLEAN_LINES_SQL})
-WHERE token NOT IN ('(', ')', ',', '-', '--', '.', '{{', '}}', 'I', 'a', 'about', 'an', 'are', 'as', 'at',
-  'be', 'by', 'com', 'for', 'from', 'how', 'in', 'is', 'it', 'of', 'on', 'or', 'that', 'the', 'this', 'to',
-  'was', 'what', 'when', 'where', 'who', 'will', 'with', 'www')
+WHERE token NOT IN {_STOP_WORDS}
 GROUP BY token
 """
 
@@ -130,3 +161,18 @@ FROM (SELECT line_id, regexp_extract_all(text, '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\
       FROM {CLEAN_LINES_SQL}),
      LATERAL (SELECT unnest(generate_series(1, len(toks))) AS i)
 """
+
+STOP_WORD_SHARE_SQL = f"""
+WITH t AS (SELECT book_id, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS token FROM {CLEAN_LINES_SQL})
+SELECT b.book_id, count(token)::BIGINT AS n_tokens, count_if(token IN {_STOP_WORDS})::BIGINT AS n_stop,
+       count_if(token IN {_STOP_WORDS}) / nullif(count(token), 0) AS share
+FROM (SELECT DISTINCT book_id FROM book_lines) b LEFT JOIN t USING (book_id) GROUP BY b.book_id
+"""
+
+BOOK_TEXT_FILES_SQL = f"SELECT book_id, unnest(string_split(text, chr(10))) AS text FROM {CLEAN_LINES_SQL}"
+
+CHARACTER_TOKENS_SQL = f"""
+SELECT line_id, (i - 1)::INTEGER AS pos, chars[i] AS ch
+FROM (SELECT line_id, regexp_extract_all(lower(text), '(?s).') AS chars FROM {CLEAN_LINES_SQL}),
+     LATERAL (SELECT unnest(generate_series(1, len(chars))) AS i)
+"""

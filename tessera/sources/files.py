@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
@@ -45,6 +46,38 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     ).csv(path)
 
 
+# A backslash never stands alone in an escaped text, so this can't be one.
+NULL_TEXT = "\\N"
+EXACT_CSV = {
+    "header": True, "quoteAll": True, "quote": '"', "escape": '"', "nullValue": NULL_TEXT, "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """CSV files with a header that :func:`read_exact_csv` reads back without any change.
+
+    Null is ``\\N``. Backslashes and line breaks in texts are escaped with a
+    backslash, so that each row is one line and large files can be split.
+    """
+    escaped = [
+        F.replace(F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")).alias(c)
+        if kind == "string" else F.col(c)
+        for c, kind in df.dtypes
+    ]
+    df.select(*escaped).write.options(**EXACT_CSV).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Files of :func:`write_exact_csv` with the declared column types."""
+    def restored(text: Column) -> Column:
+        breaks = lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+        return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")
+
+    rows = spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    return rows.select(*[restored(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in rows.dtypes])
+
+
 def parquet_snapshot(spark: SparkSession, df: DataFrame, path: str, where: Column | str | None = None,
                      partition_by: Sequence[str] = (), view: str | None = None) -> DataFrame:
     """Write the rows meeting ``where`` as Parquet (optionally partitioned), read them back and

@@ -32,6 +32,11 @@ def book_lines(spark: SparkSession, root: str, *columns: str, where: Column | No
     return clean_lines(read_table(spark, root, "book_lines"), *columns, where=where)
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text files as ``(doc_id, text)``: one row per line, ``doc_id`` the file path."""
-    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text"))
+def read_lines(spark: SparkSession, paths: str | list[str], *folders: str) -> DataFrame:
+    """Plain text files as ``(doc_id, text)``: one row per line, ``doc_id`` the file path.
+
+    Lines end at a line feed only. ``folders`` are further columns, told by
+    the names of folders such as ``book_id=7``.
+    """
+    rows = spark.read.text(paths, lineSep="\n")
+    return rows.select(F.col("_metadata.file_path").alias("doc_id"), *folders, F.col("value").alias("text"))

@@ -5,9 +5,9 @@ import math
 import duckdb
 import pytest
 
-from tessera.plans import auctions, cars, corpus, graphs, letters, pairs, streams, words
+from tessera.plans import auctions, cars, contacts, corpus, graphs, letters, pairs, streams, words
 
-TABLES = ["book_lines", "bid_lines", "staff_lines", "car_lines", "msg_feed", "contact_writes", "graph_nodes",
+TABLES = ["book_lines", "books", "bid_lines", "staff_lines", "car_lines", "msg_feed", "contact_writes", "graph_nodes",
           "graph_edges", "lex_senses", "lex_synsets", "lex_hyponyms"]
 
 CASES = [
@@ -43,6 +43,26 @@ CASES = [
     (streams.publish_messages, streams.PUBLISH_MESSAGES_SQL),
     (streams.ingest_book_lines, streams.INGEST_BOOK_LINES_SQL),
     (streams.upsert_contacts, streams.UPSERT_CONTACTS_SQL),
+    (contacts.contact_history, contacts.CONTACT_HISTORY_SQL),
+    (auctions.auction_outcomes, auctions.AUCTION_OUTCOMES_SQL),
+    (pairs.bigram_rates, pairs.BIGRAM_RATES_SQL),
+    (words.stop_word_share, words.STOP_WORD_SHARE_SQL),
+    (words.book_text_files, words.BOOK_TEXT_FILES_SQL),
+    (corpus.word_positions, corpus.WORD_POSITIONS_SQL),
+    (corpus.word_first_use, corpus.WORD_FIRST_USE_SQL),
+    (corpus.book_keywords, corpus.BOOK_KEYWORDS_SQL),
+    (cars.fill_missing_horsepower, cars.FILL_MISSING_HORSEPOWER_SQL),
+    (graphs.film_series, graphs.FILM_SERIES_SQL),
+    (graphs.import_cast_graph, graphs.IMPORT_CAST_GRAPH_SQL),
+    (words.character_tokens, words.CHARACTER_TOKENS_SQL),
+    (pairs.bigram_search, pairs.BIGRAM_SEARCH_SQL),
+    (corpus.widest_span_terms, corpus.WIDEST_SPAN_TERMS_SQL),
+    (corpus.word_senses, corpus.WORD_SENSES_SQL),
+    (corpus.richest_word, corpus.RICHEST_WORD_SQL),
+    (auctions.bids_over_price, auctions.BIDS_OVER_PRICE_SQL),
+    (auctions.bid_snapshot, auctions.BID_SNAPSHOT_SQL),
+    (cars.car_cleaning_report, cars.CAR_CLEANING_REPORT_SQL),
+    (streams.tumbling_token_count, streams.TUMBLING_TOKEN_COUNT_SQL),
 ]
 
 
