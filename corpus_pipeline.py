@@ -11,7 +11,7 @@ from tessera.llm.personal_data import redact_personal_data
 from tessera.llm.quality_model import good_documents
 from tessera.llm.simhash import without_near_duplicates
 from tessera.llm.source_mix import taken_words
-from tessera.llm.storage import stored
+from tessera.session import stored
 from tessera.sources.tables import read_table
 
 
