@@ -40,9 +40,10 @@ def concordance(spark: SparkSession, root: str, term: str = "will", context: int
     return C.concordance(book_lines(spark, root, "book_id", "line_no"), term, context, cap, _texts(spark, root))
 
 
-def _texts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw line texts (copies included) for looking up the few lines that hold context tokens."""
-    return read_table(spark, root, "book_lines").select("line_id", "text").where(F.col("text").isNotNull())
+def _texts(spark: SparkSession, root: str, *books: int) -> DataFrame:
+    """Raw line texts (copies included), of some books or all, for looking up the few lines that hold context tokens."""
+    lines = read_table(spark, root, "book_lines").where(F.col("text").isNotNull())
+    return (lines.where(F.col("book_id").isin(*books)) if books else lines).select("line_id", "text")
 
 
 def contrast_concordance(
@@ -61,7 +62,7 @@ def contrast_concordance(
         return spark.createDataFrame([], schema)
     term, most, least = pick[0]["term"], pick[0]["max_book"], pick[0]["min_book"]
     lines = book_lines(spark, root, "book_id", "line_no", where=F.col("book_id").isin(most, least))
-    hits = materialize(C.concordance(lines, term, context, cap, _texts(spark, root)), "contrast_hits")
+    hits = materialize(C.concordance(lines, term, context, cap, _texts(spark, root, most, least)), "contrast_hits")
     parts = [
         hits.where(F.col("book_id") == book).select(
             F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos", "left_context", "hit",

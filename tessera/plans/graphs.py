@@ -80,7 +80,7 @@ def match_and_attach(spark: SparkSession, root: str, match_label: str = "Movi",
 def trim_film_years(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Film years lose stray trailing spaces; other properties stay. Returns the updated nodes."""
     out = out or work_dir(spark, "trim_film_years")
-    vertices, _ = _vertices(spark, root)
+    vertices = stored(_vertices(spark, root)[0], "vertices")
     year = F.col("props")["year"]
     trimmed = F.regexp_replace(year, " +$", "")
     updates = vertices.where(year.isNotNull() & (year != trimmed)).select("node_id", trimmed.alias("value"))
