@@ -5,6 +5,10 @@ closed by a space; every bit is predicted from how often it followed the last
 letters of the word, and the whole word so far, in the training texts. As a
 word's probability depends on nothing outside it, it is computed once for each
 distinct word of the corpus, and texts add up those of their words.
+
+The counts of all contexts stay in Spark, however many there are. The distinct
+words are dealt into blocks in alphabetical order, and each block gets the
+counts of the contexts that its words have.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +32,10 @@ END_KEY = 10
 # Numbers of letters before a bit that predict it; the whole word so far is one more context.
 LETTERS = (2, 3, 5)
 CONTEXTS = len(LETTERS) + 1
-# Contexts with a next letter that the model keeps at most, the most frequent first, and the bits of its table's index.
-MOST_CONTEXTS = 1 << 20
-TABLE_BITS = 22
+# Words that get their context counts at once, as a power of two.
+BLOCK_BITS = 13
+# Rows of context counts added up at once, about.
+ROWS_AT_ONCE = 1 << 17
 # Frequent words whose values every task has at hand; the others are joined.
 MOST_WORDS = 1 << 18
 
@@ -38,17 +44,17 @@ LEVELS = np.array([1, 2, 4, 8, 32, 512])
 GATES = (len(LEVELS) + 1) ** 2
 # Steps of a mixed chance, each of which gets the chance that it had in truth.
 REFINED = 64
-# Words spelled at once.
-WORDS_AT_ONCE = 1 << 15
-# Added to the counts of either bit, and the highest count that fits in the table.
+# Added to the counts of either bit.
 PRIOR = 0.2
-MOST_COUNTED = (1 << 24) - 1
+# The mixing weight that every context starts with, how firmly, and the Newton steps from there.
+FIRST_WEIGHT = 0.3
+FIRMNESS = 50.0
+STEPS = 4
 
 
 class Model(NamedTuple):
-    """Bit counts by hashed context, mixing weights by gate, and refined chances by gate and mixed chance."""
+    """Mixing weights by gate, and refined chances by gate and mixed chance."""
 
-    counts: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
@@ -66,6 +72,10 @@ class Spelling(NamedTuple):
     places: np.ndarray
     starts: np.ndarray
 
+    def codes(self) -> np.ndarray:
+        """Each context with the letter that follows it in its last eight bits."""
+        return self.contexts | self.letters
+
     def mass(self, times: np.ndarray) -> np.ndarray:
         """How often each letter is written if each word is written ``times``."""
         sizes = np.diff(np.append(self.starts, len(self.places)))
@@ -103,47 +113,109 @@ def spell(words: pa.Array) -> Spelling:
     return Spelling(mixed(contexts) & ~np.uint64(255), letters[kept], (np.cumsum(new) - 1)[same_as], starts)
 
 
-def node_hashes(contexts: np.ndarray, letters: np.ndarray, bit: int) -> np.ndarray:
-    """Names each context together with the bits of the letter that come before ``bit``."""
-    return mixed(contexts + (np.uint64(1 << bit) | letters.astype(np.uint64) >> np.uint64(8 - bit)))
+def followers(codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How often each code's context was followed by any letter, and by letters with the same first one to eight bits.
 
+    Equal contexts must stand side by side, with their letters in order.
+    """
+    seen = np.zeros((len(codes), 9), np.int64)
+    for bits in range(9):
+        nodes = codes >> np.uint64(8 - bits)
+        starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+        seen[:, bits] = np.repeat(np.add.reduceat(n, starts), np.diff(np.append(starts, len(codes))))
+    return seen
 
-def bit_counts(codes: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """A table of 16 check bits and 24 bits each for the counts of zeros and ones, indexed by hash.
 
-    A code is a context whose last eight bits are the letter that followed.
-    Where two contexts want the same place, the more frequent one has it.
-    """
-    contexts, letters = codes & ~np.uint64(255), codes & np.uint64(255)
-    table, rank = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS, np.float32)
-    for bit in range(8):
-        nodes, at = np.unique(node_hashes(contexts, letters, bit), return_inverse=True)
-        one = letters >> np.uint64(7 - bit) & np.uint64(1)
-        seen = np.stack([np.bincount(at, times * (one == value), len(nodes)) for value in (0, 1)])
-        zeros, ones = np.ceil(seen / np.maximum(seen.max(axis=0) / MOST_COUNTED, 1)).astype(np.uint64)
-        place, total = (nodes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), seen.sum(axis=0).astype(np.float32)
-        order = np.argsort(total, kind="stable")
-        order = order[total[order] > rank[place[order]]]
-        rank[place[order]] = total[order]
-        table[place[order]] = ((nodes & np.uint64(0xFFFF)) << np.uint64(48) | zeros << np.uint64(24) | ones)[order]
-    return table
-
-
-def bit_inputs(counts: np.ndarray, contexts: np.ndarray, letters: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def packed(counts: np.ndarray) -> pa.Array:
+    """Each row of a table of counts as one binary value."""
+    width = counts[:1].nbytes or 1
+    offsets = np.arange(len(counts) + 1, dtype=np.int32) * np.int32(width)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(counts))])
+
+
+def unpacked(values: pa.Array, *shape: int) -> np.ndarray:
+    return text_bytes(values)[0].view(np.int64).reshape(len(values), *shape)
+
+
+def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``code``, dealt anew so that no context is split."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= ROWS_AT_ONCE:
+            rows = pa.Table.from_batches(waiting).combine_chunks()
+            contexts = rows["code"].to_numpy().view(np.uint64) >> np.uint64(8)
+            end = len(rows) - int(np.argmax(contexts[::-1] != contexts[-1])) if contexts[0] != contexts[-1] else 0
+            if end:
+                yield rows.slice(0, end)
+            waiting = rows.slice(end).to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def context_counts(words: DataFrame) -> DataFrame:
+    """``(block, code, seen)``: the ``followers`` of every context and letter in a block's words, if training texts have the context."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column(0).unique():
+                part = batch.filter(pc.equal(batch.column(0), block))
+                spelling = spell(part.column(1))
+                codes, at = np.unique(spelling.codes(), return_inverse=True)
+                times = np.bincount(at.ravel(), np.tile(spelling.mass(part.column(2).to_numpy()), CONTEXTS), len(codes)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), block.as_py())), pa.array(codes.view(np.int64)), pa.array(times)], ["block", "code", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_contexts(batches):
+            seen = followers(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+            known = np.flatnonzero(seen[:, 0])
+            yield pa.RecordBatch.from_arrays([pa.array(rows["block"].to_numpy()[known]), pa.array(rows["code"].to_numpy()[known]), packed(seen[known])], ["block", "code", "seen"])
+
+    rows = words.select("block", "word", "n").mapInArrow(spelled, "block long, code long, n long")
+    by_context = rows.repartition(F.shiftrightunsigned("code", 8)).sortWithinPartitions("code")
+    return by_context.mapInArrow(counted, "block long, code long, seen binary")
+
+
+def seen_before(spelling: Spelling, counts: pa.Table) -> np.ndarray:
+    """The ``followers`` of each context and letter of a spelling; zeros for contexts that aren't in ``counts``."""
+    wanted = spelling.codes()
+    if not len(counts):
+        return np.zeros((*wanted.shape, 9), np.int64)
+    codes = counts["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    at = order[np.minimum(np.searchsorted(codes, wanted, sorter=order), len(codes) - 1)]
+    seen = np.concatenate([unpacked(part, 9) for part in counts["seen"].chunks])
+    return seen[at] * (codes[at] == wanted)[..., None]
+
+
+def letter_counts(words: DataFrame) -> DataFrame:
+    """``(block, place, letter, mass, seen)``: each letter of a block's spelling, how often it is written, and its ``followers`` in every context."""
+
+    def looked_up(words: pa.Table, counts: pa.Table) -> pa.Table:
+        words = words.sort_by("word")
+        spelling = spell(words["word"].combine_chunks()) if len(words) else Spelling(np.zeros((CONTEXTS, 0), np.uint64), *np.zeros((3, 0), np.uint8))
+        n = len(spelling.letters)
+        mass = spelling.mass(words["n"].to_numpy()) if n else np.zeros(0)
+        seen = packed(seen_before(spelling, counts).transpose(1, 0, 2).reshape(n, CONTEXTS * 9))
+        block = np.full(n, words["block"][0].as_py() if n else 0)
+        return pa.table({"block": block, "place": np.arange(n, dtype=np.int32), "letter": spelling.letters.astype(np.int32), "mass": mass.astype(float), "seen": seen})
+
+    pairs = words.select("block", "word", "n").groupBy("block").cogroup(context_counts(words).groupBy("block"))
+    return pairs.applyInArrow(looked_up, "block long, place int, letter int, mass double, seen binary")
+
+
+def bit_inputs(seen: np.ndarray, letters: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log odds that each context gives to a one at place ``bit`` of the letters, the gate, and the bit itself.
 
     ``leave_out`` takes the predicted occurrence itself out of the counts.
     """
-    one = (letters >> (7 - bit) & 1).astype(np.float32)
-    nodes = node_hashes(contexts, letters, bit)
-    found = counts[nodes >> np.uint64(64 - TABLE_BITS)]
-    found *= (found >> np.uint64(48)) == (nodes & np.uint64(0xFFFF))
-    zeros = (found >> np.uint64(24) & np.uint64(MOST_COUNTED)).astype(np.float32)
-    ones = (found & np.uint64(MOST_COUNTED)).astype(np.float32)
+    one = letters >> (7 - bit) & 1
+    same, other = seen[..., bit + 1], seen[..., bit] - seen[..., bit + 1]
     if leave_out:
-        zeros, ones = np.maximum(zeros - (1 - one), 0), np.maximum(ones - one, 0)
-    level = [np.searchsorted(LEVELS, zeros[k] + ones[k], "right") for k in (-2, -1)]
-    return np.log((ones + PRIOR) / (zeros + PRIOR)), level[0] * (len(LEVELS) + 1) + level[1], one
+        same = np.maximum(same - 1, 0)
+    level = [np.searchsorted(LEVELS, same[k] + other[k], "right") for k in (-2, -1)]
+    odds = np.log(((same + PRIOR) / (other + PRIOR)).astype(np.float32))
+    return np.where(one, odds, -odds), level[0] * (len(LEVELS) + 1) + level[1], one.astype(np.float32)
 
 
 def chance(odds: np.ndarray) -> np.ndarray:
@@ -158,46 +230,38 @@ def refined_place(odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
     return gate * REFINED + ((odds + 16) * (REFINED / 32)).astype(np.int64)
 
 
-class Mixer:
-    """Learns mixing weights and refined chances as it reads words, by a Newton step for each place of a bit."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.full((GATES, CONTEXTS), 0.3)
-        self.bends = np.tile(50.0 * np.eye(CONTEXTS), (GATES, 1, 1))
-        self.hits = np.zeros((2, GATES * REFINED))
-
-    def learn(self, words: pa.Array, times: np.ndarray) -> None:
-        spelling = spell(words)
-        mass = spelling.mass(times)
-        for bit in range(8):
-            inputs, gate, ones = bit_inputs(self.counts, spelling.contexts, spelling.letters, bit, True)
-            odds = mixed_odds(self.weights, inputs, gate)
-            p = chance(odds)
-            place = refined_place(odds, gate)
-            self.hits += [np.bincount(place, mass * ones, GATES * REFINED), np.bincount(place, mass, GATES * REFINED)]
-            order = np.argsort(gate, kind="stable")
-            inputs, bend, slope = inputs[:, order], (mass * p * (1 - p))[order], (mass * (ones - p))[order]
-            ends = np.searchsorted(gate[order], np.arange(GATES + 1))
-            for g in np.unique(gate):
-                part = slice(ends[g], ends[g + 1])
-                self.bends[g] += (inputs[:, part] * bend[part]) @ inputs[:, part].T
-                self.weights[g] += np.linalg.solve(self.bends[g], inputs[:, part] @ slope[part])
-
-
-def word_log10(model: Model, words: pa.Array) -> np.ndarray:
-    """The log10 probability of each word, from all its bits."""
-    out = [np.zeros(0)]
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        spelling = spell(words[at : at + WORDS_AT_ONCE])
-        cost = np.zeros(len(spelling.letters))
-        for bit in range(8):
-            inputs, gate, ones = bit_inputs(model.counts, spelling.contexts, spelling.letters, bit, False)
-            odds = mixed_odds(model.weights, inputs, gate)
-            p = (chance(odds) + model.refined[refined_place(odds, gate)]) / 2
-            cost += np.log10(np.where(ones, p, 1 - p))
-        out.append(np.add.reduceat(cost[spelling.places], spelling.starts))
-    return np.concatenate(out)
+def mixing_sums(weights: np.ndarray, letters: np.ndarray, seen: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What some letters, each written ``mass`` times, say about the mixing weights and refined chances.
+
+    Returns curvature and slope of their log probability at ``weights``, and
+    the ones and all bits for each refined chance; all add up over letters.
+    """
+    curves, slopes, hits = np.zeros((GATES, CONTEXTS, CONTEXTS)), np.zeros((GATES, CONTEXTS)), np.zeros((2, GATES * REFINED))
+    for bit in range(8):
+        inputs, gate, ones = bit_inputs(seen, letters, bit, True)
+        odds = mixed_odds(weights, inputs, gate)
+        p = chance(odds)
+        place = refined_place(odds, gate)
+        hits += [np.bincount(place, mass * ones, GATES * REFINED), np.bincount(place, mass, GATES * REFINED)]
+        order = np.argsort(gate, kind="stable")
+        inputs, bend, slope = inputs[:, order], (mass * p * (1 - p))[order], (mass * (ones - p))[order]
+        ends = np.searchsorted(gate[order], np.arange(GATES + 1))
+        for g in np.unique(gate):
+            part = slice(ends[g], ends[g + 1])
+            curves[g] += (inputs[:, part] * bend[part]) @ inputs[:, part].T
+            slopes[g] += inputs[:, part] @ slope[part]
+    return curves, slopes, hits
+
+
+def letter_log10(model: Model, letters: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The log10 probability of each letter, from all its bits."""
+    cost = np.zeros(len(letters))
+    for bit in range(8):
+        inputs, gate, ones = bit_inputs(seen, letters, bit, False)
+        odds = mixed_odds(model.weights, inputs, gate)
+        p = (chance(odds) + model.refined[refined_place(odds, gate)]) / 2
+        cost += np.log10(np.where(ones, p, 1 - p))
+    return cost
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -232,44 +296,63 @@ def most_frequent(rows: DataFrame, count: str, at_most: int) -> DataFrame:
     return rows.where(F.col(count) >= least) if least is not None else rows.limit(0)
 
 
-def fit_model(words: DataFrame) -> Model:
-    """A model of the words with their training counts ``n``.
+def letter_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of a batch, and their counts with a row for each context."""
+    return batch.column("letter").to_numpy().astype(np.uint8), unpacked(batch.column("seen"), CONTEXTS, 9).transpose(1, 0, 2)
+
+
+def fit_model(letters: DataFrame) -> Model:
+    """Mixing weights and refined chances, learnt from the letters of training texts.
 
-    Context counts cover all words and are summed by Spark; a bounded number
-    of the most frequent ones make the table. Each task then learns mixing
-    weights on its own words, and the results are averaged by their mass.
+    Newton's method finds the weights that suit all letters best. Tasks add up
+    what each step needs, so the result doesn't depend on how rows are dealt.
     """
-    spark = words.sparkSession
-    known = words.where("n > 0").select("word", "n")
+    shapes = ((GATES, CONTEXTS, CONTEXTS), (GATES, CONTEXTS), (2, GATES * REFINED))
+    size = sum(map(np.prod, shapes))
+    written = letters.where("mass > 0").select("letter", "mass", "seen")
+
+    def sums_at(weights: np.ndarray) -> list[np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size)
+            for batch in batches:
+                sums += np.concatenate([part.ravel() for part in mixing_sums(weights, *letter_columns(batch), batch.column("mass").to_numpy())])
+            yield pa.RecordBatch.from_arrays([pa.array([sums])], ["sums"])
+
+        parts = written.mapInArrow(add_up, "sums array<double>").toArrow()["sums"].chunks
+        sums = sum((part.flatten().to_numpy().reshape(-1, size).sum(axis=0) for part in parts), np.zeros(size))
+        return [part.reshape(shape) for part, shape in zip(np.split(sums, np.cumsum([np.prod(shape) for shape in shapes])[:-1]), shapes)]
+
+    weights = np.full((GATES, CONTEXTS), FIRST_WEIGHT)
+    for _ in range(STEPS):
+        curves, slopes, _ = sums_at(weights)
+        pull = slopes + FIRMNESS * (FIRST_WEIGHT - weights)
+        weights = weights + np.linalg.solve(curves + FIRMNESS * np.eye(CONTEXTS), pull[..., None])[..., 0]
+    ones, total = sums_at(weights)[2]
+    middle = chance(np.tile((np.arange(REFINED) + 0.5) * (32 / REFINED) - 16, GATES))
+    return Model(weights, (ones + 4 * middle) / (total + 4))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelling = spell(batch.column(0))
-            codes, at = np.unique(spelling.contexts | spelling.letters, return_inverse=True)
-            times = np.bincount(at.ravel(), np.tile(spelling.mass(batch.column(1).to_numpy()), CONTEXTS), len(codes)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times)], ["code", "n"])
-
-    codes = stored(known.sortWithinPartitions("word").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n > 1"), "letter_contexts")
-    kept = most_frequent(codes, "n", MOST_CONTEXTS).toArrow()
-    counts = bit_counts(kept.column(0).to_numpy().view(np.uint64), kept.column(1).to_numpy())
-    table = spark.sparkContext.broadcast(counts)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, mass = Mixer(table.value), 0
+
+def score_words(words: DataFrame) -> DataFrame:
+    """``(key, word, n, uses, score)``: the log10 probability of distinct words, learnt from those with a training count ``n``."""
+    ordered = words.select("key", "word", "n", "uses").repartitionByRange("word").sortWithinPartitions("word")
+    blocks = stored(ordered.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)), "word_blocks")
+    letters = stored(letter_counts(blocks), "letter_counts")
+    model = words.sparkSession.sparkContext.broadcast(fit_model(letters))
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("word")
-            mixer.learn(batch.column(0), batch.column(1).to_numpy())
-            mass += len(batch)
-        if mass:
-            yield pa.RecordBatch.from_arrays([pa.array([float(mass)]), pa.array([mixer.weights.ravel()]), pa.array([mixer.hits.ravel()])], ["mass", "weights", "hits"])
-
-    parts = known.mapInArrow(learn, "mass double, weights array<double>, hits array<double>").collect()
-    if not parts:
-        return Model(counts, np.full((GATES, CONTEXTS), 0.3), chance(np.tile(np.linspace(-16, 16, REFINED), GATES)))
-    weights = np.average([p.weights for p in parts], axis=0, weights=[p.mass for p in parts]).reshape(GATES, CONTEXTS)
-    ones, total = np.sum([p.hits for p in parts], axis=0).reshape(2, -1)
-    middle = chance(np.tile((np.arange(REFINED) + 0.5) * (32 / REFINED) - 16, GATES))
-    return Model(counts, weights, (ones + 4 * middle) / (total + 4))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(letter_log10(model.value, *letter_columns(batch)))], ["block", "place", "cost"])
+
+    def add_up(words: pa.Table, costs: pa.Table) -> pa.Table:
+        words, scores = words.sort_by("word"), np.zeros(0)
+        if len(words):
+            spelling, by_place = spell(words["word"].combine_chunks()), np.zeros(len(costs))
+            by_place[costs["place"].to_numpy()] = costs["cost"].to_numpy()
+            scores = np.add.reduceat(by_place[spelling.places], spelling.starts)
+        return words.drop_columns("block").append_column("score", pa.array(scores))
+
+    costs = letters.select("block", "place", "letter", "seen").mapInArrow(cost, "block long, place int, cost double")
+    return blocks.groupBy("block").cogroup(costs.groupBy("block")).applyInArrow(add_up, "key long, word binary, n long, uses long, score double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -284,15 +367,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counted = stored(count_words(docs), "word_counts")
     total, distinct = counted.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
-    model = spark.sparkContext.broadcast(fit_model(counted))
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.set_column(1, "score", pa.array(word_log10(model.value, batch.column(1))))
-
     base = F.log10(F.col("n") + 1) - F.log10(F.lit(float((total or 0) + distinct + 1)))
     words = stored(
-        counted.sortWithinPartitions("word").mapInArrow(score_words, "key long, score double, n long, uses long").select("key", "score", base.alias("base"), (F.col("n") > 0).cast("long").alias("known"), "uses"),
+        score_words(counted).select("key", "score", base.alias("base"), (F.col("n") > 0).cast("long").alias("known"), "uses"),
         "word_scores",
     )
     frequent = most_frequent(words, "uses", MOST_WORDS).select("key", "score", "base", "known").toArrow().sort_by("key")

@@ -147,11 +147,22 @@ def test_text_probability_counts_and_sums_to_one(spark):
             base = sum(np.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(seen[w] > 0 for w in words), total)
             assert r.base_score == pytest.approx(base) and r.score < 0
-    words = spark.createDataFrame([(bytearray(b"tea"), 9), (bytearray(b"ten"), 4), (bytearray(b"\n"), 3)], "word binary, n long")
-    model = context_mixing.fit_model(words)
-    following = 10 ** context_mixing.word_log10(model, pa.array([b"te" + bytes([b]) for b in range(256)], pa.binary()))
-    closed = 10 ** context_mixing.word_log10(model, pa.array([b"te"], pa.binary()))[0]
-    assert following.sum() < 1 and closed < 1
+    counts = {b"tea": 9, b"ten": 4, b"\n": 3}
+    following = [b"te" + bytes([b]) for b in range(256)]
+    words = [(i, bytearray(w), counts.get(w, 0), 1) for i, w in enumerate({*counts, *following, b"te"})]
+    chance = {bytes(r.word): 10**r.score for r in context_mixing.score_words(spark.createDataFrame(words, "key long, word binary, n long, uses long")).collect()}
+    assert sum(chance[w] for w in following) < 1 and chance[b"te"] < 1
+
+
+def test_contexts_seen_once_count(spark):
+    # Made-up words: each is a text of its own, and a third of them are in no training text.
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8)) for _ in range(600)]
+    texts += texts[1::3]
+    docs = documents(spark, texts).withColumn("training", (F.col("doc_id") >= 600) | (F.col("doc_id") % 3 < 2))
+    rows = context_mixing.score_texts(docs).where("doc_id < 600").collect()
+    once, never = ([r.score for r in rows if r.doc_id % 3 == k] for k in (0, 2))
+    assert min(once) > max(never)
 
 
 def test_quality_and_language_on_held_out_documents(spark, data_dir):
