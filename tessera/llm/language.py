@@ -8,17 +8,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.tables import read_table
 from .byte_words import BYTE_VALUES, STEP, STEP_BACK, Words, byte_table, find_words, mixed, powers, slices
 
 # Documents of each language that the word lists are learnt from, about; all documents if there are fewer.
 DOCUMENTS_PER_LANGUAGE = 2000
-# Words and n-grams that the model keeps at most, the most frequent first, and the least count of one that is kept.
+# Words and n-grams that the model keeps at most; each language has an equal share for its most frequent ones.
 MOST_ENTRIES = 1 << 19
-LEAST_COUNT = 2
 LONGEST_GRAM = 5
 # Languages that can be told apart at most, the most frequent first.
 MOST_LANGUAGES = 256
@@ -60,7 +60,12 @@ def unit_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
-    """Word and n-gram frequencies of each ``lang``, from about ``per_language`` documents with text."""
+    """Word and n-gram frequencies of each ``lang``, from about ``per_language`` documents with text.
+
+    Each language starts from the frequencies in all languages, as if it had
+    been seen with as many of those as the largest vocabulary has units. So a
+    language with little text has hardly an opinion of its own.
+    """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     spoken = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
     share = F.broadcast(spoken.select("lang", (per_language / F.col("n")).alias("share")))
@@ -75,17 +80,26 @@ def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -
                     keys, lengths, counts = unit_counts(texts[first:last])
                     yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(lengths), pa.array(counts)], ["lang", "key", "length", "n"])
 
-    units = sample.mapInArrow(run, "lang string, key long, length long, n long").groupBy("key", "length", "lang").agg(F.sum("n").alias("n"))
-    kept = units.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "key", "lang").limit(MOST_ENTRIES).toArrow()
-    languages = sorted(set(kept.column("lang").to_pylist()))
+    counted = sample.mapInArrow(run, "lang string, key long, length long, n long").groupBy("key", "length", "lang").agg(F.sum("n").alias("n"))
+    units = stored(counted, "language_units")
+    sizes = units.groupBy("lang", "length").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).collect()
+    languages = sorted({r.lang for r in sizes})
+    totals, vocabulary = np.zeros((LONGEST_GRAM + 1, len(languages))), np.zeros((LONGEST_GRAM + 1, 1))
+    for r in sizes:
+        totals[r.length, languages.index(r.lang)] = r.total
+        vocabulary[r.length] = max(vocabulary[r.length, 0], r.distinct)
+
+    falling = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    upto = units.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("units")).withColumn("upto", F.sum("units").over(falling))
+    least = upto.where(F.col("upto") <= MOST_ENTRIES // max(len(languages), 1)).groupBy("lang").agg(F.min("n").alias("least"))
+    frequent = units.join(F.broadcast(least), "lang").where("n >= least").select("key", "length").distinct()
+    kept = units.join(frequent, ["key", "length"], "left_semi").select("key", "length", "lang", "n").toArrow()
     column = np.searchsorted(languages, kept.column("lang").to_numpy(zero_copy_only=False).astype(str)) if languages else np.zeros(0, int)
     keys, row = np.unique(kept.column("key").to_numpy().view(np.uint64), return_inverse=True)
-    length, n = kept.column("length").to_numpy(), kept.column("n").to_numpy()
     counts, lengths = np.zeros((len(keys), len(languages))), np.zeros(len(keys), int)
-    counts[row, column], lengths[row] = n, length
-    totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
-    np.add.at(totals, (length, column), n)
-    return Model(languages, keys, np.log((counts + 0.5) / (totals[lengths] + 1)).astype(np.float32))
+    counts[row, column], lengths[row] = kept.column("n").to_numpy(), kept.column("length").to_numpy()
+    anywhere = counts.sum(axis=1, keepdims=True) / totals[lengths].sum(axis=1, keepdims=True)
+    return Model(languages, keys, np.log((counts + vocabulary[lengths] * anywhere) / (totals[lengths] + vocabulary[lengths])).astype(np.float32))
 
 
 def look_up(model: Model, hashes: np.ndarray) -> np.ndarray:

@@ -174,6 +174,13 @@ def test_quality_and_language_on_held_out_documents(spark, data_dir):
     assert found.where("lang_pred = lang").count() > 0.98 * found.count()
 
 
+def test_a_language_of_one_short_document_takes_no_other_texts(spark):
+    docs = documents(spark, ["hallo, alle", *map(prose, range(40))])  # made up
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "nl").otherwise("en"))
+    found = {r.doc_id: r.lang_pred for r in language.detect_languages(docs, language.fit_languages(docs)).collect()}
+    assert found == {i: "en" if i else "nl" for i in range(41)}
+
+
 def test_models_take_odd_and_missing_rows(spark):
     docs = documents(spark, TEXTS)
     labels = spark.createDataFrame([(8, 1), (9, None), (99, 0)], "doc_id long, quality int")
