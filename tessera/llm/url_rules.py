@@ -53,22 +53,38 @@ def longest_rule(host: Column, path: Column, rules: tuple[UrlRule, ...] = RULES)
     return found
 
 
-def link_target(html: Column, host: Column) -> Column:
-    """The full URL that a page names as its canonical address or redirects to, or null.
+def without_dots(address: Column) -> Column:
+    """An address from its path on, with the steps ``.`` and ``..`` of the path taken."""
+    path = F.regexp_replace(F.regexp_extract(address, r"(?s)^([^?#]*)", 1), r"/(\.\.?)$", "/$1/")
+    step = lambda done, name: (
+        F.when(name == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(name == ".", done).otherwise(F.concat(done, F.array(name)))
+    )
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(steps, "/"), F.regexp_extract(address, r"(?s)^[^?#]*(.*)$", 1))
 
-    A path without a host belongs to the page's own host. Other relative
-    links aren't followed.
-    """
-    canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 1), LINK_TARGET, 1)
-    redirect = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 1), REFRESH_TARGET, 1)
-    link = F.replace(F.when(canonical != "", canonical).otherwise(redirect), F.lit("&amp;"), F.lit("&"))
+
+def full_address(link: Column, host: Column, path: Column) -> Column:
+    """The full URL of a link on a page, or null if it is empty or leads to no web address."""
+    link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    on_host = lambda address: F.concat(F.lit("http://"), host, without_dots(address))
+    folder = F.when(path.contains("/"), F.regexp_replace(path, "[^/]*$", "")).otherwise(F.lit("/"))
     return (
-        F.when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), host, link))
-        .when(link.contains("://"), link)
+        F.when((link == "") | link.startswith("#"), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), on_host(link))
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+        .when(link.startswith("?"), on_host(F.concat(path, link)))
+        .otherwise(on_host(F.concat(folder, link)))
     )
 
 
+def link_targets(html: Column, host: Column, path: Column) -> Column:
+    """The full URLs that a page names as its canonical address and redirects to, as far as it does."""
+    canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 1), LINK_TARGET, 1)
+    redirect = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 1), REFRESH_TARGET, 1)
+    return F.array_compact(F.array(full_address(canonical, host, path), full_address(redirect, host, path)))
+
+
 def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
@@ -81,16 +97,16 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     """
     host, path, query = address_parts(F.col("url"))
     own = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"), "html")
-    target = address_parts(F.col("target"))
+    address = lambda url: F.struct(*[part.alias(name) for part, name in zip(address_parts(url), ("host", "path", "query"))])
     known = stored(
-        own.withColumn("target", link_target(F.col("html"), F.col("host"))).select(
+        own.select(
             "page_id", F.struct("host", "path", "query").alias("address"),
-            F.when(F.col("target").isNotNull(), F.struct(target[0].alias("host"), target[1].alias("path"), target[2].alias("query"))).alias("target"),
+            F.transform(link_targets(F.col("html"), F.col("host"), F.col("path")), address).alias("targets"),
         ),
         "page_links",
     )
     name = lambda at: F.concat(at["host"], at["path"], at["query"])
-    links = known.where("target IS NOT NULL")
+    links = known.select("address", F.explode("targets").alias("target"))
     groups = components(links.select(name(F.col("address")).alias("a"), name(F.col("target")).alias("b")), "a", "b")
     ends = links.select(F.explode(F.array("address", "target")).alias("at")).distinct()
     verdict = longest_rule(F.col("at.host"), F.col("at.path"), rules)["verdict"]

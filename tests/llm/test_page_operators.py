@@ -62,3 +62,16 @@ def test_rules_and_links_decide(spark):
         7: ("e.example.net", None, "allow"),
         8: ("e.example.net", None, "allow"),
     }
+
+
+def test_canonical_links_hide_no_redirect_and_relative_links_count(spark):
+    both = '<link rel="canonical" href="http://a.example.net/x/1"><meta http-equiv="refresh" content="0; url={}">'
+    rows = url_rules.judge_pages(pages(
+        spark,
+        ("http://a.example.net/x/1", both.format("http://c.example.com/de/5")),
+        ("http://b.example.net/x/y/1", '<link rel="canonical" href="../page2.html?a=1">'),
+        ("http://b.example.net/x/page2.html?a=1", '<link rel="canonical" href="http://c.example.com/de/6">'),
+        ("http://d.example.net", '<link rel="canonical" href="page3.html">'),
+        ("http://d.example.net/page3.html", '<link rel="canonical" href="http://c.example.com/de/7">'),
+    )).collect()
+    assert {r.page_id: r.verdict for r in rows} == dict.fromkeys(range(5), "block")
