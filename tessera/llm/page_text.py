@@ -30,6 +30,17 @@ BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
 }
+# Elements that may lack an end tag: the start tags that end them, and the elements around them whose end does.
+ROWS = {"tr", "tbody", "thead", "tfoot"}
+OPEN_ENDED = {
+    "p": (BLOCKS | {"nav", "aside", "footer", "form", "menu", "dialog"}, BLOCKS | LEFT_OUT),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dd": ({"dd", "dt"}, {"dl"}),
+    "dt": ({"dd", "dt"}, {"dl"}),
+    "td": ({"td", "th"} | ROWS, {"table"}),
+    "th": ({"td", "th"} | ROWS, {"table"}),
+    "tr": (ROWS, {"table"}),
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -55,9 +66,12 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
+            enders, around = OPEN_ENDED.get(self.skipped[0], ((), ()))
+            if len(self.skipped) > 1 or tag not in enders:
+                if tag == self.skipped[0] or tag in around:
+                    self.skipped.append(tag)
+                return
+            self.skipped = []
         names = [value for key, value in attrs if value and key in ("class", "id", "role")]
         outside = tag in PAGE_PARTS and not self.articles
         named = tag not in ARTICLE | VOID | {"html", "body"} and any(map(LEFT_OUT_NAMES.search, names))
@@ -76,9 +90,14 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-        elif tag in BLOCKS:
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            if len(self.skipped) > 1 or tag not in OPEN_ENDED.get(self.skipped[0], ((), ()))[1]:
+                return
+            self.skipped = []
+        if tag in BLOCKS:
             self.end_block()
             self.articles = max(0, self.articles - (tag in ARTICLE))
 

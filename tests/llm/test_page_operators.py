@@ -20,6 +20,16 @@ def test_article_text_without_other_parts(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_left_out_elements_without_end_tag_end_where_html_ends_them():
+    text = lambda html: [line.text for line in page_text.page_lines(html)]
+    article = "<article><p>Text</article>"
+    assert text('<p class="notice">x<p>Text</p>') == ["Text"]
+    assert text('<div><p class="notice">x</div>Text') == ["Text"]
+    assert text(f'<ul><li class="menu">a<ul><li>b<li>c</ul>d<li class="menu">e</ul>{article}') == ["Text"]
+    assert text(f'<dl><dt class="menu">a<dd>b</dl>{article}') == ["b", "Text"]
+    assert text(f'<table><tr class="menu"><td>a<table><tr><td>b</table>c<tr><td class="ad">d<td>e</table>{article}') == ["e", "Text"]
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     page = lambda own: f"<body><p>Welcome</p><p>{own}</p><p>All rights reserved</p>"
     found = page_text.extract_text(pages(spark, ("http://a.example/x/1", page("one")), ("http://a.example/x/2", page("two")), ("http://b.example/x/1", page("alone"))).coalesce(1))
