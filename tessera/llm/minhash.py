@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import components
@@ -22,8 +23,9 @@ LEAST_PERCENT = 85
 BANDS, BAND_VALUES = 32, 6
 BINS = BANDS * BAND_VALUES
 
-# Different texts of one bucket that are compared at once; larger buckets are compared block by block.
-BLOCK = 512
+# Texts of one bucket, and shingles of likely duplicates, in a block; larger groups are compared two blocks at a time.
+BUCKET_TEXTS = 4096
+BLOCK_SHINGLES = 1 << 20
 
 # Each bin's first hash; where an empty bin looks for a filled one; and what makes a borrowed value differ from bin to bin.
 _BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
@@ -69,86 +71,77 @@ def shingle_sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.mapInArrow(run, "doc long, n long, same binary, sketch binary")
 
 
-def _sketch_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+def meeting_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
+    """The ``rows`` of each group with several ``doc``, in one or more ``cell``s where each pair of the group meets.
 
+    A group whose ``size`` adds up to more than ``limit`` is cut into blocks,
+    and every two blocks share a cell, so no task holds a whole large group.
+    The rows of a cell follow one another.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.ceil(F.sum(size) / limit).alias("blocks")).where("rows > 1")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    cell = F.struct(F.col(group).alias("group"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    placed = rows.join(sizes.drop("rows"), group).withColumn("block", F.pmod(F.xxhash64("doc"), "blocks")).withColumn("other", F.explode(others))
+    return placed.select(cell.alias("cell"), *rows.columns).repartition("cell").sortWithinPartitions("cell")
 
-def plausible_links(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``(a, b)`` links whose set sizes allow the similarity and whose sketches speak for it."""
-    ends = [sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
-    known = links.join(ends[0], "a").join(ends[1], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            agree = (_sketch_rows(batch.column("sketch_a")) == _sketch_rows(batch.column("sketch_b"))).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(agree >= least_agreement(percent)))
 
-    return known.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
+def sharing(shingles: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the ``others`` share ``percent`` of the union with ``shingles`` or more; all sets are sorted."""
+    sizes = np.array([len(other) for other in others])
+    every = np.concatenate(others)
+    found = shingles[np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)] == every
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= percent * (len(shingles) + sizes - both)
 
 
-def confirmed_links(links: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``(a, b)`` links between ``docs`` whose full shingle sets share ``percent`` of their union or more."""
+def spanning_links(sketches: np.ndarray, sizes: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all texts of a cell which similar pairs connect; fewer links than texts.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(shingle_hashes(text.as_py(), shingle_words)).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sets, pa.binary())], ["doc", "shingles"])
+    A text that has been reached is the centre of the next star: it is
+    compared with the texts not reached yet. Sizes and sketches decide which
+    pairs can be similar, and the ``sets``, if given, which are.
+    """
+    links, left = [], np.arange(len(sizes))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            near = 100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at])
+            near[near] = (sketches[left[near]] == sketches[at]).sum(axis=1) >= least_agreement(percent)
+            if sets and near.any():
+                near[near] = sharing(sets[at], [sets[i] for i in left[near]], percent)
+            found, left = left[near], left[~near]
+            links += [(at, other) for other in found]
+            reached.extend(found)
+    return links
+
+
+def cell_links(cells: DataFrame, percent: int, full: bool) -> DataFrame:
+    """``(a, b)`` links within each ``cell``; ``data`` holds the full shingle set of every ``doc``, or its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    named = links.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = stored(docs.join(named, "doc", "left_semi").mapInArrow(shingles, "doc long, shingles binary"), "shingles")
-    ends = [sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab"]
-    return links.join(ends[1], "b").join(ends[0], "a").select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long")
-
-
-def open_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)`` of one bucket, in different groups so far, with sketches that speak for the similarity.
-
-    Only buckets that still hold several groups are looked at. A bucket with
-    many texts is cut into blocks, and each pair of blocks is a row of its own,
-    so no task holds a whole crowded bucket. A pair that shares several
-    buckets comes from the first one only.
-    """
-    now = members.join(groups, members.doc == groups.node, "left").select("band", "key", "doc", F.coalesce("component", "doc").alias("group"))
-    several = now.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("least"), F.max("group").alias("most"))
-    blocks = F.ceil(F.col("size") / BLOCK)
-    rows = (
-        now.join(several.where("least < most").select("band", "key", blocks.alias("blocks")), ["band", "key"])
-        .join(sets.select("doc", "n", "sketch"), "doc")
-        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .groupBy("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list(F.struct("doc", "group", "n", "block", "sketch")).alias("texts"))
-        .where(F.size("texts") > 1)
-        .select("band", (F.col("low") != F.col("high")).alias("across"), "texts")
-    )
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("cell", "doc", "n", "data"))))
+        for _, texts in groupby(rows, lambda row: tuple(row[0].values())):
+            _, docs, sizes, data = zip(*texts)
+            sets = [np.frombuffer(shingles, np.uint64) for shingles in data] if full else None
+            sketches = b"".join(map(sketch, sets) if sets else data)
+            links = spanning_links(np.frombuffer(sketches, np.uint8).reshape(-1, BINS), np.array(sizes), percent, sets)
+            ends = np.array(docs)[np.array(links, np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    return cells.select("cell", "doc", "n", "data").mapInArrow(run, "a long, b long")
+
+
+def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(doc, component, n, data)`` of every ``(doc, component, text)``, with all shingles of the text in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for band, across, texts in zip(batch.column("band").to_pylist(), batch.column("across").to_pylist(), batch.column("texts")):
-                doc, group, n, block = (texts.values.field(c).to_numpy() for c in ("doc", "group", "n", "block"))
-                sketches, pairs = _sketch_rows(texts.values.field("sketch")), []
-                for i in range(len(doc) - 1):
-                    fits = (group[i + 1 :] != group[i]) & (100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i]))
-                    if across:
-                        fits &= block[i + 1 :] != block[i]
-                    others = np.flatnonzero(fits) + i + 1
-                    equal = sketches[others] == sketches[i]
-                    near = equal.sum(axis=1) >= least_agreement(percent)
-                    first = equal[near].reshape(-1, BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band
-                    pairs += [(doc[i], x) for x in doc[others[near][first]]]
-                ends = np.array(pairs, np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-    return rows.mapInArrow(run, "a long, b long")
+            sets = [np.unique(shingle_hashes(text.as_py(), shingle_words)) for text in batch.column("text")]
+            columns = [*batch.select(["doc", "component"]).columns, pa.array(map(len, sets), pa.int64()), pa.array((s.tobytes() for s in sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "component", "n", "data"])
+
+    return docs.select("doc", "component", "text").mapInArrow(run, "doc long, component long, n long, data binary")
 
 
 def shingle_duplicates(
@@ -158,11 +151,10 @@ def shingle_duplicates(
 
     Documents whose shingle sets share ``percent`` of their union or more are
     linked, and ``component_id`` is the least ``doc_id`` that can be reached
-    over links. Texts with equal sets count as one text. The other texts meet
-    in the buckets of their sketches, where each is first compared with one
-    centre, so a bucket of copies costs one link a copy. Only texts that this
-    leaves in different groups are compared with one another. All links are
-    confirmed on the full sets.
+    over links. Texts with equal sets count as one text. The others meet in
+    the buckets of their sketches, where star-shaped links join those that
+    could be similar, one link a text. What these links connect is compared
+    once more in the same way, now on the full sets.
 
     Texts without words (null, empty, only spaces) have no shingles and stay
     alone; texts with fewer words than a shingle have one. Rows without a
@@ -173,15 +165,13 @@ def shingle_duplicates(
     sketches = stored(shingle_sketches(texts, shingle_words), "sketches")
     distinct = sketches.where("same IS NOT NULL AND doc IS NOT NULL").groupBy("same")
     sets = stored(distinct.agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "shingle_sets")
-    bands = F.array(*[F.xxhash64(F.substring("sketch", BAND_VALUES * band + 1, BAND_VALUES)) for band in range(BANDS)])
-    keyed = sets.select("doc", F.posexplode(bands).alias("band", "key"))
-    shared = keyed.groupBy("band", "key").agg(F.min("doc").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(keyed.join(shared.drop("size"), ["band", "key"]), "buckets")
-    stars = members.where("doc != centre").select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct()
-    links = stored(confirmed_links(stored(plausible_links(stars, sets, percent), "links"), texts, shingle_words, percent), "links")
-    pairs = stored(open_pairs(members, sets, components(links, "a", "b"), percent), "links")
-    more = confirmed_links(pairs, texts, shingle_words, percent)
-    groups = components(links.unionByName(more), "a", "b")
+    bands = F.array(*[F.xxhash64(F.lit(band), F.substring("sketch", BAND_VALUES * band + 1, BAND_VALUES)) for band in range(BANDS)])
+    keyed = sets.select("doc", F.explode(bands).alias("key")).repartition("key")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("key")
+    members = stored(keyed.join(shared, "key"), "buckets").join(sets.select("doc", "n", F.col("sketch").alias("data")), "doc")
+    likely = components(cell_links(meeting_blocks(members, "key", F.lit(1), BUCKET_TEXTS), percent, full=False), "a", "b")
+    full = stored(shingle_sets(texts.join(likely, texts.doc == likely.node), shingle_words), "shingles")
+    groups = components(cell_links(meeting_blocks(full, "component", F.col("n"), BLOCK_SHINGLES), percent, full=True), "a", "b")
     named = sets.join(groups, sets.doc == groups.node, "left").select("same", F.coalesce("component", "doc").alias("component"))
     return sketches.join(named, "same", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")

@@ -45,9 +45,10 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, text, "c", "n", "s", "k") for i, text in enumerate(texts)], SCHEMA)
 
 
-@pytest.mark.parametrize("block", [512, 7])
-def test_groups_match_the_comparison_of_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(minhash, "BLOCK", block)
+@pytest.mark.parametrize("texts,shingles_of_block", [(4096, 1 << 20), (7, 600)])
+def test_groups_match_the_comparison_of_all_pairs(spark, monkeypatch, texts, shingles_of_block):
+    monkeypatch.setattr(minhash, "BUCKET_TEXTS", texts)
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", shingles_of_block)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.shingle_duplicates(documents(spark, TEXTS)).collect()}
     expected = all_pairs_components(TEXTS)
     assert rows == {i: (len(shingles(t)), expected[i]) for i, t in enumerate(TEXTS)}
