@@ -22,7 +22,8 @@ KINDS = (*BASE_KINDS, "url", "account")
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_DIGITS = re.compile(r"[0-9.]*")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Possessive, and only from the start of a run of digits: each digit is read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 SPACED_DIGITS = re.compile(r"[0-9 -]*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -33,7 +34,7 @@ KEY_PREFIXES = ("AKIA", "ASIA", "ghp_")
 ACCOUNT_VALUE = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>,;]{4,})""")
 KEY_VALUE = re.compile(r"[A-Za-z0-9_]{16,}")
 WEB_USER = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
-WEB_LOGIN = re.compile(r"[^\s/?#@\"'<>]+:[^\s/?#@\"'<>]*@[^\s\"'<>]+")
+WEB_LOGIN = re.compile(r"[^\s/?#@\"'<>][^\s/?#@\"'<>:]*+:[^\s/?#@\"'<>]*+@[^\s\"'<>]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -42,7 +43,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def valid_ip(match: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+    return all(len(part) <= 3 and int(part or "0") <= 255 for part in (part.lstrip("0") for part in match.split(".")))
 
 
 def valid_card(match: str) -> bool:

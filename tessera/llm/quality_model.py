@@ -98,16 +98,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
                 ends = pa.array(np.searchsorted(rows, np.arange(last - first + 1)).astype(np.int32))
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), part.column("quality").cast(pa.int64()), pa.ListArray.from_arrays(ends, pa.array(indices)), pa.ListArray.from_arrays(ends, pa.array(values))],
+                    [
+                        part.column("doc_id").cast(pa.int64()), part.column("quality").cast(pa.int64()),
+                        pa.ListArray.from_arrays(ends, pa.array(indices.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(values.astype(np.float32))),
+                    ],
                     ["doc_id", "quality", "indices", "values"],
                 )
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.mapInArrow(run, "doc_id long, quality long, indices array<long>, values array<double>").toArrow()
-    order = np.random.default_rng(5).permutation(rows.num_rows)
-    rows = rows.sort_by([("doc_id", "ascending")]).combine_chunks().take(order) if rows.num_rows else rows
-    columns = [rows.column(c) for c in ("indices", "values", "quality")]
-    return fit_ftrl([(i.values.to_numpy(), v.values.to_numpy(), int(q.as_py() > 0)) for i, v, q in zip(*columns)])
+    found = texts.mapInArrow(run, "doc_id long, quality long, indices array<int>, values array<float>").toArrow()
+    # Views into the table, in an order of their own: the features themselves are held once and never copied.
+    rows = [(doc.as_py(), i.values.to_numpy(), v.values.to_numpy(), int(q.as_py() > 0)) for doc, q, i, v in zip(*found.columns)]
+    rows.sort(key=lambda row: row[0])
+    return fit_ftrl([rows[i][1:] for i in np.random.default_rng(5).permutation(len(rows))])
 
 
 def quality_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:

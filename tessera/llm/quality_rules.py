@@ -40,7 +40,6 @@ BASE_RULES = (
     Rule("repeated_words", "100 * n_repeat_words", "n_words", most=20),
 )
 RULES = (
-    Rule("longest_text", "n_words", most=1_000_000),
     Rule("mean_word_length", "word_chars", "n_words", least=2, most=14),
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.3),

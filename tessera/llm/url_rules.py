@@ -106,7 +106,8 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
         "page_links",
     )
     name = lambda at: F.concat(at["host"], at["path"], at["query"])
-    links = known.select("address", F.explode("targets").alias("target"))
+    # Pages without an address share nothing, so their links say nothing about one another.
+    links = known.select("address", F.explode("targets").alias("target")).where((name(F.col("address")) != "") & (name(F.col("target")) != ""))
     groups = components(links.select(name(F.col("address")).alias("a"), name(F.col("target")).alias("b")), "a", "b")
     ends = links.select(F.explode(F.array("address", "target")).alias("at")).distinct()
     verdict = longest_rule(F.col("at.host"), F.col("at.path"), rules)["verdict"]

@@ -85,3 +85,15 @@ def test_canonical_links_hide_no_redirect_and_relative_links_count(spark):
         ("http://d.example.net/page3.html", '<link rel="canonical" href="http://c.example.com/de/7">'),
     )).collect()
     assert {r.page_id: r.verdict for r in rows} == dict.fromkeys(range(5), "block")
+
+
+def test_pages_without_an_address_pass_no_verdict_on(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = url_rules.judge_pages(pages(
+        spark,
+        (None, link.format("http://c.example.com/de/5")),
+        (None, link.format("http://ok.example.net/x")),
+        ("no address", link.format("http://c.example.com/de/5")),
+        ("http://ok.example.net/x", ""),
+    )).collect()
+    assert {r.page_id: r.verdict for r in rows} == dict.fromkeys(range(4), "allow")

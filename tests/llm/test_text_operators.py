@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -108,12 +109,34 @@ def test_personal_data_is_found_and_replaced(spark):
 
 def test_spans_of_random_text_match_whole_text_patterns():
     draw = random.Random(8)
-    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}"
-    for _ in range(3000):
-        text = "".join(draw.choice("a1.@-+ 25 .9(") for _ in range(40))
-        expected = [(*m.span(), "email") for m in re.finditer(email, text)]
-        expected += [(*m.span(), "ip") for m in re.finditer(ip, text) if all(int(p) < 256 for p in m[0].split("."))]
-        assert sorted(expected) == sorted(s for s in personal_data.personal_spans(text) if s[2] in ("email", "ip"))
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(?:\.[0-9]+){3}", lambda m: all(int(p) < 256 for p in m.split("."))),
+        "card": (r"[0-9](?:[ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and personal_data.passes_luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    for letters in ("a1.@-+ 25 .9(", "0123456789 -", "00.1+"):
+        for _ in range(3000):
+            text = "".join(draw.choice(letters) for _ in range(40))
+            expected = [(*m.span(), kind) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0])]
+            assert sorted(expected) == sorted(s for s in personal_data.personal_spans(text) if s[2] in kinds)
+
+
+def test_long_runs_are_read_once():
+    started = time.process_time()
+    for run in ("0" * 300_000 + ".1.1.1", "7" * 300_000, "a://" + "b:" * 150_000, "1." * 150_000, "+1" + " " * 300_000):
+        personal_data.personal_spans(run)
+    assert time.process_time() - started < 20
+    assert [s[2] for s in personal_data.personal_spans("0" * 5000 + ".1.1.1")] == ["ip"]
+
+
+def test_good_texts_may_have_any_length(spark):
+    draw = random.Random(3)
+    words = ["the", "of", *(f"word{i}" for i in range(30))]
+    lines = [" ".join(draw.choice(words) + draw.choice(["", "s", "ed", "ing"]) for _ in range(99)) + " the." for _ in range(10_400)]
+    text = "\n".join(lines)  # over a million words
+    assert [r.kept for r in quality_rules.judge_quality(documents(spark, [text])).collect()] == [True]
 
 
 def test_mix_meets_targets_and_copies_at_most_three_times(spark):
