@@ -23,6 +23,8 @@ CONTACT_SCHEMA = ("first_name string, last_name string, city string, phone1 int,
                   "written_at timestamp, write_id bigint")
 CONTACT_ORDER = ("written_at", "write_id")
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, token string, n bigint"
+PUBLISHED_SCHEMA = "msg_id bigint, topic string, msg_key string, value string, ts timestamp"
+LINE_SCHEMA = "line_id bigint, book_id bigint, title string, lang string, line_no int, text string"
 
 
 def read_messages(spark: SparkSession, root: str, topics: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
@@ -47,74 +49,72 @@ def message_tokens(spark: SparkSession, root: str, empties: str = "drop", out: s
     return spark.read.parquet(f"{out}/tokens")
 
 
-def _windowed(spark: SparkSession, root: str, out: str, size: str, slide: str | None,
-              by: Sequence[str], topics: Sequence[str] | None) -> DataFrame:
-    tokens = M.message_tokens(M.select_topics(M.table_stream(spark, root, "msg_feed"), topics))
-    partials = f"{out}/partials"
-    writer = tokens.writeStream.foreachBatch(
-        M.batch_partials(partials, lambda b: M.window_counts(b, size, slide, by))
-    ).option("checkpointLocation", f"{out}/checkpoint")
-    M.run(writer)
-    schema = ", ".join([f"{c} string" for c in by] + [WINDOW_SCHEMA])
-    return M.merge_partials(spark, partials, [*by, "window_start", "window_end", "token"], schema)
-
-
 def rolling_token_count(spark: SparkSession, root: str, size: str = "30 seconds", slide: str = "5 seconds",
-                        topics: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
+                        topics: Sequence[str] | None = None, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Every ``slide``, each token's count over the last ``size`` of event time; late rows still count.
 
-    Each micro-batch is counted on its own and written under its batch id;
-    the result sums those partial counts, so no state grows in the stream and
-    a row arriving hours late adds to the right windows.
+    While the job runs, a batch of new messages is counted every ``slide`` and
+    the counts that it has changed are written. The job ends when it has
+    caught up with its input, and returns all counts. ``max_files`` limits the
+    files of a batch.
     """
     out = out or work_dir(spark, "rolling_token_count")
-    return _windowed(spark, root, out, size, slide, (), topics)
+    messages = M.select_topics(M.table_stream(spark, root, "msg_feed", max_files), topics)
+    M.catch_up(M.follow_token_counts(messages, out, size, slide, every=slide))
+    return M.total_counts(spark, out, WINDOW_SCHEMA)
 
 
 def tumbling_token_count(spark: SparkSession, root: str, size: str = "1 hour", out: str | None = None) -> DataFrame:
     """Token counts per topic in fixed, non-overlapping event-time windows."""
     out = out or work_dir(spark, "tumbling_token_count")
-    return _windowed(spark, root, out, size, None, ("topic",), None)
+    tokens = M.message_tokens(M.table_stream(spark, root, "msg_feed"))
+    add = M.add_counts(out, ["topic", "window_start", "window_end", "token"], lambda batch: M.window_counts(batch, size, None, ["topic"]))
+    M.run(tokens.writeStream.foreachBatch(add).option("checkpointLocation", f"{out}/checkpoint"))
+    return M.total_counts(spark, out, f"topic string, {WINDOW_SCHEMA}")
+
+
+def live_token_counts(spark: SparkSession, root: str, size: str = "30 seconds", every: str = "5 seconds",
+                      out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The log of a live display: every ``every``, the token counts of the last windows that have changed since.
+
+    The job delivers results while it runs and ends when it has caught up with
+    its input. What a message changes is logged at the time when it was due
+    after its arrival, whatever the order of the files.
+    """
+    out = out or work_dir(spark, "live_token_counts")
+    M.catch_up(M.follow_live_counts(M.table_stream(spark, root, "msg_feed", max_files), out, size, every))
+    return M.running_counts(M.total_counts(spark, out, f"emitted_at timestamp, {WINDOW_SCHEMA}"))
 
 
 def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-clean", out: str | None = None) -> DataFrame:
     """Publish each valid number message once to the output topic (a folder sink here).
 
-    Redelivered copies are dropped by a streaming de-duplication on
-    ``msg_id`` whose state lives in the checkpoint, so a restart publishes
-    nothing twice. Only ids of valid messages are remembered.
+    Redelivered copies are told by the messages already published, so a
+    restart publishes nothing twice and no stream state grows.
     """
     out = out or work_dir(spark, "publish_messages")
-    stream = M.publishable(M.table_stream(spark, root, "msg_feed"), out_topic).dropDuplicates(["msg_id"])
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").option(
-        "path", f"{out}/topic={out_topic}"
-    )
-    M.run(writer)
-    return spark.read.parquet(f"{out}/topic={out_topic}").select("msg_id", "topic", "msg_key", "value", "ts")
+    topic = f"{out}/topic={out_topic}"
+    stream = M.publishable(M.table_stream(spark, root, "msg_feed"), out_topic)
+    M.run(stream.writeStream.foreachBatch(M.append_new(topic, "msg_id")).option("checkpointLocation", f"{out}/checkpoint"))
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(topic).drop("batch")
 
 
 def ingest_book_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load book lines incrementally: null lines to quarantine, one row per line id, partitioned by book.
 
-    Copies of a line can arrive at any time, so every ``line_id`` is remembered.
+    Copies of a line can arrive at any time; the lines loaded so far tell them.
     """
     out = out or work_dir(spark, "ingest_book_lines")
-    stream = M.table_stream(spark, root, "book_lines")
     cols = ["line_id", "book_id", "title", "lang", "line_no", "text"]
-    quarantine = stream.where(F.col("text").isNull()).writeStream.format("parquet").option(
-        "checkpointLocation", f"{out}/checkpoint_quarantine"
-    ).option("path", f"{out}/quarantine")
-    kept = stream.where(F.col("text").isNotNull()).dropDuplicates(["line_id"])
-    lines = (
-        kept.select(*cols)
-        .writeStream.format("parquet")
-        .partitionBy("book_id")
-        .option("checkpointLocation", f"{out}/checkpoint_lines")
-        .option("path", f"{out}/lines")
-    )
-    M.run(quarantine)
-    M.run(lines)
-    return spark.read.parquet(f"{out}/lines").withColumn("book_id", F.col("book_id").cast("bigint")).select(*cols)
+    add = M.append_new(f"{out}/lines", "line_id", ["book_id"])
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("text").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        add(batch.where(F.col("text").isNotNull()).select(*cols), batch_id)
+
+    stream = M.table_stream(spark, root, "book_lines")
+    M.run(stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{out}/checkpoint"))
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{out}/lines").select(*cols)
 
 
 def own_table(out: str) -> str:
@@ -178,6 +178,15 @@ SELECT make_timestamp(start) AS window_start, make_timestamp(start + 30000000) A
 FROM w GROUP BY ALL
 """
 
+LIVE_TOKEN_COUNTS_SQL = """
+WITH t AS (SELECT unnest(list_filter(string_split(value, ' '), lambda t: t <> '')) AS token, epoch_us(ts) AS us,
+                  (epoch_us(arrived_at) // 5000000 + 1) * 5000000 AS due FROM msg_feed),
+c AS (SELECT due, (us // 5000000 - k) * 5000000 AS start, token, count(*) AS n FROM t, range(0, 6) r(k) GROUP BY ALL)
+SELECT make_timestamp(due) AS emitted_at, make_timestamp(start) AS window_start, make_timestamp(start + 30000000) AS window_end, token,
+       (sum(n) OVER (PARTITION BY start, token ORDER BY due))::BIGINT AS n
+FROM c
+"""
+
 TUMBLING_TOKEN_COUNT_SQL = f"""
 SELECT topic, time_bucket(INTERVAL 1 HOUR, ts) AS window_start, time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
        token, count(*)::BIGINT AS n

@@ -105,3 +105,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, in whichever store it lies; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the calling job has made itself."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -4,20 +4,23 @@ Every job reads its table folder as a Structured Streaming file source, keeps
 its progress in a checkpoint folder, and writes through an exactly-once sink:
 the file sink (with its commit log) or ``foreachBatch`` writes keyed by batch
 id, which a replayed batch overwrites instead of duplicating. With
-``run`` a job processes what is available and stops; ``follow_token_counts``
-keeps running.
+``run`` a job processes what is available and stops; the ``follow_`` jobs keep
+running and deliver results every few seconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.text import space_split
 from ..operators.keyed import create_keyed_table, upsert
+from ..operators.versions import Version, newest_version, publish_version
+from ..session import stored
 from ..sources.files import is_folder
 
 
@@ -64,58 +67,131 @@ def publishable(messages: DataFrame, out_topic: str) -> DataFrame:
     """Messages whose value (spaces trimmed) is a whole number 0 to 10, rewritten for the output topic."""
     v = F.trim(F.col("value"))
     number = v.try_cast("int")
-    ok = v.rlike("^[0-9]+$") & number.between(0, 10)
+    ok = v.rlike(r"\A[0-9]+\z") & number.between(0, 10)
     return messages.where(ok).select(
         "msg_id", F.lit(out_topic).alias("topic"), F.lit(None).cast("string").alias("msg_key"),
         number.cast("string").alias("value"), "ts",
     )
 
 
-def batch_partials(folder: str, compute: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``compute(batch)`` to ``<folder>/batch=<id>``.
+def append_new(folder: str, key: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding the rows whose ``key`` isn't in ``folder`` yet, each key once.
 
-    A replayed batch rewrites its own folder, so each batch counts once.
+    The table itself says which keys are known, so copies of any age are
+    dropped and no state grows in the stream. Only known keys between the
+    least and the greatest of the batch are read. A batch that is run again
+    replaces what it wrote before.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        compute(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([key])
+        if is_folder(spark, folder):
+            ends = batch.agg(F.min(key), F.max(key)).first()
+            known = spark.read.parquet(folder).where((F.col("batch") != batch_id) & F.col(key).between(*ends)).select(key)
+            rows = rows.join(known, key, "left_anti")
+        if partition_by:  # one task for each partition, and several for a large one
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch={batch_id}")
 
     return write
 
 
-def merge_partials(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Sum the per-batch partial counts into the final result."""
-    if not is_folder(spark, folder):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.parquet(folder)
-    return parts.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+def add_counts(out: str, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame],
+               show: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding the counts ``compute(batch)`` to all counts so far, kept in ``<out>/totals``.
+
+    Counts are kept apart by the hour in which their window starts, and only
+    the hours that a batch touches are read and written again, however many
+    came before. After each batch, the counts that it has changed stand in
+    ``<out>/counts/batch=<id>``, as ``show`` makes them from the whole hours
+    (with their ``changed`` column). A batch that is run again counts once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, root = batch.sparkSession, f"{out}/totals"
+        before = newest_version(spark, root)
+        if batch_id <= before.mark:
+            return
+        hour = F.floor(F.unix_micros("window_start") / 3_600_000_000).alias("hour")
+        new = stored(compute(batch).select(hour, *keys, "n", F.lit(True).alias("changed")), "counts")
+        touched = [row["hour"] for row in new.select("hour").distinct().collect()]
+        old = [before.folders[part] for part in touched if part in before.folders]
+        if old:
+            kept = spark.read.schema(new.drop("hour").schema).parquet(*old).select(hour, *keys, "n", F.lit(False).alias("changed"))
+            new = kept.unionByName(new).groupBy("hour", *keys).agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
+        folder = f"{root}/data/{uuid4().hex}"
+        new.repartition("hour").write.partitionBy("hour").parquet(folder)
+        total = spark.read.schema(new.schema).parquet(folder)
+        show(total).where("changed").select(*keys, "n").write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        folders = before.folders | {part: f"{folder}/hour={part}" for part in touched}
+        publish_version(spark, root, Version(before.number + 1, folders, batch_id))
+
+    return write
+
+
+def total_counts(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All counts that :func:`add_counts` keeps under ``out``."""
+    folders = newest_version(spark, f"{out}/totals").folders.values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def follow_token_counts(messages: DataFrame, out: str, size: str = "30 seconds", slide: str | None = "5 seconds",
                         by: Sequence[str] = (), every: str = "5 seconds") -> StreamingQuery:
     """Keep counting the tokens of any message stream, and return the running query.
 
-    After each batch, which starts every ``every``, the counts of all windows
-    so far stand in ``<out>/counts/batch=<id>``; the highest id is the latest.
-    Starting again with the same ``out`` goes on from its checkpoint.
+    A batch starts every ``every``, and then the counts that it has changed
+    stand in ``<out>/counts/batch=<id>``. Starting again with the same ``out``
+    goes on from its checkpoint.
     """
-    keys = [*by, "window_start", "window_end", "token"]
+    add = add_counts(out, [*by, "window_start", "window_end", "token"], lambda batch: window_counts(batch, size, slide, by))
+    return follow(message_tokens(messages).writeStream.foreachBatch(add), out, every)
+
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counts = window_counts(batch, size, slide, by)
-        if batch_id:
-            counts = counts.unionByName(batch.sparkSession.read.parquet(f"{out}/counts/batch={batch_id - 1}"))
-        counts.groupBy(*keys).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+def follow_live_counts(messages: DataFrame, out: str, size: str = "30 seconds", every: str = "5 seconds") -> StreamingQuery:
+    """Log every change of the token counts of sliding windows at the time when it is due, and return the running query.
+
+    Results are due at each multiple of ``every``; a message (with
+    ``arrived_at``) counts from the first one after its arrival, and in all
+    windows of ``size`` that hold its time.
+    """
+    def changes(batch: DataFrame) -> DataFrame:
+        due = F.window("arrived_at", every)["end"].alias("emitted_at")
+        tokens = batch.select("ts", due, F.explode(space_split("value")).alias("token"))
+        return window_counts(tokens, size, every, ["emitted_at"])
 
-    writer = message_tokens(messages).writeStream.foreachBatch(add).option("checkpointLocation", f"{out}/checkpoint")
-    return writer.trigger(processingTime=every).start()
+    add = add_counts(out, ["emitted_at", "window_start", "window_end", "token"], changes, running_counts)
+    return follow(messages.writeStream.foreachBatch(add), out, every)
+
+
+def running_counts(changes: DataFrame) -> DataFrame:
+    """What each window's count of a token had come to at each ``emitted_at``, from how much it rose by then."""
+    so_far = Window.partitionBy("window_start", "token").orderBy("emitted_at")
+    return changes.withColumn("n", F.sum("n").over(so_far))
+
+
+def follow(writer: DataStreamWriter, out: str, every: str) -> StreamingQuery:
+    """Start a stream that works on new input every ``every`` and keeps its progress under ``out``."""
+    return writer.option("checkpointLocation", f"{out}/checkpoint").trigger(processingTime=every).start()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Let a running stream work on all input that is there, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def keyed_batch_upsert(spark: SparkSession, table: str, key: str, order: Sequence[str], root: str,
                        schema: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into a keyed table (latest write per key wins)."""
+    """A ``foreachBatch`` function merging each batch into a keyed table (latest write per key wins).
+
+    Folders that its own batches have written and later ones replaced are deleted on the way.
+    """
+    made: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         create_keyed_table(spark, table, schema, key, root)
-        upsert(spark, table, batch, key, order, root)
+        upsert(spark, table, batch, key, order, root, made)
 
     return merge
 

@@ -133,8 +133,8 @@ def test_long_runs_are_read_once():
 
 def test_good_texts_may_have_any_length(spark):
     draw = random.Random(3)
-    words = ["the", "of", *(f"word{i}" for i in range(30))]
-    lines = [" ".join(draw.choice(words) + draw.choice(["", "s", "ed", "ing"]) for _ in range(99)) + " the." for _ in range(10_400)]
+    words = ["the", "of", "and", *(f"word{i}" for i in range(30))]
+    lines = [" ".join(draw.choices(words, k=100)) + "." for _ in range(10_400)]
     text = "\n".join(lines)  # over a million words
     assert [r.kept for r in quality_rules.judge_quality(documents(spark, [text])).collect()] == [True]
 

@@ -40,6 +40,7 @@ CASES = [
     (graphs.traverse_graph, graphs.TRAVERSE_GRAPH_SQL),
     (graphs.export_cast_tables, graphs.EXPORT_CAST_TABLES_SQL),
     (streams.rolling_token_count, streams.ROLLING_TOKEN_COUNT_SQL),
+    (streams.live_token_counts, streams.LIVE_TOKEN_COUNTS_SQL),
     (streams.publish_messages, streams.PUBLISH_MESSAGES_SQL),
     (streams.ingest_book_lines, streams.INGEST_BOOK_LINES_SQL),
     (streams.upsert_contacts, streams.UPSERT_CONTACTS_SQL),

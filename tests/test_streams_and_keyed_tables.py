@@ -45,6 +45,36 @@ def test_continuous_counts_grow_until_stopped(spark, out_dir):
     assert {r.token: r.n for r in latest.collect()} == {"7": 2, "8": 1}
 
 
+def test_a_run_delivers_several_results_and_rewrites_changed_hours_only(spark, out_dir):
+    table = f"{out_dir}/msg_feed.parquet"
+    for hours, numbers in ((0, (1, 2)), (5, (2,)), (5, (2, 3))):
+        feed(spark, *numbers, late=timedelta(hours=hours)).coalesce(1).write.mode("append").parquet(table)
+    counts = streams.rolling_token_count(spark, out_dir, slide="1 second", size="1 second", out=f"{out_dir}/out", max_files=1)
+    assert {(r.window_start.hour, r.token): r.n for r in counts.collect()} == {(12, "1"): 1, (12, "2"): 1, (7, "2"): 2, (7, "3"): 1}
+    results = spark.read.parquet(f"{out_dir}/out/counts").groupBy("batch").count().collect()
+    assert len(results) == 3
+    versions = [spark.read.parquet(f"{out_dir}/out/totals/manifests/{n}").collect() for n in (1, 2, 3)]
+    folders = [{r.part: r.folder for r in rows} for rows in versions]
+    assert max(len({f[part] for f in folders if part in f}) for part in folders[-1]) == 2
+    assert min(len({f[part] for f in folders if part in f}) for part in folders[-1]) == 1
+
+
+def test_live_counts_do_not_depend_on_the_order_of_files(spark, out_dir):
+    logs = []
+    for name, order in (("a", (1, 2, 3)), ("b", (3, 1, 2))):
+        for number in order:
+            rows = feed(spark, number).withColumn("value", F.lit("7 7"))
+            rows.coalesce(1).write.mode("append").parquet(f"{out_dir}/{name}/msg_feed.parquet")
+        log = streams.live_token_counts(spark, f"{out_dir}/{name}", every="2 seconds", size="2 seconds", max_files=1)
+        logs.append(sorted((r.emitted_at.second, r.n) for r in log.collect()))
+    assert logs[0] == logs[1] == [(2, 2), (4, 6)]
+
+
+def test_numbers_end_where_the_text_ends(spark, out_dir):
+    rows = feed(spark, 1, 2, 3).withColumn("value", F.concat(F.lit(" 5"), F.element_at(F.array(F.lit(""), F.lit("\n"), F.lit("\r")), F.col("msg_id").cast("int"))))
+    assert [r.msg_id for r in messages.publishable(rows, "out").collect()] == [1]
+
+
 def test_kafka_records_have_distinct_ids(spark):
     raw = spark.range(3).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(b"k").alias("key"), F.lit(b"1").alias("value"), F.lit(NOON).alias("timestamp"))
     assert messages.kafka_messages(raw).select("msg_id").distinct().count() == 3
