@@ -106,7 +106,7 @@ def space_split(value: str | Column, empties: str = "drop") -> Column:
     if empties == "drop":
         return F.filter(F.split(v, " "), lambda t: t != "")
     if empties == "jvm":
-        stripped = F.regexp_replace(v, " +$", "")
+        stripped = F.rtrim(v)
         return (
             F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..session import materialize, stored
+from ..session import stored, work_dir
 from .ordering import BLOCK_LINES, running_offsets
 
-# Token positions per bucket when locating the lines that hold context tokens.
-POSITION_BUCKET = 1024
+# Tokens of a book that lie together in a word index, and folders that its words and texts are spread over.
+SEGMENT_TOKENS = 4096
+SHELVES = 32
+TEXT_SCHEMA = "book_id bigint, segment bigint, pos bigint, tokens array<string>, shelf int"
+WORD_SCHEMA = "word string, book_id bigint, pos bigint, shelf int"
 
 
 def lower_word_punct_rows(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,84 +78,73 @@ def widest_span_terms(rates: DataFrame, k: int = 2, by: str = "book_id") -> Data
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "term", "span")
 
 
-def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25,
-                source: DataFrame | None = None) -> DataFrame:
-    """Each hit of ``term`` (any case) per book, with ``context`` tokens either side.
+def _shelf(*key: str | Column) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(SHELVES)).cast("int")
 
-    ``lines`` needs ``book_id, line_no, line_id, text`` (one row per line).
-    Tokens are numbered along each book across lines. One pass over the lines
-    gives each line's token count and, only for lines whose text contains the
-    term, its hit positions. Running token offsets per line are summed in line
-    blocks (no task holds a whole book) and materialised once; the first
-    ``cap`` hits per book are chosen in two bounded steps; and only the lines
-    holding context tokens are read again, from ``source`` (default
-    ``lines``; it may hold identical copies of a line).
+
+def write_word_index(lines: DataFrame, path: str, words: Sequence[str] | None = None) -> None:
+    """Index the tokens of every book under ``path``, for :func:`words_in_context`.
+
+    ``lines`` needs ``book_id, line_no, line_id, text`` (one row per line) and
+    is read once. ``<path>/text`` holds the tokens of each book by position,
+    cut into segments; ``<path>/words`` holds the positions of every word in
+    any case, or of the given ``words`` only. Both lie on shelves (folders) by
+    the hash of what they are looked up by. Offsets are summed in blocks of
+    lines, so no task holds a whole book.
     """
-    needle = term.lower()
-    toks = T.word_punct("text")
-    hit_positions = F.when(
-        F.lower("text").contains(needle) & (F.size(toks) > 0),
-        F.filter(F.sequence(F.lit(0), F.size(toks) - 1), lambda i: F.lower(F.try_element_at(toks, i + 1)) == needle),
-    )
-    per_line = lines.select("book_id", "line_no", "line_id", F.size(toks).alias("n"), hit_positions.alias("hits"))
-    block = F.floor((F.col("line_no") - 1) / BLOCK_LINES)
-    offsets = (
-        running_offsets(per_line, "book_id", ["line_no", "line_id"], "n", block)
-        .where(F.col("n") > 0)
-        .withColumn("block", block)
+    tokens = lines.select("book_id", "line_no", "line_id", T.word_punct("text").alias("tokens")).withColumn("n", F.size("tokens")).where("n > 0")
+    placed = running_offsets(tokens, "book_id", ["line_no", "line_id"], "n", F.floor((F.col("line_no") - 1) / BLOCK_LINES))
+    segment_of = lambda pos: F.floor(pos / SEGMENT_TOKENS)
+    segments = F.sequence(segment_of(F.col("offset")), segment_of(F.col("offset") + F.col("n") - 1))
+    begin = F.greatest(F.col("offset"), F.col("segment") * SEGMENT_TOKENS)
+    left = (F.col("segment") + 1) * SEGMENT_TOKENS - begin
+    pieces = placed.withColumn("segment", F.explode(segments)).select(
+        "book_id", "segment", begin.alias("pos"),
+        F.slice("tokens", (begin - F.col("offset") + 1).cast("int"), left.cast("int")).alias("tokens"), _shelf("book_id", "segment").alias("shelf"),
     )
-    offsets = materialize(offsets, "line_offsets")
-    hits = offsets.select("book_id", "block", "offset", F.explode("hits").alias("lpos")).select(
-        "book_id", "block", (F.col("offset") + F.col("lpos")).alias("pos")
-    )
-    first_in_block = hits.withColumn(
-        "r", F.row_number().over(Window.partitionBy("book_id", "block").orderBy("pos"))
-    ).where(F.col("r") <= cap)
-    kept = first_in_block.withColumn(
-        "r", F.row_number().over(Window.partitionBy("book_id").orderBy("pos"))
-    ).where(F.col("r") <= cap).select("book_id", "pos")
-
-    wanted = kept.select(
-        "book_id",
-        "pos",
-        F.explode(F.sequence(F.greatest(F.col("pos") - context, F.lit(0)), F.col("pos") + context)).alias("p"),
-    ).withColumn("bucket", F.floor(F.col("p") / POSITION_BUCKET))
-    spans = offsets.select(
-        "book_id",
-        "line_id",
-        "offset",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("offset") / POSITION_BUCKET),
-                F.floor((F.col("offset") + F.col("n") - 1) / POSITION_BUCKET),
-            )
-        ).alias("bucket"),
-    )
-    needed_lines = (
-        spans.join(wanted.select("book_id", "bucket").distinct(), ["book_id", "bucket"], "left_semi")
-        .select("line_id", "book_id", "offset")
-        .distinct()
-    )
-    texts = (source if source is not None else lines).select("line_id", "text")
-    needed_text = needed_lines.join(texts, "line_id").dropDuplicates(["line_id"])
-    context_tokens = needed_text.select(
-        "book_id", "offset", F.posexplode(T.word_punct("text")).alias("lpos", "token")
-    ).select("book_id", (F.col("offset") + F.col("lpos")).alias("p"), "token")
-    around = wanted.join(context_tokens, ["book_id", "p"]).groupBy("book_id", "pos").agg(
-        F.array_sort(F.collect_list(F.struct("p", "token"))).alias("ctx")
+    pieces.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(f"{path}/text")
+    found = lines.sparkSession.read.schema(TEXT_SCHEMA).parquet(f"{path}/text").select("book_id", "pos", F.posexplode("tokens").alias("place", "token"))
+    entries = found.select(F.lower("token").alias("word"), "book_id", (F.col("pos") + F.col("place")).alias("pos"), _shelf(F.lower("token")).alias("shelf"))
+    if words is not None:
+        entries = entries.where(F.col("word").isin([word.lower() for word in words]))
+    entries.hint("rebalance", "shelf").sortWithinPartitions("shelf", "word").write.partitionBy("shelf").parquet(f"{path}/words")
+
+
+def words_in_context(spark: SparkSession, path: str, term: str, context: int = 5, cap: int = 25) -> DataFrame:
+    """The first ``cap`` hits of ``term`` (any case) per book, with ``context`` tokens either side, from an index.
+
+    Only the shelf with the term's entries is read, and of the text the
+    shelves with segments around the hits.
+    """
+    word = F.lower(F.lit(term))
+    entries = spark.read.schema(WORD_SCHEMA).parquet(f"{path}/words").where((F.col("shelf") == _shelf(word)) & (F.col("word") == word))
+    in_order = F.row_number().over(Window.partitionBy("book_id").orderBy("pos"))
+    kept = entries.select("book_id", "pos", in_order.alias("r")).where(F.col("r") <= cap)
+    reach = F.explode(F.sequence(F.greatest(F.col("pos") - context, F.lit(0)), F.col("pos") + context))
+    wanted = kept.select("book_id", "pos", reach.alias("p")).withColumn("segment", F.floor(F.col("p") / SEGMENT_TOKENS))
+    wanted = wanted.withColumn("shelf", _shelf("book_id", "segment"))
+    pieces = spark.read.schema(TEXT_SCHEMA).parquet(f"{path}/text")
+    near = pieces.join(wanted.select("shelf", "book_id", "segment").distinct(), ["shelf", "book_id", "segment"], "left_semi")
+    tokens = near.select("book_id", F.col("pos").alias("start"), F.posexplode("tokens").alias("place", "token")).select(
+        "book_id", (F.col("start") + F.col("place")).alias("p"), "token"
     )
-    row = around.select(
-        "book_id",
-        "pos",
-        F.filter("ctx", lambda c: c["p"] == F.col("pos"))[0]["token"].alias("hit"),
-        F.array_join(F.transform(F.filter("ctx", lambda c: c["p"] < F.col("pos")), lambda c: c["token"]), " ").alias(
-            "left_context"
-        ),
-        F.array_join(F.transform(F.filter("ctx", lambda c: c["p"] > F.col("pos")), lambda c: c["token"]), " ").alias(
-            "right_context"
-        ),
+    around = wanted.join(tokens, ["book_id", "p"]).groupBy("book_id", "pos").agg(F.array_sort(F.collect_list(F.struct("p", "token"))).alias("near"))
+    side = lambda keep: F.array_join(F.transform(F.filter("near", keep), lambda t: t["token"]), " ")
+    pos = F.col("pos")
+    return around.select(
+        "book_id", "pos", side(lambda t: t["p"] < pos).alias("left_context"), side(lambda t: t["p"] == pos).alias("hit"),
+        side(lambda t: t["p"] > pos).alias("right_context"),
     )
-    return row.select("book_id", F.col("pos").cast("bigint").alias("pos"), "left_context", "hit", "right_context")
+
+
+def concordance(lines: DataFrame, term: str, context: int = 5, cap: int = 25) -> DataFrame:
+    """Each hit of ``term`` (any case) per book, with ``context`` tokens either side, for a single search.
+
+    The index made for it holds this term alone.
+    """
+    path = work_dir(lines.sparkSession, "concordance")
+    write_word_index(lines, path, [term])
+    return words_in_context(lines.sparkSession, path, term, context, cap)
 
 
 def word_positions(lines: DataFrame) -> DataFrame:

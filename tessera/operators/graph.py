@@ -31,24 +31,24 @@ def parse_props(text: Column) -> tuple[Column, Column]:
     return props, ok
 
 
-def load_vertices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(vertices, rejected)`` from raw ``(node_id, label, props, loaded_at)`` rows.
-
-    Rows whose props do not parse are rejected. Of the remaining rows of a
-    node the earliest load wins (ties: smaller label, then smaller props text,
-    null first), chosen by one aggregation per node id.
-    """
+def parse_vertices(raw: DataFrame) -> DataFrame:
+    """``(node_id, label, props_text, loaded_at, props, ok)`` from raw ``(node_id, label, props, loaded_at)`` rows."""
     props, ok = parse_props(F.col("props"))
-    parsed = raw.select("node_id", "label", F.col("props").alias("props_text"), "loaded_at",
-                        props.alias("props"), ok.alias("ok"))
-    rejected = parsed.where(~F.col("ok")).select("node_id", "label", "props_text", "loaded_at",
-                                                 F.lit("unparseable props").alias("reason"))
+    return raw.select("node_id", "label", F.col("props").alias("props_text"), "loaded_at", props.alias("props"), ok.alias("ok"))
+
+
+def first_loads(parsed: DataFrame) -> DataFrame:
+    """One vertex for each node id: the earliest load wins (ties: smaller label, then smaller props text, null first)."""
     order = F.struct("loaded_at", "label", F.col("props_text").isNotNull(), "props_text")
-    best = parsed.where("ok").groupBy("node_id").agg(
-        F.min_by(F.struct("label", "props", "loaded_at"), order).alias("v")
-    )
-    vertices = best.select("node_id", "v.label", "v.props", "v.loaded_at")
-    return vertices, rejected
+    best = parsed.where("ok").groupBy("node_id").agg(F.min_by(F.struct("label", "props", "loaded_at"), order).alias("v"))
+    return best.select("node_id", "v.label", "v.props", "v.loaded_at")
+
+
+def load_vertices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, rejected)`` from raw node rows; rows whose props do not parse are rejected."""
+    parsed = parse_vertices(raw)
+    rejected = parsed.where(~F.col("ok")).select("node_id", "label", "props_text", "loaded_at", F.lit("unparseable props").alias("reason"))
+    return first_loads(parsed), rejected
 
 
 def valid_node_ids(raw: DataFrame) -> DataFrame:
@@ -57,24 +57,25 @@ def valid_node_ids(raw: DataFrame) -> DataFrame:
     return raw.where(ok).select("node_id").distinct()
 
 
-def load_edges(raw: DataFrame, node_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(edges, rejected)``: edges whose two ends are known nodes and whose props parse.
+def judge_edges(raw: DataFrame, node_ids: DataFrame) -> DataFrame:
+    """Raw edges with parsed ``props``, their ``props_text``, and the ``reason`` to reject them: null if there is none.
 
-    The ends are checked with two semi-joins against the node-id table;
-    parallel edges are all kept.
+    Two joins with the node-id table say for all edges whether their ends are
+    known nodes; parallel edges are all kept.
     """
     props, ok = parse_props(F.col("props"))
-    parsed = raw.select("edge_id", "src", "dst", "rel_type", F.col("props").alias("props_text"),
-                        props.alias("props"), ok.alias("ok"))
-    ids = node_ids.select(F.col("node_id"))
-    has_src = parsed.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
-    both = has_src.join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
-    edges = both.where("ok").select("edge_id", "src", "dst", "rel_type", "props")
-    rejected = parsed.join(edges.select("edge_id"), "edge_id", "left_anti").select(
-        "edge_id", "src", "dst", "rel_type", "props_text",
-        F.when(~F.col("ok"), F.lit("unparseable props")).otherwise(F.lit("missing end")).alias("reason"),
-    )
-    return edges, rejected
+    judged = raw.select("edge_id", "src", "dst", "rel_type", F.col("props").alias("props_text"), props.alias("props"), ok.alias("ok"))
+    for end in ("src", "dst"):
+        judged = judged.join(node_ids.select(F.col("node_id").alias(end), F.lit(True).alias(f"has_{end}")), end, "left")
+    both = F.col("has_src").isNotNull() & F.col("has_dst").isNotNull()
+    reason = F.when(~F.col("ok"), F.lit("unparseable props")).when(~both, F.lit("missing end"))
+    return judged.select("edge_id", "src", "dst", "rel_type", "props_text", "props", reason.alias("reason"))
+
+
+def load_edges(raw: DataFrame, node_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(edges, rejected)``: edges whose two ends are known nodes and whose props parse. ``node_ids`` has each id once."""
+    judged = judge_edges(raw, node_ids)
+    return judged.where("reason IS NULL").drop("props_text", "reason"), judged.where("reason IS NOT NULL").drop("props")
 
 
 def match_vertices(vertices: DataFrame, label: str | None = None, key: str | None = None,
@@ -89,21 +90,16 @@ def match_vertices(vertices: DataFrame, label: str | None = None, key: str | Non
     return vertices.where(cond).withColumn("prop_value", prop)
 
 
-def match_and_attach(vertices: DataFrame, match_label: str, match_key: str, match_value: str,
-                     new_label: str, new_name: str, rel_type: str) -> tuple[DataFrame, DataFrame]:
-    """``(new_vertices, new_edges)``: one new node per match, and an edge from it to the match."""
-    matched = match_vertices(vertices, match_label, match_key, match_value).select("node_id")
-    new_id = F.concat(F.lit("new:"), F.col("node_id"))
-    new_vertices = matched.select(
-        new_id.alias("node_id"), F.lit(new_label).alias("label"),
-        F.create_map(F.lit("name"), F.lit(new_name)).alias("props"),
-    )
-    new_edges = matched.select(
-        F.concat(F.lit("new:"), F.col("node_id"), F.lit(f":{rel_type}")).alias("edge_key"),
-        new_id.alias("src"), F.col("node_id").alias("dst"), F.lit(rel_type).alias("rel_type"),
-        F.create_map().cast("map<string,string>").alias("props"),
-    )
-    return new_vertices, new_edges
+def match_and_attach(vertices: DataFrame, match_label: str, match_key: str, match_value: str | None,
+                     attach: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """``(node_id, label, name, rel_type, matched)``: for every match, a new node for each ``(label, name, rel_type)``.
+
+    The id of a new node follows from the match and the entry's place, so
+    attaching again gives the same nodes.
+    """
+    entries = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(("label", "name", "rel_type"), entry)]) for entry in attach])
+    matched = match_vertices(vertices, match_label, match_key, match_value).select(F.col("node_id").alias("matched"), F.posexplode(entries).alias("at", "new"))
+    return matched.select(F.concat(F.lit("new:"), "matched", F.lit(":"), F.col("at") + 1).alias("node_id"), "new.*", "matched")
 
 
 def set_vertex_property(vertices: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -113,10 +109,9 @@ def set_vertex_property(vertices: DataFrame, updates: DataFrame, key: str) -> Da
     return joined.withColumn("props", F.when(F.col("_new").isNull(), F.col("props")).otherwise(merged)).drop("_new")
 
 
-def replace_edge_properties(edges: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace the whole property map of the listed edges with ``updates.props``."""
-    joined = edges.join(updates.select("edge_id", F.col("props").alias("_new")), "edge_id", "left")
-    return joined.withColumn("props", F.coalesce("_new", "props")).drop("_new")
+def replace_edge_properties(edges: DataFrame, where: Column, props: Column) -> DataFrame:
+    """Replace the whole property map of the edges that meet ``where``."""
+    return edges.withColumn("props", F.when(where, props).otherwise(F.col("props")))
 
 
 def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_depth: int = 10) -> DataFrame:

@@ -119,20 +119,21 @@ def prediction_errors(scored: DataFrame, actual: str = "actual", predicted: str
 
 
 def block_regression_statistics(train: DataFrame, blocks: Sequence[str], numeric: Sequence[str], label: str) -> DataFrame:
-    """Sufficient statistics for least squares on indicator blocks plus numeric columns.
+    """``(a, a_idx, b, b_idx, total)``: the sum of ``a * b`` for every two features, or feature and label, that meet in a row.
 
-    Rows are grouped by their combination of category indices; each group
-    carries its count, the sums of the numeric columns and label, and the
-    sums of their pairwise products. The result has one row per combination
-    present, independent of the row count.
+    These sums are all that least squares needs. A row has one feature for each
+    category column (named by its index) and one for each number. So there are
+    at most as many sums as the normal equations have cells, whatever the
+    number of rows or of combinations of categories.
     """
-    cols = [*numeric, label]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(F.col(c).cast("double")).alias(f"s_{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p_{a}_{b}"))
-    return train.groupBy(*[f"{c}_idx" for c in blocks]).agg(*aggs)
+    terms = [F.struct(F.lit(c).alias("name"), F.col(f"{c}_idx").alias("idx"), F.lit(1.0).alias("x")) for c in blocks]
+    terms += [F.struct(F.lit(c).alias("name"), F.lit(0).alias("idx"), F.col(c).cast("double").alias("x")) for c in (*numeric, label)]
+    pairs = F.array(*[F.struct(a.alias("a"), b.alias("b")) for i, a in enumerate(terms) for b in terms[i:]])
+    return (
+        train.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.a.name").alias("a"), F.col("p.a.idx").alias("a_idx"), F.col("p.b.name").alias("b"), F.col("p.b.idx").alias("b_idx"))
+        .agg(F.sum(F.col("p.a.x") * F.col("p.b.x")).alias("total"))
+    )
 
 
 def solve_block_regression(stats: list, sizes: dict[str, int], blocks: Sequence[str],
@@ -145,28 +146,15 @@ def solve_block_regression(stats: list, sizes: dict[str, int], blocks: Sequence[
     the unscaled features. It matters for rows with a combination of
     categories that training lacks.
     """
-    offsets, width = {}, 0
-    for c in blocks:
-        offsets[c] = width
-        width += sizes[c]
-    p = width + len(numeric)
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
+    offsets, p = {}, 0
+    for name in (*blocks, *numeric, label):
+        offsets[name] = p
+        p += sizes.get(name, 1)
+    sums = np.zeros((p, p))
     for row in stats:
-        idx = [offsets[c] + row[f"{c}_idx"] for c in blocks]
-        n = row["_n"]
-        for i in idx:
-            for j in idx:
-                xtx[i, j] += n
-            xty[i] += row[f"s_{label}"]
-            for k, a in enumerate(numeric):
-                xtx[i, width + k] += row[f"s_{a}"]
-                xtx[width + k, i] += row[f"s_{a}"]
-        for k, a in enumerate(numeric):
-            xty[width + k] += row[f"p_{a}_{label}"]
-            for m, b in enumerate(numeric):
-                key = f"p_{a}_{b}" if k <= m else f"p_{b}_{a}"
-                xtx[width + k, width + m] += row[key]
+        i, j = offsets[row["a"]] + row["a_idx"], offsets[row["b"]] + row["b_idx"]
+        sums[i, j] = sums[j, i] = row["total"]
+    xtx, xty = sums[:-1, :-1], sums[:-1, -1]
     diag = np.sqrt(np.diag(xtx))
     diag[diag == 0] = 1.0
     scaled = xtx / np.outer(diag, diag)

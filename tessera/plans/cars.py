@@ -6,11 +6,11 @@ import re
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import regression as RG
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.tables import read_table
 
 # Field positions of a car line.
@@ -32,8 +32,11 @@ def car_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_cars(spark: SparkSession, root: str) -> DataFrame:
     """Kept car rows with numeric fields as doubles and categories as text."""
-    rows = car_rows(spark, root).where("kept")
-    return rows.select(
+    return _typed_cars(car_rows(spark, root))
+
+
+def _typed_cars(rows: DataFrame) -> DataFrame:
+    return rows.where("kept").select(
         "line_id",
         *[F.col(c).try_cast("double").alias(c) for c in ("accel", "cyl", "displacement", "hspower", "weight")],
         *CATEGORIES,
@@ -41,13 +44,17 @@ def kept_cars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def car_cleaning_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rows before and after dropping missing markers; the kept rows are written as a typed table."""
+    """Rows before and after dropping missing markers; the kept rows are written as a typed table.
+
+    The rows are counted while they are written, so the file is read and parsed once.
+    """
     out = out or work_dir(spark, "car_cleaning_report")
-    kept_cars(spark, root).write.mode("overwrite").parquet(f"{out}/cars")
-    rows = car_rows(spark, root)
-    return rows.agg(F.count(F.lit(1)).alias("n_before"), F.count_if("kept").alias("n_after")).withColumn(
-        "n_dropped", F.col("n_before") - F.col("n_after")
-    )
+    counts = Observation("car_rows")
+    rows = car_rows(spark, root).observe(counts, F.count(F.lit(1)).alias("n_before"), F.count_if("kept").alias("n_after"))
+    _typed_cars(rows).write.mode("overwrite").parquet(f"{out}/cars")
+    found = counts.get
+    row = (found["n_before"], found["n_after"], found["n_before"] - found["n_after"])
+    return spark.createDataFrame([row], "n_before long, n_after long, n_dropped long")
 
 
 def car_category_index(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +64,7 @@ def car_category_index(spark: SparkSession, root: str) -> DataFrame:
 
 def _featurized(spark: SparkSession, root: str):
     cars = kept_cars(spark, root)
-    index = RG.category_index(cars, CATEGORIES).cache()
+    index = stored(RG.category_index(cars, CATEGORIES), "categories")
     sizes = {r["column_name"]: r["n_categories"] for r in index.select("column_name", "n_categories").distinct().collect()}
     with_idx = RG.attach_indices(cars, index, CATEGORIES)
     return with_idx, sizes, index

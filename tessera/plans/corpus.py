@@ -12,6 +12,7 @@ from ..operators import corpus as C
 from ..operators import lexicon as L
 from ..operators.words import top_slice
 from ..session import materialize, work_dir
+from ..sources.files import folder_names
 from ..sources.tables import book_lines, read_table
 
 
@@ -35,15 +36,17 @@ def widest_span_terms(spark: SparkSession, root: str, terms: Sequence[str] = MOD
     return C.widest_span_terms(_rates(spark, root, terms), k)
 
 
-def concordance(spark: SparkSession, root: str, term: str = "will", context: int = 5, cap: int = 25) -> DataFrame:
-    """Every hit of ``term`` per book (first ``cap``) with ``context`` tokens either side."""
-    return C.concordance(book_lines(spark, root, "book_id", "line_no"), term, context, cap, _texts(spark, root))
+def concordance(spark: SparkSession, root: str, term: str = "will", context: int = 5, cap: int = 25, index: str | None = None) -> DataFrame:
+    """Every hit of ``term`` per book (first ``cap``) with ``context`` tokens either side.
 
-
-def _texts(spark: SparkSession, root: str, *books: int) -> DataFrame:
-    """Raw line texts (copies included), of some books or all, for looking up the few lines that hold context tokens."""
-    lines = read_table(spark, root, "book_lines").where(F.col("text").isNotNull())
-    return (lines.where(F.col("book_id").isin(*books)) if books else lines).select("line_id", "text")
+    With a folder for the ``index``, the first search writes there where every
+    word of the corpus stands, and later ones read only what they look for.
+    """
+    if index is None:
+        return C.concordance(book_lines(spark, root, "book_id", "line_no"), term, context, cap)
+    if "_SUCCESS" not in folder_names(spark, f"{index}/words"):
+        C.write_word_index(book_lines(spark, root, "book_id", "line_no"), index)
+    return C.words_in_context(spark, index, term, context, cap)
 
 
 def contrast_concordance(
@@ -62,7 +65,7 @@ def contrast_concordance(
         return spark.createDataFrame([], schema)
     term, most, least = pick[0]["term"], pick[0]["max_book"], pick[0]["min_book"]
     lines = book_lines(spark, root, "book_id", "line_no", where=F.col("book_id").isin(most, least))
-    hits = materialize(C.concordance(lines, term, context, cap, _texts(spark, root, most, least)), "contrast_hits")
+    hits = materialize(C.concordance(lines, term, context, cap), "contrast_hits")
     parts = [
         hits.where(F.col("book_id") == book).select(
             F.lit(role).alias("role"), "book_id", F.lit(term).alias("term"), "pos", "left_context", "hit",

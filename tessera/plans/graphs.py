@@ -11,9 +11,20 @@ from ..operators import graph as G
 from ..operators.components import components
 from ..operators.ordering import global_positions
 from ..session import stored, work_dir
-from ..sources.files import read_exact_csv, write_exact_csv
+from ..sources.files import folder_names, read_exact_csv, write_exact_csv
 from ..sources.tables import read_table
 
+PARSED_NODE = "node_id string, label string, props_text string, loaded_at timestamp, props map<string,string>"
+
+# The cast that a film gets by default: label and name of each new node, and the type of its edge to the film.
+CAST = (
+    ("Actor", "Keanu Reeves", "ACTS_IN"),
+    ("Actor", "William Dafoe ", "ACTS_IN"),
+    ("Actor", "Michael Nyquist ", "ACTS_IN"),
+    ("Director", "Chad Stahelski ", "DIRECT_IN"),
+    ("Director", "David Leitch ", "DIRECT_IN"),
+)
+
 CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -26,24 +37,44 @@ def _edges(spark: SparkSession, root: str):
     return G.load_edges(read_table(spark, root, "graph_edges"), ids)
 
 
+def write_vertices(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The clean vertex table, written to ``<out>/vertices``.
+
+    All nodes are parsed once and written by verdict: those in
+    ``<out>/nodes/ok=false`` are set aside.
+    """
+    G.parse_vertices(read_table(spark, root, "graph_nodes")).write.mode("overwrite").partitionBy("ok").parquet(f"{out}/nodes")
+    parsed = spark.read.schema(f"{PARSED_NODE}, ok boolean").parquet(f"{out}/nodes")
+    G.first_loads(parsed).write.mode("overwrite").parquet(f"{out}/vertices")
+    return spark.read.schema("node_id string, label string, props map<string,string>, loaded_at timestamp").parquet(f"{out}/vertices")
+
+
+def write_edges(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """All edges, written to ``<out>/edges`` with one parse and one pair of joins; returns the good ones.
+
+    The others lie in folders of their own, with the reason as ``verdict``.
+    """
+    ids = G.valid_node_ids(read_table(spark, root, "graph_nodes"))
+    judged = G.judge_edges(read_table(spark, root, "graph_edges"), ids)
+    judged.withColumn("verdict", F.coalesce("reason", F.lit("good"))).drop("reason").write.mode("overwrite").partitionBy("verdict").parquet(f"{out}/edges")
+    return good_edges(spark, out)
+
+
+def good_edges(spark: SparkSession, out: str) -> DataFrame:
+    table = spark.read.schema("edge_id long, src string, dst string, rel_type string, props map<string,string>, verdict string").parquet(f"{out}/edges")
+    return table.where("verdict = 'good'").drop("verdict")
+
+
 def graph_vertices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean vertex table: one row per node with parsed properties; broken rows quarantined."""
-    out = out or work_dir(spark, "graph_vertices")
-    vertices, rejected = _vertices(spark, root)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    vertices.write.mode("overwrite").parquet(f"{out}/vertices")
-    v = spark.read.parquet(f"{out}/vertices")
+    v = write_vertices(spark, root, out or work_dir(spark, "graph_vertices"))
     return v.select("node_id", "label", F.col("props")["name"].alias("name"), F.col("props")["title"].alias("title"),
                     F.col("props")["year"].alias("year"), "loaded_at")
 
 
 def graph_edge_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed edges whose two ends are valid nodes, with parsed properties; the rest quarantined."""
-    out = out or work_dir(spark, "graph_edge_table")
-    edges, rejected = _edges(spark, root)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    edges.write.mode("overwrite").parquet(f"{out}/edges")
-    e = spark.read.parquet(f"{out}/edges")
+    e = write_edges(spark, root, out or work_dir(spark, "graph_edge_table"))
     return e.select("edge_id", "src", "dst", "rel_type", F.col("props")["role"].alias("role"),
                     F.col("props")["gap_years"].alias("gap_years"))
 
@@ -55,26 +86,33 @@ def match_vertices(spark: SparkSession, root: str, label: str | None = "Movi", k
     return G.match_vertices(vertices, label, key, value).select("node_id", "label", "prop_value")
 
 
-def match_and_attach(spark: SparkSession, root: str, match_label: str = "Movi", match_key: str = "name",
-                     match_value: str = "John Wick", new_label: str = "Actor", new_name: str = "Keanu Reeves",
-                     rel_type: str = "ACTS_IN", out: str | None = None) -> DataFrame:
-    """For each matching node, a new node and an edge from it to the match, appended to the graph tables."""
+def match_and_attach(spark: SparkSession, root: str, match_label: str = "Movi", match_key: str = "name", match_value: str | None = None,
+                     attach: Sequence[tuple[str, str, str]] = CAST, out: str | None = None) -> DataFrame:
+    """Every matching node gets new nodes, each with an edge to it, as when a film gets its cast.
+
+    Without a ``match_value``, the first value in code-point order counts. The
+    graph's tables lie under ``out``; they are made if they aren't there yet,
+    and only new rows are added to them. Nodes and edges that an earlier call
+    has added aren't added again.
+    """
     out = out or work_dir(spark, "match_and_attach")
-    vertices, _ = _vertices(spark, root)
-    edges, _ = _edges(spark, root)
-    new_v, new_e = G.match_and_attach(vertices, match_label, match_key, match_value, new_label, new_name, rel_type)
-    new_v.write.mode("overwrite").parquet(f"{out}/new_vertices")
-    new_v = spark.read.parquet(f"{out}/new_vertices")
-    new_e = new_e.withColumn("edge_id", F.xxhash64("edge_key")).drop("edge_key")
-    vertices.select("node_id", "label", "props").unionByName(new_v).write.mode("overwrite").parquet(f"{out}/vertices")
-    edges.unionByName(new_e.select("edge_id", "src", "dst", "rel_type", "props")).write.mode("overwrite").parquet(
-        f"{out}/edges"
-    )
-    return new_v.select(
-        F.col("node_id").alias("new_node_id"), F.col("label").alias("new_label"),
-        F.col("props")["name"].alias("new_name"), F.lit(rel_type).alias("rel_type"),
-        F.substring(F.col("node_id"), 5, 1 << 20).alias("matched_node_id"),
-    )
+    if "_SUCCESS" not in folder_names(spark, f"{out}/edges"):
+        write_vertices(spark, root, out)
+        write_edges(spark, root, out)
+    vertices = spark.read.schema("node_id string, label string, props map<string,string>, loaded_at timestamp").parquet(f"{out}/vertices")
+    if match_value is None:
+        match_value = vertices.where(F.col("label") == match_label).agg(F.min(F.col("props")[match_key])).first()[0]
+    new = stored(G.match_and_attach(vertices, match_label, match_key, match_value, attach), "new_nodes")
+    nodes = new.select("node_id", "label", F.create_map(F.lit("name"), "name").alias("props"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    links = new.select(F.xxhash64("node_id").alias("edge_id"), F.col("node_id").alias("src"), F.col("matched").alias("dst"), "rel_type",
+                       F.create_map().cast("map<string,string>").alias("props"))
+    known = vertices.where(F.col("node_id").startswith("new:")).select("node_id")
+    linked = good_edges(spark, out).where(F.col("src").startswith("new:")).select("src")
+    nodes.join(known, "node_id", "left_anti").write.mode("append").parquet(f"{out}/vertices")
+    added = links.join(linked, "src", "left_anti").select("edge_id", "src", "dst", "rel_type", F.lit(None).cast("string").alias("props_text"), "props")
+    added.withColumn("verdict", F.lit("good")).write.mode("append").partitionBy("verdict").parquet(f"{out}/edges")
+    return new.select(F.col("node_id").alias("new_node_id"), F.col("label").alias("new_label"), F.col("name").alias("new_name"), "rel_type",
+                      F.col("matched").alias("matched_node_id"))
 
 
 def trim_film_years(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -82,7 +120,7 @@ def trim_film_years(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_dir(spark, "trim_film_years")
     vertices = stored(_vertices(spark, root)[0], "vertices")
     year = F.col("props")["year"]
-    trimmed = F.regexp_replace(year, " +$", "")
+    trimmed = F.rtrim(year)
     updates = vertices.where(year.isNotNull() & (year != trimmed)).select("node_id", trimmed.alias("value"))
     updated = G.set_vertex_property(vertices, updates, "year")
     updated.write.mode("overwrite").parquet(f"{out}/vertices")
@@ -96,10 +134,8 @@ def replace_sequel_properties(spark: SparkSession, root: str, out: str | None =
     """Every valid sequel link gets the property map {checked: yes}, replacing its old properties."""
     out = out or work_dir(spark, "replace_sequel_properties")
     edges, _ = _edges(spark, root)
-    updates = edges.where(F.col("rel_type") == "SEQUEL_OF").select(
-        "edge_id", F.create_map(F.lit("checked"), F.lit("yes")).alias("props")
-    )
-    G.replace_edge_properties(edges, updates).write.mode("overwrite").parquet(f"{out}/edges")
+    checked = F.create_map(F.lit("checked"), F.lit("yes"))
+    G.replace_edge_properties(edges, F.col("rel_type") == "SEQUEL_OF", checked).write.mode("overwrite").parquet(f"{out}/edges")
     table = spark.read.parquet(f"{out}/edges")
     return table.where(F.col("rel_type") == "SEQUEL_OF").select(
         "edge_id", "src", "dst", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("props")))).alias("props")
@@ -123,7 +159,7 @@ def traverse_graph(spark: SparkSession, root: str, starts: Sequence[str] = ("m0-
 def export_cast_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Actor and director lists and their film links, written as CSV with ids and names of both ends."""
     out = out or work_dir(spark, "export_cast_tables")
-    vertices, _ = _vertices(spark, root)
+    vertices = stored(_vertices(spark, root)[0], "vertices")
     edges = read_table(spark, root, "graph_edges").select("edge_id", "src", "dst", "rel_type")
     links = G.edge_table_with_names(edges, vertices, ["ACTS_IN", "DIRECT_IN"], ["Actor", "Director"],
                                     ["Movie", "Movi"]).select(
@@ -154,7 +190,7 @@ def _film_name():
 def film_series(spark: SparkSession, root: str) -> DataFrame:
     """Films that sequel links join into series, each series in order of release."""
     vertices, _ = _vertices(spark, root)
-    year = F.regexp_replace(F.col("props")["year"], " +$", "")
+    year = F.rtrim(F.col("props")["year"])
     films = stored(vertices.where(F.col("label").isin(*FILM_LABELS)).select("node_id", _film_name().alias("name"), year.alias("year")), "films")
     links = read_table(spark, root, "graph_edges").where(F.col("rel_type") == "SEQUEL_OF").select("src", "dst")
     for end in ("src", "dst"):
@@ -219,6 +255,13 @@ SELECT edge_id, src, dst, rel_type, props->>'role' AS role, props->>'gap_years'
 
 MATCH_VERTICES_SQL = f"SELECT node_id, label, NULL::VARCHAR AS prop_value FROM {_VERTICES} WHERE label = 'Movi'"
 
+_CAST_ROWS = ", ".join(str((place, *entry)) for place, entry in enumerate(CAST, 1))
+MATCH_AND_ATTACH_SQL = f"""
+WITH m AS (SELECT node_id, props->>'name' AS name FROM {_VERTICES} WHERE label = 'Movi')
+SELECT 'new:' || node_id || ':' || place AS new_node_id, new_label, new_name, rel_type, node_id AS matched_node_id
+FROM m, (VALUES {_CAST_ROWS}) AS c(place, new_label, new_name, rel_type) WHERE name = (SELECT min(name) FROM m)
+"""
+
 TRIM_FILM_YEARS_SQL = f"""
 SELECT node_id, label, props->>'title' AS title, rtrim(props->>'year', ' ') AS year
 FROM {_VERTICES} WHERE props->>'year' <> rtrim(props->>'year', ' ')

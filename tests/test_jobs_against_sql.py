@@ -55,6 +55,8 @@ CASES = [
     (cars.fill_missing_horsepower, cars.FILL_MISSING_HORSEPOWER_SQL),
     (graphs.film_series, graphs.FILM_SERIES_SQL),
     (graphs.import_cast_graph, graphs.IMPORT_CAST_GRAPH_SQL),
+    (graphs.match_and_attach, graphs.MATCH_AND_ATTACH_SQL),
+    (graphs.replace_sequel_properties, graphs.REPLACE_SEQUEL_PROPERTIES_SQL),
     (graphs.trim_film_years, graphs.TRIM_FILM_YEARS_SQL),
     (words.character_tokens, words.CHARACTER_TOKENS_SQL),
     (pairs.bigram_search, pairs.BIGRAM_SEARCH_SQL),

@@ -133,11 +133,13 @@ def test_match_and_attach_zero_or_two(spark):
     t = dt.datetime(2026, 3, 1)
     v = vertices_of(spark, [("m1", "Movi", '{"name": "W"}', t), ("m2", "Movi", '{"name": "W"}', t),
                             ("m3", "Movie", '{"name": "W"}', t)])
-    nv, ne = G.match_and_attach(v, "Movi", "name", "W", "Actor", "K", "ACTS_IN")
-    assert sorted(r.node_id for r in nv.collect()) == ["new:m1", "new:m2"]
-    assert sorted((r.src, r.dst) for r in ne.collect()) == [("new:m1", "m1"), ("new:m2", "m2")]
-    nv, _ = G.match_and_attach(v, "Movi", "name", "nobody", "Actor", "K", "ACTS_IN")
-    assert nv.count() == 0
+    cast = [("Actor", "K ", "ACTS_IN"), ("Director", "L", "DIRECT_IN")]
+    new = G.match_and_attach(v, "Movi", "name", "W", cast)
+    assert sorted(map(tuple, new.collect())) == [
+        ("new:m1:1", "Actor", "K ", "ACTS_IN", "m1"), ("new:m1:2", "Director", "L", "DIRECT_IN", "m1"),
+        ("new:m2:1", "Actor", "K ", "ACTS_IN", "m2"), ("new:m2:2", "Director", "L", "DIRECT_IN", "m2"),
+    ]
+    assert G.match_and_attach(v, "Movi", "name", "nobody", cast).count() == 0
 
 
 def test_props_parsing_rejects_broken(spark):
@@ -157,9 +159,9 @@ def test_set_and_replace_properties(spark):
     v = spark.createDataFrame([("n", {"a": "1", "b": "2"})], "node_id string, props map<string,string>")
     upd = spark.createDataFrame([("n", "9")], "node_id string, value string")
     assert G.set_vertex_property(v, upd, "a").first()["props"] == {"a": "9", "b": "2"}
-    e = spark.createDataFrame([(1, {"a": "1", "b": "2"})], "edge_id bigint, props map<string,string>")
-    eu = spark.createDataFrame([(1, {"a": "9"})], "edge_id bigint, props map<string,string>")
-    assert G.replace_edge_properties(e, eu).first()["props"] == {"a": "9"}
+    e = spark.createDataFrame([(1, {"a": "1", "b": "2"}), (2, {"a": "1"})], "edge_id bigint, props map<string,string>")
+    replaced = G.replace_edge_properties(e, F.col("edge_id") == 1, F.create_map(F.lit("a"), F.lit("9")))
+    assert [r.props for r in replaced.orderBy("edge_id").collect()] == [{"a": "9"}, {"a": "1"}]
 
 
 def test_traverse_cycle_and_depth_limit(spark):
