@@ -100,10 +100,10 @@ def add_counts(out: str, keys: Sequence[str], compute: Callable[[DataFrame], Dat
                show: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function adding the counts ``compute(batch)`` to all counts so far, kept in ``<out>/totals``.
 
-    Counts are kept apart by the hour in which their window starts, and only
-    the hours that a batch touches are read and written again, however many
+    Counts are kept apart by the day on which their window starts, and only
+    the days that a batch touches are read and written again, however many
     came before. After each batch, the counts that it has changed stand in
-    ``<out>/counts/batch=<id>``, as ``show`` makes them from the whole hours
+    ``<out>/counts/batch=<id>``, as ``show`` makes them from the whole days
     (with their ``changed`` column). A batch that is run again counts once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -111,18 +111,18 @@ def add_counts(out: str, keys: Sequence[str], compute: Callable[[DataFrame], Dat
         before = newest_version(spark, root)
         if batch_id <= before.mark:
             return
-        hour = F.floor(F.unix_micros("window_start") / 3_600_000_000).alias("hour")
-        new = stored(compute(batch).select(hour, *keys, "n", F.lit(True).alias("changed")), "counts")
-        touched = [row["hour"] for row in new.select("hour").distinct().collect()]
+        day = F.floor(F.unix_micros("window_start") / 86_400_000_000).alias("day")
+        new = stored(compute(batch).select(day, *keys, "n", F.lit(True).alias("changed")), "counts")
+        touched = [row["day"] for row in new.select("day").distinct().collect()]
         old = [before.folders[part] for part in touched if part in before.folders]
         if old:
-            kept = spark.read.schema(new.drop("hour").schema).parquet(*old).select(hour, *keys, "n", F.lit(False).alias("changed"))
-            new = kept.unionByName(new).groupBy("hour", *keys).agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
+            kept = spark.read.schema(new.drop("day").schema).parquet(*old).select(day, *keys, "n", F.lit(False).alias("changed"))
+            new = kept.unionByName(new).groupBy("day", *keys).agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
         folder = f"{root}/data/{uuid4().hex}"
-        new.repartition("hour").write.partitionBy("hour").parquet(folder)
+        new.repartition("day").write.partitionBy("day").parquet(folder)
         total = spark.read.schema(new.schema).parquet(folder)
         show(total).where("changed").select(*keys, "n").write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
-        folders = before.folders | {part: f"{folder}/hour={part}" for part in touched}
+        folders = before.folders | {part: f"{folder}/day={part}" for part in touched}
         publish_version(spark, root, Version(before.number + 1, folders, batch_id))
 
     return write

@@ -45,12 +45,14 @@ def test_continuous_counts_grow_until_stopped(spark, out_dir):
     assert {r.token: r.n for r in latest.collect()} == {"7": 2, "8": 1}
 
 
-def test_a_run_delivers_several_results_and_rewrites_changed_hours_only(spark, out_dir):
+def test_a_run_delivers_several_results_and_rewrites_changed_days_only(spark, out_dir):
     table = f"{out_dir}/msg_feed.parquet"
-    for hours, numbers in ((0, (1, 2)), (5, (2,)), (5, (2, 3))):
-        feed(spark, *numbers, late=timedelta(hours=hours)).coalesce(1).write.mode("append").parquet(table)
+    for days, numbers in ((0, (1, 2)), (5, (2,)), (5, (2, 3))):
+        feed(spark, *numbers, late=timedelta(days=days)).coalesce(1).write.mode("append").parquet(table)
     counts = streams.rolling_token_count(spark, out_dir, slide="1 second", size="1 second", out=f"{out_dir}/out", max_files=1)
-    assert {(r.window_start.hour, r.token): r.n for r in counts.collect()} == {(12, "1"): 1, (12, "2"): 1, (7, "2"): 2, (7, "3"): 1}
+    assert {(r.window_start.date(), r.token): r.n for r in counts.collect()} == {
+        (NOON.date(), "1"): 1, (NOON.date(), "2"): 1, ((NOON - timedelta(days=5)).date(), "2"): 2, ((NOON - timedelta(days=5)).date(), "3"): 1,
+    }
     results = spark.read.parquet(f"{out_dir}/out/counts").groupBy("batch").count().collect()
     assert len(results) == 3
     versions = [spark.read.parquet(f"{out_dir}/out/totals/manifests/{n}").collect() for n in (1, 2, 3)]
