@@ -21,6 +21,7 @@ NON_WORD_CHAR = r"[^A-Za-z0-9_]"
 SENTENCE_SEPARATOR = r"[ \t\n\x0B\f\r]+|[^A-Za-z0-9_.{}][ \t\n\x0B\f\r]+"
 # Maximal runs of Unicode letters, and of Unicode letters, digits and underscore.
 LETTER_RUN = r"\p{L}+"
+APOSTROPHE_WORD = r"\p{L}+(?:'\p{L}+)*"
 WORD = r"[\p{L}\p{N}_]+"
 # Runs of Unicode letters, digits and underscore, or runs of other non-space characters.
 WORD_OR_PUNCT = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{IsWhite_Space}]+"

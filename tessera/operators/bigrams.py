@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +54,38 @@ def search(counts: DataFrame, needle: str, key: str = "bigram") -> DataFrame:
 def write_text_lines(counts: DataFrame, path: str) -> None:
     """Write ``(bigram, n)`` rows as ``(bigram,n)`` text lines."""
     counts.select(F.format_string("(%s,%d)", "bigram", "n").alias("value")).write.mode("overwrite").text(path)
+
+
+def spoken_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., first, second)`` for every two neighbouring words of a line without a full stop between, lower-cased.
+
+    Words are runs of letters; a single apostrophe between letters belongs to the word.
+    """
+    parts = lines.select(*keep, F.explode(F.split(F.lower("text"), r"\.")).alias("part"))
+    words = parts.select(*keep, T.extract_all("part", T.APOSTROPHE_WORD).alias("w")).where(F.size("w") > 1)
+    pairs = F.zip_with(F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    return words.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.*")
+
+
+def strongest_pairs(counts: DataFrame, by: str, k: int = 100) -> DataFrame:
+    """``(by, rank, first, second, n, score)``: per group, the ``k`` pairs that stand together far more often than by chance.
+
+    ``counts`` has ``(by, first, second, n)``; null is a group of its own. The
+    score is the log-likelihood ratio of the pair's two-by-two table, rounded
+    to four decimals; equal ones rank by first, then second word.
+    """
+    pairs = counts.withColumn("g", F.struct(by))
+    starts = pairs.groupBy("g", "first").agg(F.sum("n").alias("r"))
+    ends = pairs.groupBy("g", "second").agg(F.sum("n").alias("c"))
+    sizes = starts.groupBy("g").agg(F.sum("r").cast("double").alias("all"))
+    n, r, c, total = (F.col(x) for x in ("n", "r", "c", "all"))
+    cells = ((n, r, c), (r - n, r, total - c), (c - n, total - r, c), (total - r - c + n, total - r, total - c))
+    part = lambda x, row, column: F.when(x > 0, x * F.log(x * total / (row * column))).otherwise(0.0)
+    scored = (
+        pairs.join(starts, ["g", "first"]).join(ends, ["g", "second"]).join(F.broadcast(sizes), "g")
+        .where(n * total > r.cast("double") * c)
+        .withColumn("score", F.round(2 * sum((part(*cell) for cell in cells[1:]), part(*cells[0])), 4))
+    )
+    order = Window.partitionBy("g").orderBy(F.desc("score"), "first", "second")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(by, "rank", "first", "second", "n", "score")

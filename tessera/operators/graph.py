@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -114,6 +114,26 @@ def replace_edge_properties(edges: DataFrame, where: Column, props: Column) -> D
     return edges.withColumn("props", F.when(where, props).otherwise(F.col("props")))
 
 
+def frequent_pairs(members: DataFrame, item: str, group: str, least: int) -> DataFrame:
+    """``(a, b, n)``, ``a < b``: items that share ``n`` groups, ``least`` or more. ``members`` has each ``(item, group)`` once.
+
+    Items that share ``least`` groups share one that isn't among the
+    ``least - 1`` largest of either. So each item leaves its largest groups
+    out when partners are looked for, and the crowd of a very large group
+    doesn't meet there. All groups count for the pairs that are found.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    largest_first = Window.partitionBy(item).orderBy(F.desc("size"), F.desc(group))
+    few = members.join(sizes, group).withColumn("place", F.row_number().over(largest_first)).where(F.col("place") >= least)
+    sides = [few.select(group, F.col(item).alias(x)) for x in "ab"]
+    pairs = sides[0].join(sides[1], group).where("a < b").select("a", "b").distinct()
+    groups = members.groupBy(item).agg(F.collect_set(group).alias("groups"))
+    for x in "ab":
+        pairs = pairs.join(groups.select(F.col(item).alias(x), F.col("groups").alias(f"groups_{x}")), x)
+    shared = F.size(F.array_intersect("groups_a", "groups_b")).cast("long")
+    return pairs.select("a", "b", shared.alias("n")).where(F.col("n") >= least)
+
+
 def traverse(edges: DataFrame, starts: DataFrame, direction: str = "out", max_depth: int = 10) -> DataFrame:
     """``(start, node_id, depth)``: nodes reachable from each start within ``max_depth`` edges, least depth.
 

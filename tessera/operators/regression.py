@@ -8,6 +8,7 @@ category combinations), and only that small summary reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -165,6 +166,35 @@ def solve_block_regression(stats: list, sizes: dict[str, int], blocks: Sequence[
     return beta - unseen @ (unseen.T @ beta)
 
 
+def cross_validated_fits(rows: DataFrame, predictors: Sequence[str], label: str, fold: str) -> list[tuple[int, str, list[float]]]:
+    """``(fold, names, weights)`` of least squares with intercept, for each set of ``predictors`` and each fold left out.
+
+    ``weights`` has the intercept and then one weight for each of
+    ``predictors``, zero for those not in the set. The rows are read once: one
+    table of sums of products for each fold is all that the fits need.
+    """
+    terms = [F.lit(1.0), *[F.col(c) for c in (*predictors, label)]]
+    size = len(terms)
+    places = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = rows.groupBy(fold).agg(*[F.sum(terms[i] * terms[j]).alias(f"s{i}_{j}") for i, j in places]).collect()
+    tables = {row[fold]: np.zeros((size, size)) for row in sums}
+    for row in sums:
+        for i, j in places:
+            tables[row[fold]][i, j] = tables[row[fold]][j, i] = row[f"s{i}_{j}"]
+    total, fits = sum(tables.values(), np.zeros((size, size))), []
+    for left_out, table in tables.items():
+        learnt = total - table
+        scale = np.sqrt(np.diag(learnt))
+        scale[scale == 0] = 1
+        for names in (c for n in range(1, size - 1) for c in combinations(predictors, n)):
+            use = [0, *(1 + predictors.index(name) for name in names)]
+            weights = np.zeros(size - 1)
+            scaled = learnt[np.ix_(use, use)] / np.outer(scale[use], scale[use])
+            weights[use] = np.linalg.lstsq(scaled, learnt[use, -1] / scale[use], rcond=None)[0] / scale[use]
+            fits.append((left_out, "+".join(names), weights.tolist()))
+    return fits
+
+
 def dot_literal(features: str, coefficients: Sequence[float]) -> Column:
     """Dot product of an array column with a fixed coefficient vector."""
     coef = F.array(*[F.lit(float(c)) for c in coefficients])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tabular as TB
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources import records as R
 from ..sources.tables import read_table
 
@@ -134,6 +134,15 @@ def approx_bid_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return q.select("item", F.col("n").alias("n_bids"), F.col("q0").alias("p50"), F.col("q1").alias("p90"))
 
 
+def _bidders(spark: SparkSession, root: str) -> DataFrame:
+    """``(auctionid, bidder, n, best)``: how often each bidder bid in an auction, and their best bid with its place in the order."""
+    order = F.struct("bid", -F.col("bidtime"), -F.col("line_id"))
+    line = F.struct("bidder", "bid", "bidtime", "price", "item")
+    return bids(spark, root).groupBy("auctionid", "bidder").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct(order.alias("order"), line.alias("line"))).alias("best")
+    )
+
+
 def auction_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Winner, winning bid and number of bids and bidders of every auction.
 
@@ -142,12 +151,7 @@ def auction_outcomes(spark: SparkSession, root: str) -> DataFrame:
     states. Each bidder's bids are summed up first, so an auction with very
     many bids is spread over many tasks.
     """
-    order = F.struct("bid", -F.col("bidtime"), -F.col("line_id"))
-    line = F.struct("bidder", "bid", "bidtime", "price", "item")
-    bidders = bids(spark, root).groupBy("auctionid", "bidder").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct(order.alias("order"), line.alias("line"))).alias("best")
-    )
-    auctions = bidders.groupBy("auctionid").agg(
+    auctions = _bidders(spark, root).groupBy("auctionid").agg(
         F.sum("n").alias("n_bids"), F.count(F.lit(1)).alias("n_bidders"), F.max("best")["line"].alias("won")
     )
     return auctions.select(
@@ -156,6 +160,16 @@ def auction_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bidder_report(spark: SparkSession, root: str) -> DataFrame:
+    """What every bidder did: bids placed, auctions entered and won, and money spent on the auctions won."""
+    entries = stored(_bidders(spark, root), "bidders")
+    wins = entries.groupBy("auctionid").agg(F.max("best")["line"].alias("won")).groupBy(F.col("won.bidder").alias("bidder")).agg(
+        F.count(F.lit(1)).alias("n_won"), F.sum("won.bid").alias("spent")
+    )
+    placed = entries.groupBy("bidder").agg(F.sum("n").alias("n_bids"), F.count(F.lit(1)).alias("n_auctions"))
+    return placed.join(wins, "bidder", "left").fillna(0, ["n_won", "spent"])
+
+
 def staff_high_earners(spark: SparkSession, root: str, threshold: float = 3500, out: str | None = None) -> DataFrame:
     """Whole employee job: parse, quarantine bad lines, write records as text, list salaries above 3500."""
     out = out or work_dir(spark, "staff_high_earners")
@@ -214,3 +228,10 @@ SELECT auctionid, max(item) FILTER (place = 1) AS item, count(*)::BIGINT AS n_bi
        max(bidtime) FILTER (place = 1) AS won_at, max(price) FILTER (place = 1) AS price
 FROM ranked GROUP BY auctionid
 """
+
+BIDDER_REPORT_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY auctionid ORDER BY bid DESC, bidtime, line_id) AS place FROM {BIDS_SQL})
+SELECT bidder, count(*)::BIGINT AS n_bids, count(DISTINCT auctionid)::BIGINT AS n_auctions, count_if(place = 1)::BIGINT AS n_won,
+       coalesce(sum(bid) FILTER (place = 1), 0) AS spent
+FROM ranked GROUP BY bidder
+"""

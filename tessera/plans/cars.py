@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import regression as RG
@@ -126,6 +127,26 @@ def fill_missing_horsepower(spark: SparkSession, root: str) -> DataFrame:
     return cars.withColumn("predicted", predicted)
 
 
+def horsepower_model_selection(spark: SparkSession, root: str, predictors: Sequence[str] = ("accel", "cyl", "displacement", "weight")) -> DataFrame:
+    """Which measurements together predict horsepower best, by ten-fold cross-validation of every combination.
+
+    Two passes over the cars: one for the sums that all fits are made from,
+    one that predicts each car by the fits that haven't seen it.
+    """
+    numbers = [finite(F.col(c)).alias(c) for c in (*predictors, "hspower")]
+    fold = F.floor(RG.hash_bucket(F.col("line_id")) / 10).cast("int")
+    cars = car_rows(spark, root).select(fold.alias("fold"), *numbers).dropna()
+    fits = spark.createDataFrame(RG.cross_validated_fits(cars, predictors, "hspower", "fold"), "fold int, predictors string, w array<double>")
+    predicted = sum((F.col("w")[i + 1] * F.col(c) for i, c in enumerate(predictors)), F.col("w")[0])
+    error = predicted - F.col("hspower")
+    found = cars.join(F.broadcast(fits), "fold").groupBy("predictors").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"), F.var_pop("hspower").alias("variance")
+    )
+    r2 = 1 - F.try_divide("mse", "variance")
+    # One row for each combination of predictors, so the ranking is small.
+    return found.select(F.row_number().over(Window.orderBy("mse", "predictors")).alias("rank"), "predictors", "n", "mse", "mae", r2.alias("r2"))
+
+
 def acceleration_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Acceleration on encoded maker, year, origin and three numbers, without intercept; errors per split.
 

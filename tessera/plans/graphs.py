@@ -205,6 +205,18 @@ def film_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def frequent_collaborators(spark: SparkSession, root: str, min_films: int = 2) -> DataFrame:
+    """Pairs of people who worked together on at least ``min_films`` films, in whatever roles."""
+    vertices = stored(_vertices(spark, root)[0].select("node_id", "label", F.col("props")["name"].alias("name")), "vertices")
+    links = read_table(spark, root, "graph_edges").where(F.col("rel_type").isin("ACTS_IN", "DIRECT_IN"))
+    for end, labels in (("src", PEOPLE_LABELS), ("dst", FILM_LABELS)):
+        links = links.join(vertices.where(F.col("label").isin(*labels)).select(F.col("node_id").alias(end)), end, "left_semi")
+    pairs = G.frequent_pairs(stored(links.select("src", "dst").distinct(), "work"), "src", "dst", min_films)
+    for x in "ab":
+        pairs = pairs.join(vertices.select(F.col("node_id").alias(x), F.col("name").alias(f"name_{x}")), x)
+    return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "name_a", "name_b", F.col("n").alias("n_films"))
+
+
 def import_cast_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """People and their film links written as CSV files, and the graph rebuilt from those files alone.
 
@@ -312,3 +324,12 @@ WHERE label IN ('Actor', 'Director') GROUP BY ALL
 UNION ALL
 SELECT node_id, 'Film', name, count(*) FROM v JOIN links ON film = node_id GROUP BY ALL
 """
+
+FREQUENT_COLLABORATORS_SQL = f"""
+WITH v AS MATERIALIZED (SELECT node_id, label, props->>'name' AS name FROM {_VERTICES}),
+work AS (SELECT DISTINCT p.node_id AS person, p.name, f.node_id AS film
+  FROM graph_edges e JOIN v p ON p.node_id = e.src JOIN v f ON f.node_id = e.dst
+  WHERE e.rel_type IN ('ACTS_IN', 'DIRECT_IN') AND p.label IN ('Actor', 'Director') AND f.label IN ('Movie', 'Movi'))
+SELECT a.person AS person_a, b.person AS person_b, a.name AS name_a, b.name AS name_b, count(*)::BIGINT AS n_films
+FROM work a JOIN work b ON a.film = b.film AND a.person < b.person GROUP BY ALL HAVING count(*) >= 2
+"""

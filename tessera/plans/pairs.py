@@ -9,7 +9,7 @@ from ..operators import bigrams as B
 from ..operators import vocabulary as V
 from ..operators.words import ascii_word_rows
 from ..session import stored, work_dir
-from ..sources.tables import book_lines
+from ..sources.tables import book_lines, read_table
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +36,14 @@ def bigram_first_by_key(spark: SparkSession, root: str, k: int = 20) -> DataFram
     return B.first_by_key(_counts(spark, root), k)
 
 
+def collocations(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The set phrases of each language: the ``k`` word pairs that stand together far more often than chance would have it."""
+    langs = read_table(spark, root, "book_lines").groupBy("book_id").agg(F.min("lang").alias("lang"))
+    in_books = B.spoken_pairs(book_lines(spark, root, "book_id"), ["book_id"]).groupBy("book_id", "first", "second").agg(F.count(F.lit(1)).alias("n"))
+    counts = in_books.join(langs, "book_id").groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+    return B.strongest_pairs(stored(counts, "pair_counts"), "lang", k)
+
+
 def bigram_search(spark: SparkSession, root: str, needle: str = "heaven") -> DataFrame:
     """Bigrams containing ``needle``, with counts.
 
@@ -156,3 +164,18 @@ EXCLUSIVE_WORDS_SQL = f"""
 UNION ALL
 (SELECT token, false AS in_a FROM (SELECT token FROM {_words_sql(2)} EXCEPT SELECT token FROM {_words_sql(1)}))
 """
+
+COLLOCATIONS_SQL = r"""
+WITH lines AS (SELECT DISTINCT line_id, book_id, text FROM book_lines WHERE text IS NOT NULL),
+langs AS (SELECT book_id, min(lang) AS lang FROM book_lines GROUP BY book_id),
+parts AS (SELECT lang, regexp_extract_all(unnest(string_split(lower(text), '.')), '\p{L}+(?:''\p{L}+)*') AS w FROM lines JOIN langs USING (book_id)),
+pairs AS (SELECT lang, w[i] AS first, w[i + 1] AS second FROM (SELECT lang, w, unnest(range(1, len(w))) AS i FROM parts)),
+n AS (SELECT lang, first, second, count(*)::DOUBLE AS n FROM pairs GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY lang, first) AS r, sum(n) OVER (PARTITION BY lang, second) AS c, sum(n) OVER (PARTITION BY lang) AS p FROM n),
+s AS (SELECT *, round(2 * (n * ln(n * p / (r * c)) + CASE WHEN r > n THEN (r - n) * ln((r - n) * p / (r * (p - c))) ELSE 0 END
+        + CASE WHEN c > n THEN (c - n) * ln((c - n) * p / ((p - r) * c)) ELSE 0 END
+        + CASE WHEN p - r - c + n > 0 THEN (p - r - c + n) * ln((p - r - c + n) * p / ((p - r) * (p - c))) ELSE 0 END), 4) AS score
+      FROM t WHERE n * p > r * c)
+SELECT lang, rank::INTEGER AS rank, first, second, n::BIGINT AS n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, first COLLATE "C", second COLLATE "C") AS rank FROM s) WHERE rank <= 100
+"""

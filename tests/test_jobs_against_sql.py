@@ -55,6 +55,9 @@ CASES = [
     (cars.fill_missing_horsepower, cars.FILL_MISSING_HORSEPOWER_SQL),
     (graphs.film_series, graphs.FILM_SERIES_SQL),
     (graphs.import_cast_graph, graphs.IMPORT_CAST_GRAPH_SQL),
+    (auctions.bidder_report, auctions.BIDDER_REPORT_SQL),
+    (pairs.collocations, pairs.COLLOCATIONS_SQL),
+    (graphs.frequent_collaborators, graphs.FREQUENT_COLLABORATORS_SQL),
     (graphs.match_and_attach, graphs.MATCH_AND_ATTACH_SQL),
     (graphs.replace_sequel_properties, graphs.REPLACE_SEQUEL_PROPERTIES_SQL),
     (graphs.trim_film_years, graphs.TRIM_FILM_YEARS_SQL),

@@ -193,3 +193,25 @@ def test_message_split(spark, value, drop, jvm):
     df = spark.createDataFrame([(value,)], "v string")
     assert df.select(space_split("v", "drop")).first()[0] == drop
     assert df.select(space_split("v", "jvm")).first()[0] == jvm
+
+
+def test_model_selection_matches_fits_of_every_fold(spark, data_dir):
+    from itertools import combinations
+
+    from tessera.plans import cars
+
+    root = f"{data_dir}/sf0.001"
+    names = ["accel", "cyl", "displacement", "weight"]
+    rows = cars.car_rows(spark, root).select((RG.hash_bucket(F.col("line_id")) / 10).cast("int"), *[cars.finite(F.col(c)) for c in (*names, "hspower")]).dropna()
+    table = np.array([list(r) for r in rows.collect()], float)
+    fold, x, y = table[:, 0], table[:, 1:5], table[:, 5]
+    expected = {}
+    for use in (c for n in range(1, 5) for c in combinations(range(4), n)):
+        features, predicted = np.column_stack([np.ones(len(y)), x[:, use]]), np.zeros(len(y))
+        for f in set(fold):
+            predicted[fold == f] = features[fold == f] @ np.linalg.lstsq(features[fold != f], y[fold != f], rcond=None)[0]
+        expected["+".join(names[i] for i in use)] = (len(y), np.mean((predicted - y) ** 2), np.mean(np.abs(predicted - y)), 1 - np.mean((predicted - y) ** 2) / y.var())
+    found = cars.horsepower_model_selection(spark, root).orderBy("rank").collect()
+    assert [r.rank for r in found] == list(range(1, 16)) and [r.mse for r in found] == sorted(r.mse for r in found)
+    for r in found:
+        assert (r.n, r.mse, r.mae, r.r2) == pytest.approx(expected[r.predictors], rel=1e-6)
