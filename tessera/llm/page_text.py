@@ -22,10 +22,12 @@ LEFT_OUT = {
     "button", "select", "textarea", "menu", "dialog",
 }
 PAGE_PARTS = {"header"}
-LEFT_OUT_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|sidebar|menu|nav|navbar|breadcrumbs?|footer|cookies?|consent"
-    r"|notice|popup|modal|newsletter|subscribe|comments?|replies|respond|social|share|related)(?:$|[\s_-])"
+# Names that mark such a part as a whole, and words that may stand beside them: "site-footer", but not "has-sidebar" or "share-price".
+LEFT_OUT_NAMES = set(
+    "ad ads advert adverts advertisement banner sponsored promo sidebar menu nav navbar breadcrumb breadcrumbs footer cookie cookies consent"
+    " notice popup modal newsletter subscribe comment comments replies respond social share related".split()
 )
+BESIDE_NAMES = set("site page main top bottom left right primary secondary global area bar box list section block container wrapper wrap widget links buttons".split())
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
@@ -44,6 +46,12 @@ OPEN_ENDED = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def names_left_out_part(names: str) -> bool:
+    """Whether one of several class names, an id or a role stands for a part without main text."""
+    words = [set(re.split("[_-]+", name)) for name in names.lower().split()]
+    return any(found & LEFT_OUT_NAMES and found <= LEFT_OUT_NAMES | BESIDE_NAMES for found in words)
+
+
 class Line(NamedTuple):
     text: str
     in_article: bool
@@ -58,6 +66,8 @@ class PageLines(HTMLParser):
         self.parts: list[str] = []
         self.articles = 0
         self.skipped: list[str] = []
+        self.by_name = False
+        self.found_article = False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -65,6 +75,8 @@ class PageLines(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped and self.by_name and tag in ARTICLE and not self.found_article:
+            self.skipped = []  # What holds the article is no part to leave out, whatever its name.
         if self.skipped:
             enders, around = OPEN_ENDED.get(self.skipped[0], ((), ()))
             if len(self.skipped) > 1 or tag not in enders:
@@ -74,13 +86,14 @@ class PageLines(HTMLParser):
             self.skipped = []
         names = [value for key, value in attrs if value and key in ("class", "id", "role")]
         outside = tag in PAGE_PARTS and not self.articles
-        named = tag not in ARTICLE | VOID | {"html", "body"} and any(map(LEFT_OUT_NAMES.search, names))
+        named = tag not in ARTICLE | VOID | {"html", "body"} and any(map(names_left_out_part, names))
         if tag in LEFT_OUT or outside or named:
             self.end_block()
-            self.skipped = [tag]
+            self.skipped, self.by_name = [tag], named and tag not in LEFT_OUT
         elif tag in BLOCKS:
             self.end_block()
             self.articles += tag in ARTICLE
+            self.found_article |= tag in ARTICLE
         elif tag == "br":
             self.parts.append(" ")
 
@@ -160,7 +173,10 @@ class Page(NamedTuple):
 
 
 def nearest_page(page: Page, *others: Page | None) -> list[Line]:
-    """Lines of the neighbour of the same host whose path has the longest beginning in common with the page's."""
+    """Lines of the neighbour of the same host whose path has the longest beginning in common with the page's.
+
+    The neighbours have other lines than the page: a copy can't tell what is its own.
+    """
     near = [other for other in others if other and other.host == page.host]
     return max(near, key=lambda other: len(commonprefix([page.path, other.path]))).lines if near else []
 
@@ -169,9 +185,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Pages are ordered by host and path, so that the nearest page is a
-    neighbour, and a host of any size can spread over many tasks. A task holds
-    three pages at a time. Null and empty pages have an empty text; repeated
-    rows each get their result.
+    neighbour, and a host of any size can spread over many tasks. Neighbours
+    with the same lines count as one page, so copies of a page all keep what
+    is theirs. A task holds the lines of three different pages at a time. Null
+    and empty pages have an empty text; repeated rows each get their result.
     """
     host, path, _ = address_parts(F.col("url"))
     rows = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
@@ -184,12 +201,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
         yield None
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        before = page = None
+        before: Page | None = None
+        copies: list[Page] = []
         for after in parsed(batches):
-            if page:
+            if copies and after and (after.host, after.lines) == (copies[0].host, copies[0].lines):
+                copies.append(after._replace(lines=copies[0].lines))
+                continue
+            for page in copies:
                 text = main_text(page.lines, nearest_page(page, before, after))
                 yield page.page_id, page.url, text, len(text)
-            before, page = page, after
+            before, copies = copies[-1] if copies else None, [after] if after else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])

@@ -22,7 +22,8 @@ LEAST_COUNT = 100
 BEST = 2000
 
 # Words coded together, phrase starts counted together, words whose phrases are merged in one task, and bytes split at once.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 22
+STRETCH_WORDS = 1 << 21
 SHARD_WORDS = 1 << 21
 PART_BYTES = 1 << 22
 
@@ -58,11 +59,11 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
             rows = []
             for lang, (codes, tokens) in blocks.items():
                 counts = np.bincount(np.frombuffer(tokens, np.int32), minlength=len(codes))
-                rows.append({"block": uuid4().hex, "lang": lang, "words": list(codes)[1:], "counts": counts[1:].tolist(), "tokens": tokens.tobytes()})
+                rows.append({"block": uuid4().int >> 65, "lang": lang, "words": list(codes)[1:], "counts": counts[1:].tolist(), "tokens": tokens.tobytes()})
             blocks.clear()
             return pa.RecordBatch.from_pylist(rows, schema)
 
-        schema = pa.schema({"block": pa.string(), "lang": pa.string(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64()), "tokens": pa.binary()})
+        schema = pa.schema({"block": pa.int64(), "lang": pa.string(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64()), "tokens": pa.binary()})
         blocks: defaultdict = defaultdict(new)
         size = 0
         for batch in batches:
@@ -79,14 +80,14 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
         if blocks:
             yield packed()
 
-    return docs.mapInArrow(run, "block string, lang string, words array<binary>, counts array<long>, tokens binary")
+    return docs.mapInArrow(run, "block long, lang string, words array<binary>, counts array<long>, tokens binary")
 
 
 def count_phrases(numbers: np.ndarray, longest: int) -> Iterator[Phrases]:
     """Phrases of 2 to ``longest`` words in ``numbers``, none of them across a zero; one result for each length and stretch."""
-    for at in range(0, len(numbers), BLOCK_WORDS):
-        run = np.concatenate([numbers[at : at + BLOCK_WORDS + longest - 1], np.zeros(longest, np.int64)])
-        starts = np.flatnonzero(run[: min(BLOCK_WORDS, len(numbers) - at)])
+    for at in range(0, len(numbers), STRETCH_WORDS):
+        run = np.concatenate([numbers[at : at + STRETCH_WORDS + longest - 1], np.zeros(longest, np.int64)])
+        starts = np.flatnonzero(run[: min(STRETCH_WORDS, len(numbers) - at)])
         known, ranks = np.unique(run[starts], return_inverse=True)
         phrases = known[:, None]
         for length in range(2, longest + 1):

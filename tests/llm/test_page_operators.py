@@ -37,6 +37,24 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert (text[0], text[1], text[2]) == ("one", "two", "Welcome\nalone\nAll rights reserved")
 
 
+def test_names_that_only_mention_a_part_leave_nothing_out():
+    text = lambda html: [line.text for line in page_text.page_lines(html)]
+    article = '<article><p class="share-price">Text</p></article>'
+    for start in ('<div class="content has-sidebar">', '<div id="page" class="no-sidebar">', '<div class="site-footer"><div>', '<div class="menu">Home'):
+        assert text(f"{start}{article}</div>")[-1] == "Text"
+    comments = '<section id="comments"><article class="comment">Nice!</article></section>'
+    assert text(f'<div class="site-footer">x</div>{article}{comments}<div class="Cookie_Notice">y</div>') == ["Text"]
+
+
+def test_copies_of_a_page_keep_their_own_lines(spark):
+    page = lambda own: f"<body><p>Welcome</p><p>{own}</p>"
+    found = page_text.extract_text(pages(
+        spark, ("http://a.example/x/1", page("one")), ("http://a.example/x/1?again", page("one")), ("https://a.example/x/1", page("one")),
+        ("http://a.example/x/2", page("two")), ("http://c.example/", page("alone")), ("http://c.example/", page("alone")),
+    ).coalesce(1))
+    assert {r.page_id: r.text for r in found.collect()} == {0: "one", 1: "one", 2: "one", 3: "two", 4: "Welcome\nalone", 5: "Welcome\nalone"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     for ours, theirs in (("abcab", "bacba"), ("", "ab"), ("aaa", "aa"), ("xaybz", "ab"), ("abc", "xyz")):
         place = sorted(page_text.shared_lines(list(ours), list(theirs)))
