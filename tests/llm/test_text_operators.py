@@ -1,13 +1,11 @@
 """Operators over documents: small made-up rows against brute force, with odd rows in every table."""
 
-import hashlib
 import random
 import re
 import time
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
