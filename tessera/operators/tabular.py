@@ -57,14 +57,6 @@ def approx_quantiles(df: DataFrame, by: str, value: str, probs: Sequence[float],
     return out.select(by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def cleaning_report(total: DataFrame, kept_flag: Column) -> DataFrame:
-    """One row: rows before, rows kept and rows dropped, in one scan."""
-    return total.agg(
-        F.count(F.lit(1)).alias("n_before"),
-        F.count_if(kept_flag).alias("n_after"),
-    ).withColumn("n_dropped", F.col("n_before") - F.col("n_after"))
-
-
 def describe_groups(df: DataFrame, by: str) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of the group sizes, typed."""
     return group_size_stats(df, by).select(
