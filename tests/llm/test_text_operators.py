@@ -1,5 +1,6 @@
 """Operators over documents: small made-up rows against brute force, with odd rows in every table."""
 
+import math
 import random
 import re
 import time
@@ -150,6 +151,23 @@ def test_mix_meets_targets_and_copies_at_most_three_times(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
+def test_rates_meet_targets_and_follow_the_size(spark):
+    draw = random.Random(3)
+    sizes = {"big": [draw.choice([0, 5, 80, 300, 40_000]) for _ in range(700)], None: [1, 1, 9, 200], "few": [draw.randint(1, 900) for _ in range(60)], "none": [0, 0]}
+    groups = spark.createDataFrame([(s, n, c) for s, all_sizes in sizes.items() for n, c in Counter(all_sizes).items()], "source string, size long, n long")
+    wanted = {"big": 0.3 * sum(sizes["big"]), None: 3.0 * 211, "few": 1.7 * sum(sizes["few"]), "none": 0.0}
+    targets = spark.createDataFrame([(s, sum(sizes[s]), t) for s, t in wanted.items()], "source string, source_size long, target double")
+    rates = {s: {} for s in sizes}
+    for r in source_mix.document_rates(groups, targets).collect():
+        rates[r.source][r.size] = r.rate / source_mix.RATE_UNIT
+    for source, target in wanted.items():
+        assert sum(n * rates[source][n] for n in sizes[source]) == pytest.approx(target, rel=1e-5)
+        assert all(0 <= rate <= 3 for rate in rates[source].values())
+    # One exponent for all documents of a source, up to the limit.
+    assert math.log(rates["big"][300]) == pytest.approx(300 / 80 * math.log(rates["big"][80]), rel=1e-3)
+    assert rates["few"][max(sizes["few"])] > rates["few"][min(sizes["few"])] >= 1
+
+
 def test_capped_targets_share_the_rest_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 890)], "source string, size long")
     targets = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
