@@ -90,6 +90,12 @@ def word_first_use(spark: SparkSession, root: str) -> DataFrame:
     return C.word_history(lines, read_table(spark, root, "books"))
 
 
+def concept_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How often the corpus speaks of each concept of the lexicon, narrower concepts included."""
+    words = book_lines(spark, root).select(F.explode(extract_all("text", LETTER_RUN)).alias("word"))
+    return L.concept_frequency(words.groupBy(F.lower("word").alias("token")).agg(F.count(F.lit(1)).alias("n")), *_lexicon(spark, root))
+
+
 def book_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each book apart from the other books in its language."""
     words = book_lines(spark, root, "book_id").select("book_id", F.explode(extract_all("text", LETTER_RUN)).alias("word"))
@@ -327,3 +333,16 @@ k AS (SELECT *, round(2 * (n * ln(n / (nn * ((n + m) / (nn + mm))))
 SELECT book_id, rank::INTEGER AS rank, token, n::BIGINT AS n, m::BIGINT AS n_others, keyness
 FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY keyness DESC, token COLLATE "C") AS rank FROM k) WHERE rank <= 10
 """
+
+CONCEPT_FREQUENCY_SQL = f"""
+WITH RECURSIVE ids AS (SELECT DISTINCT synset_id FROM lex_synsets WHERE synset_id IS NOT NULL),
+w AS (SELECT lower(word) AS token, count(*) AS n FROM (SELECT unnest(regexp_extract_all(text, '\\p{{L}}+')) AS word FROM {_CLEAN}) GROUP BY ALL),
+s AS (SELECT DISTINCT lower(word) AS token, synset_id FROM lex_senses SEMI JOIN ids USING (synset_id)),
+own AS (SELECT synset_id, sum(n / m) AS n_own FROM w JOIN (SELECT *, count(*) OVER (PARTITION BY token) AS m FROM s) USING (token) GROUP BY ALL),
+up AS (SELECT synset_id, synset_id AS above FROM ids
+       UNION SELECT u.synset_id, parent_id FROM up u JOIN lex_hyponyms ON child_id = above WHERE parent_id IN (FROM ids)),
+t AS (SELECT above AS synset_id, sum(n_own) AS n_total FROM up JOIN own USING (synset_id) GROUP BY ALL)
+SELECT synset_id, coalesce(n_own, 0) AS n_own, coalesce(n_total, 0) AS n_total,
+       round(ln((SELECT sum(n_own) FROM own) / n_total), 6) AS information
+FROM ids LEFT JOIN own USING (synset_id) LEFT JOIN t USING (synset_id)
+"""

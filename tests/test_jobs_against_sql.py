@@ -52,6 +52,7 @@ CASES = [
     (corpus.word_positions, corpus.WORD_POSITIONS_SQL),
     (corpus.word_first_use, corpus.WORD_FIRST_USE_SQL),
     (corpus.book_keywords, corpus.BOOK_KEYWORDS_SQL),
+    (corpus.concept_frequency, corpus.CONCEPT_FREQUENCY_SQL),
     (cars.fill_missing_horsepower, cars.FILL_MISSING_HORSEPOWER_SQL),
     (graphs.film_series, graphs.FILM_SERIES_SQL),
     (graphs.import_cast_graph, graphs.IMPORT_CAST_GRAPH_SQL),
