@@ -9,7 +9,8 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordering import global_positions
@@ -23,10 +24,14 @@ BEST = 2000
 
 # Words coded together, phrase starts counted together, words whose phrases are merged in one task, and bytes split at once.
 BLOCK_WORDS = 1 << 22
-STRETCH_WORDS = 1 << 21
+STRETCH_WORDS = 1 << 20
 SHARD_WORDS = 1 << 21
 PART_BYTES = 1 << 22
 
+# Bits that tell which pairs of words are frequent (16 MB), and how far apart the bits of neighbouring first words are.
+PAIR_SLOTS = 1 << 27
+PAIR_STEP = 1_640_531_527
+
 # Ends a piece of text. UTF-8 never has this byte.
 BREAK = b"\xff"
 _TABLE = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 0x09 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -83,19 +88,42 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block long, lang string, words array<binary>, counts array<long>, tokens binary")
 
 
-def count_phrases(numbers: np.ndarray, longest: int) -> Iterator[Phrases]:
-    """Phrases of 2 to ``longest`` words in ``numbers``, none of them across a zero; one result for each length and stretch."""
+def pair_slot(left: np.ndarray | Column, right: np.ndarray | Column) -> np.ndarray | Column:
+    """The bit that stands for a pair of word numbers; other pairs may share it."""
+    return (left * PAIR_STEP + right) % PAIR_SLOTS
+
+
+def pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all ``numbers`` in ``pairs``, built by the executors in parts."""
+    slot = pair_slot(F.col("numbers")[0], F.col("numbers")[1]) + 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bitmap = np.zeros(PAIR_SLOTS // 8, np.uint8)
+    for part, bits in parts.collect():
+        at = (part - 1) * len(bits)
+        bitmap[at : at + len(bits)] = np.frombuffer(bits, np.uint8)
+    return bitmap
+
+
+def count_phrases(numbers: np.ndarray, shortest: int, longest: int, pairs: np.ndarray | None = None) -> Iterator[Phrases]:
+    """Phrases of ``shortest`` to ``longest`` words in ``numbers``; one result for each length and stretch.
+
+    None reaches across a zero, nor across two words whose bit isn't set in ``pairs``.
+    """
     for at in range(0, len(numbers), STRETCH_WORDS):
-        run = np.concatenate([numbers[at : at + STRETCH_WORDS + longest - 1], np.zeros(longest, np.int64)])
-        starts = np.flatnonzero(run[: min(STRETCH_WORDS, len(numbers) - at)])
+        run = np.append(numbers[at : at + STRETCH_WORDS + longest - 1], np.zeros(longest, numbers.dtype)).astype(np.int64)
+        linked = (run[:-1] > 0) & (run[1:] > 0)
+        if pairs is not None:
+            slots = pair_slot(run[:-1], run[1:])
+            linked &= (pairs[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+        starts = np.flatnonzero(linked[: min(STRETCH_WORDS, len(numbers) - at)])
         known, ranks = np.unique(run[starts], return_inverse=True)
         phrases = known[:, None]
         for length in range(2, longest + 1):
-            whole = run[starts + length - 1] > 0
+            whole = linked[starts + length - 2]
             starts, ranks = starts[whole], ranks[whole]
             keys, ranks, counts = np.unique(ranks << 32 | run[starts + length - 1], return_inverse=True, return_counts=True)
             phrases = np.column_stack([phrases[keys >> 32], keys & 0xFFFFFFFF])
-            if len(keys):
+            if len(keys) and length >= shortest:
                 yield Phrases(phrases, counts)
 
 
@@ -106,6 +134,9 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     a number and all others end a phrase. Every block of text fetches the
     numbers of its own words. Its phrases leave as quotient filters, one for
     each range of quotients, and each range is merged by a task of its own.
+    Pairs are counted first. Longer phrases are counted only where all their
+    pairs are frequent; a bitmap tells, and a pair that it wrongly takes for
+    frequent costs time but changes no count.
     """
     blocks = stored(coded_blocks(docs), "coded_words")
     counted = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
@@ -116,17 +147,21 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     total = words.agg(F.sum("a")).first()[0] or 0
     shard_bits = min(word_bits, (total // SHARD_WORDS).bit_length())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens, places, numbers in zip(*(batch.column(c) for c in ("tokens", "places", "numbers"))):
-                codes = np.frombuffer(tokens.as_buffer(), np.int32)
-                number = np.zeros(int(codes.max()) + 1, np.int64)
-                number[places.values.to_numpy() + 1] = numbers.values.to_numpy()
-                for phrases in count_phrases(number[codes], longest):
-                    # Numbers start from 1 here and from 0 in a filter.
-                    found = filters(Phrases(phrases.words - 1, phrases.counts), word_bits, shard_bits)
-                    rows = [{"shard": shard, "length": phrases.words.shape[1], **parts} for shard, parts in found]
-                    yield pa.RecordBatch.from_pylist(rows, filter_schema)
+    def counted_phrases(shortest: int, longest: int, pairs: Broadcast | None = None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for tokens, places, numbers in zip(*(batch.column(c) for c in ("tokens", "places", "numbers"))):
+                    codes = np.frombuffer(tokens.as_buffer(), np.int32)
+                    number = np.zeros(int(codes.max()) + 1, np.uint32)
+                    number[places.values.to_numpy() + 1] = numbers.values.to_numpy()
+                    for phrases in count_phrases(number[codes], shortest, longest, pairs and pairs.value):
+                        # Numbers start from 1 here and from 0 in a filter.
+                        found = filters(Phrases(phrases.words - 1, phrases.counts), word_bits, shard_bits)
+                        rows = [{"shard": shard, "length": phrases.words.shape[1], **parts} for shard, parts in found]
+                        yield pa.RecordBatch.from_pylist(rows, filter_schema)
+
+        found = coded.mapInArrow(count, columns).groupBy("shard", "length").applyInArrow(merge, "numbers array<long>, a long")
+        return stored(found, "phrase_counts")
 
     def merge(filters_of: pa.Table) -> pa.Table:
         shard, length = (filters_of.column(c)[0].as_py() for c in ("shard", "length"))
@@ -137,12 +172,15 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     filter_schema = pa.schema({"shard": pa.int64(), "length": pa.int64(), **{part: pa.binary() for part in PARTS}})
     places = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(numbered, ["lang", "word"])
     own = places.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("own"))
-    coded = blocks.select("block", "tokens").join(own, "block").select("tokens", F.col("own.place").alias("places"), F.col("own.number").alias("numbers"))
+    numbers = F.col("own.place").alias("places"), F.col("own.number").alias("numbers")
+    coded = stored(blocks.select("block", "tokens").join(own, "block").select("tokens", *numbers), "numbered_words")
     columns = ", ".join(["shard long", "length long", *[f"{part} binary" for part in PARTS]])
-    counts = coded.mapInArrow(count, columns).groupBy("shard", "length").applyInArrow(merge, "numbers array<long>, a long")
+    counts = counted_phrases(2, 2)
+    if longest > 2:
+        frequent = blocks.sparkSession.sparkContext.broadcast(pair_bitmap(counts))
+        counts = counts.unionByName(counted_phrases(3, longest, frequent))
     spelled = (
-        stored(counts, "phrase_counts")
-        .select("numbers", "a", F.posexplode("numbers").alias("place", "number"))
+        counts.select("numbers", "a", F.posexplode("numbers").alias("place", "number"))
         .join(numbered.select("number", "lang", F.col("word").cast("string").alias("word")), "number")
         .groupBy("numbers", "a")
         .agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
