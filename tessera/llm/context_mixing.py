@@ -360,8 +360,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``training``, ``n_tokens`` (words and the end),
     ``n_known`` (of them in training texts), ``train_tokens``, ``base_score``
-    (log10 probability under smoothed word frequencies) and ``score`` (log10
-    probability under the mixed contexts). Words are lower-cased (A-Z). Null
+    (log10 probability under smoothed word frequencies), ``score`` (log10
+    probability under the mixed contexts) and ``bits_per_byte``, the same as
+    code length for each byte of the text and its end. Words are lower-cased (A-Z). Null
     and empty texts are just an end. Repeated rows each get their result.
     """
     spark = docs.sparkSession
@@ -390,14 +391,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 ends = np.searchsorted(rows[rare], np.arange(last - first + 1)).astype(np.int32)
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), part.column("training"), pa.array(np.bincount(rows, minlength=last - first)), *map(pa.array, sums), pa.ListArray.from_arrays(ends, pa.array(unique[word[rare]]))],
-                    ["row", "doc_id", "training", "n_tokens", "score", "base", "known", "rare"],
+                    [part.column("row"), part.column("doc_id"), part.column("training"), part.column("n_bytes"), pa.array(np.bincount(rows, minlength=last - first)), *map(pa.array, sums), pa.ListArray.from_arrays(ends, pa.array(unique[word[rare]]))],
+                    ["row", "doc_id", "training", "n_bytes", "n_tokens", "score", "base", "known", "rare"],
                 )
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", "text", n_bytes.alias("n_bytes"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     partly = stored(
-        rows.mapInArrow(add_up, f"row long, doc_id {id_type}, training boolean, n_tokens long, score double, base double, known double, rare array<long>"), "text_scores"
+        rows.mapInArrow(add_up, f"row long, doc_id {id_type}, training boolean, n_bytes int, n_tokens long, score double, base double, known double, rare array<long>"), "text_scores"
     )
     rest = (
         partly.select("row", F.explode("rare").alias("key")).join(words, "key")
@@ -407,6 +409,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return partly.join(rest, "row", "left").select(
         "doc_id", "training", "n_tokens", whole("known").cast("long").alias("n_known"), F.lit(total or 0).cast("long").alias("train_tokens"),
         whole("base").alias("base_score"), whole("score").alias("score"),
+        (-whole("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

@@ -8,12 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.tables import read_table
 
 WINDOW_WORDS = 10
 
 # Windows that one search holds in memory; larger benchmarks are searched in several passes over the same rows.
 WINDOWS_AT_ONCE = 400_000
+# Passes that run side by side, each with its own windows in memory; the rows are written to disk between groups of them.
+BLOCKS_AT_ONCE = 4
 
 # Keeps digits, lower-cased letters and everything beyond ASCII; the rest separates words.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(256))
@@ -106,14 +109,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     windows, and the ``items`` they come from. A window is ``window_words``
     consecutive words of an item, or the whole of a shorter item. Null texts
     have no words. Items without an id can be hit but not named; repeated
-    items count once. Documents stay where they are: nothing is shuffled.
+    items count once. Documents stay where they are: nothing is shuffled. A
+    task's memory doesn't grow with the benchmark.
     """
     hits = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
     found = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.from_json(F.lit(None).cast("string"), f"struct<{hits}>").alias("hits"),
     )
-    for items in benchmark_blocks(benchmark, at_once):
+    for turn, items in enumerate(benchmark_blocks(benchmark, at_once)):
+        if turn and turn % BLOCKS_AT_ONCE == 0:
+            found = stored(found, "benchmark_hits")
         tables = docs.sparkSession.sparkContext.broadcast(searches(items, window_words))
 
         def run(batches: Iterator[pa.RecordBatch], tables=tables) -> Iterator[pa.RecordBatch]:

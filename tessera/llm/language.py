@@ -17,22 +17,34 @@ from .byte_words import BYTE_VALUES, STEP, STEP_BACK, Words, byte_table, find_wo
 
 # Documents of each language that the word lists are learnt from, about; all documents if there are fewer.
 DOCUMENTS_PER_LANGUAGE = 2000
-# Words and n-grams that the model keeps at most; each language has an equal share for its most frequent ones.
-MOST_ENTRIES = 1 << 19
+# Most frequent words and n-grams that the model keeps of each language.
+ENTRIES_PER_LANGUAGE = 1 << 16
 LONGEST_GRAM = 5
-# Languages that can be told apart at most, the most frequent first.
-MOST_LANGUAGES = 256
+# Languages of single words that are added up at once, about.
+ENTRIES_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 LETTER_WORDS = byte_table(bytes(b for b in range(0x80) if not chr(b).isalpha()))
 
 
 class Model(NamedTuple):
-    """``keys`` are sorted hashes of words and n-grams; ``scores`` their log frequencies, one column a language."""
+    """How much words and n-grams speak for each language.
+
+    ``keys`` are their sorted hashes, ``lengths`` their characters (0 for whole
+    words). The languages that have key ``i`` are those of the entries from
+    ``starts[i]`` to ``starts[i + 1]``; ``gains`` are their log frequencies
+    beside those of a language without it. The latter are in ``without``, with
+    a row for each length, so memory grows with the entries and not with
+    keys times languages.
+    """
 
     languages: list[str]
     keys: np.ndarray
-    scores: np.ndarray
+    lengths: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
+    without: np.ndarray
 
 
 def gram_hashes(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +71,18 @@ def unit_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
+def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, entries: int = ENTRIES_PER_LANGUAGE) -> Model:
     """Word and n-gram frequencies of each ``lang``, from about ``per_language`` documents with text.
 
     Each language starts from the frequencies in all languages, as if it had
     been seen with as many of those as the largest vocabulary has units. So a
-    language with little text has hardly an opinion of its own.
+    language with little text has hardly an opinion of its own. There may be
+    any number of languages; the model has room for the ``entries`` most
+    frequent units of each one, however many others there are.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    spoken = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
-    share = F.broadcast(spoken.select("lang", (per_language / F.col("n")).alias("share")))
+    # One row a language, so far smaller than the model that every task gets.
+    share = F.broadcast(known.groupBy("lang").agg((per_language / F.count(F.lit(1))).alias("share")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = known.select("doc_id", "lang", "text").join(share, "lang").where(F.coalesce(draw, F.lit(0)) < F.col("share")).select("lang", "text")
 
@@ -89,17 +103,19 @@ def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -
         totals[r.length, languages.index(r.lang)] = r.total
         vocabulary[r.length] = max(vocabulary[r.length, 0], r.distinct)
 
-    falling = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = units.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("units")).withColumn("upto", F.sum("units").over(falling))
-    least = upto.where(F.col("upto") <= MOST_ENTRIES // max(len(languages), 1)).groupBy("lang").agg(F.min("n").alias("least"))
-    frequent = units.join(F.broadcast(least), "lang").where("n >= least").select("key", "length").distinct()
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "length", "key")
+    frequent = units.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= entries).select("key", "length").distinct()
     kept = units.join(frequent, ["key", "length"], "left_semi").select("key", "length", "lang", "n").toArrow()
-    column = np.searchsorted(languages, kept.column("lang").to_numpy(zero_copy_only=False).astype(str)) if languages else np.zeros(0, int)
-    keys, row = np.unique(kept.column("key").to_numpy().view(np.uint64), return_inverse=True)
-    counts, lengths = np.zeros((len(keys), len(languages))), np.zeros(len(keys), int)
-    counts[row, column], lengths[row] = kept.column("n").to_numpy(), kept.column("length").to_numpy()
-    anywhere = counts.sum(axis=1, keepdims=True) / totals[lengths].sum(axis=1, keepdims=True)
-    return Model(languages, keys, np.log((counts + vocabulary[lengths] * anywhere) / (totals[lengths] + vocabulary[lengths])).astype(np.float32))
+    column = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
+    keys, row = np.unique(kept["key"].to_numpy().view(np.uint64), return_inverse=True)
+    lengths, n = np.zeros(len(keys), np.int8), kept["n"].to_numpy()
+    lengths[row] = kept["length"].to_numpy()
+    order = np.argsort(row, kind="stable")
+    starts = np.searchsorted(row[order], np.arange(len(keys) + 1))
+    anywhere = np.bincount(row, n, len(keys)) / totals.sum(axis=1)[lengths]
+    gains = np.log1p(n / (vocabulary[lengths, 0] * anywhere)[row])
+    without = -np.log(np.maximum(totals + vocabulary, 1))
+    return Model(languages, keys, lengths, starts, column[order].astype(np.int32), gains[order].astype(np.float32), without)
 
 
 def look_up(model: Model, hashes: np.ndarray) -> np.ndarray:
@@ -108,36 +124,60 @@ def look_up(model: Model, hashes: np.ndarray) -> np.ndarray:
     return np.where(model.keys[at] == hashes, at, -1) if len(model.keys) else np.full(len(hashes), -1)
 
 
-def word_scores(model: Model, words: Words, place: np.ndarray) -> np.ndarray:
-    """Log frequency in each language of the words at ``place``.
+def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some ranges in turn, each with the number of its range."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner]
+
+
+def word_units(model: Model, words: Words, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the words at ``place`` are judged by: place of the word, place in the model, and weight.
 
-    An unknown word has the mean of its longest n-grams that are known; if
-    not one is, it favours no language.
+    A known word stands for itself. An unknown one has the mean of its longest
+    n-grams that are known; if not one is, it favours no language.
     """
     at = look_up(model, words.hashes[place])
-    scores = np.where((at >= 0)[:, None], model.scores[at], 0)
-    unknown = np.flatnonzero(at < 0)
+    known, unknown = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+    parts = [(known, at[known], np.ones(len(known)))]
     for length in range(LONGEST_GRAM, 0, -1):
         if not len(unknown):
             break
         grams, owner = gram_hashes(words, place[unknown], length)
         at = look_up(model, grams)
         owner, at = owner[at >= 0], at[at >= 0]
-        known = np.bincount(owner, minlength=len(unknown))
-        for column in range(len(model.languages)):
-            scores[unknown, column] = np.bincount(owner, model.scores[at, column], len(unknown)) / np.maximum(known, 1)
-        unknown = unknown[known == 0]
-    return scores
+        grams_known = np.bincount(owner, minlength=len(unknown))
+        parts.append((unknown[owner], at, 1 / grams_known[owner]))
+        unknown = unknown[grams_known == 0]
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def log_frequencies(model: Model, words: Words, texts: int) -> np.ndarray:
+    """Sum of the log frequencies of each text's words, one column a language; what all languages share is left out."""
+    _, place, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    owner, unit, weight = word_units(model, words, place)
+    order = np.argsort(owner, kind="stable")
+    first = np.searchsorted(owner[order], np.arange(len(place) + 1))
+    pairs, times = np.unique(words.rows * max(len(place), 1) + word, return_counts=True)
+    text, word = np.divmod(pairs, max(len(place), 1))
+    pair, part = spread(first[word], np.diff(first)[word])
+    text, unit, amount = text[pair], unit[order][part], times[pair] * weight[order][part]
+
+    kinds, languages = len(model.without), len(model.languages)
+    sums = np.bincount(text * kinds + model.lengths[unit], amount, texts * kinds).reshape(texts, kinds) @ model.without
+    sizes = np.diff(model.starts)[unit]
+    blocks = (np.cumsum(sizes) - sizes) // ENTRIES_AT_ONCE
+    for some in np.split(np.arange(len(unit)), np.flatnonzero(np.diff(blocks)) + 1):
+        owner, entry = spread(model.starts[unit[some]], sizes[some])
+        cell = text[some][owner] * languages + model.columns[entry]
+        sums += np.bincount(cell, amount[some][owner] * model.gains[entry], texts * languages).reshape(texts, languages)
+    return sums
 
 
 def text_languages(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest language of each text as a place in the model's list, and its probability."""
     best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for first, last in slices(texts) if model.languages else ():
-        words = find_words(texts[first:last], LETTER_WORDS)
-        _, place, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-        by_word = word_scores(model, words, place)
-        sums = np.stack([np.bincount(words.rows, by_word[word, column], last - first) for column in range(len(model.languages))], 1)
+        sums = log_frequencies(model, find_words(texts[first:last], LETTER_WORDS), last - first)
         chances = np.exp(sums - sums.max(axis=1, keepdims=True))
         best[first:last] = sums.argmax(axis=1)
         score[first:last] = 1 / chances.sum(axis=1)

@@ -95,8 +95,8 @@ def document_rates(groups: DataFrame, targets: DataFrame, most: int = MOST_COPIE
     return groups.join(found, F.col("source").eqNullSafe(F.col("of")), "left").select(*groups.columns, F.coalesce(rate, F.lit(RATE_UNIT)).alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``copies`` of every document.
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, ``size`` in words, ``source_size``, ``target`` and ``copies`` of every document.
 
     Where a source has more words than its target, its longest documents go
     first; where it has fewer, they are repeated first. That changes the fewest
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     places.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "document_sizes")
+    sizes = stored(docs.select(*keys, "source", words.alias("size")), "document_sizes")
     placed = global_positions(sizes, [F.col("source").asc_nulls_last(), F.desc("size"), F.col("doc_id").asc_nulls_last()], "place")
     # Different sizes add up fast: a source of n words has fewer than sqrt(2 n) + 1 groups.
     groups = stored(placed.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")), "size_groups")
@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     upto = lambda n: F.shiftright(F.col("before") + n * F.col("rate") + RATE_UNIT // 2, RATE_BITS)
     rank = F.col("place") - F.col("first")
     return placed.join(rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size"))).select(
-        "doc_id", "size", "source_size", "target", (upto(rank + 1) - upto(rank)).cast("long").alias("copies")
+        *keys, "size", "source_size", "target", (upto(rank + 1) - upto(rank)).cast("long").alias("copies")
     )
 
 
@@ -136,3 +136,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def taken_words(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken`` of every document, repeats counted."""
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with their text and the number of ``copies``.
+
+    They keep all their columns, beside ``size``, ``source_size``, ``target``
+    and the words ``taken``, which replace columns of the same names.
+    Documents taken no time and those without words are left out.
+    Each repeated row has copies of its own.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix_rows")
+    mixed = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), keys=("row", "doc_id")).where("copies * size > 0")
+    found = {c: F.col(c) for c in ("size", "source_size", "target", "copies")} | {"taken": F.col("copies") * F.col("size")}
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in found]
+    return rows.join(mixed.drop("doc_id"), "row").select(*kept, *[column.alias(c) for c, column in found.items()])

@@ -151,6 +151,17 @@ def test_mix_meets_targets_and_copies_at_most_three_times(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
+def test_training_mix_returns_texts_and_copies(spark):
+    docs = documents(spark, [*map(prose, range(90)), None, ""], lambda i: None if i % 9 == 0 else f"s{i % 4}").withColumn("size", F.lit("own"))
+    docs = docs.union(docs.where("doc_id < 9"))
+    mixed, plain = source_mix.training_mix(docs), source_mix.taken_words(docs)
+    assert mixed.columns == [*[c for c in docs.columns if c != "size"], "size", "source_size", "target", "copies", "taken"]
+    rows = mixed.collect()
+    assert all(r.text == prose(r.doc_id) and r.copies > 0 and r.taken == r.copies * len(r.text.split()) for r in rows)
+    assert Counter((r.doc_id, r.taken) for r in rows) == Counter((r.doc_id, r.taken) for r in plain.collect() if r.taken)
+    assert source_mix.training_mix(docs.limit(0)).count() == 0
+
+
 def test_rates_meet_targets_and_follow_the_size(spark):
     draw = random.Random(3)
     sizes = {"big": [draw.choice([0, 5, 80, 300, 40_000]) for _ in range(700)], None: [1, 1, 9, 200], "few": [draw.randint(1, 900) for _ in range(60)], "none": [0, 0]}
@@ -186,6 +197,8 @@ def test_text_probability_counts_and_sums_to_one(spark):
             base = sum(np.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(seen[w] > 0 for w in words), total)
             assert r.base_score == pytest.approx(base) and r.score < 0
+            size = len((texts[r.doc_id] or "").encode()) + 1
+            assert 2 ** (-r.bits_per_byte * size) == pytest.approx(10**r.score)
     counts = {b"tea": 9, b"ten": 4, b"\n": 3}
     following = [b"te" + bytes([b]) for b in range(256)]
     words = [(i, bytearray(w), counts.get(w, 0), 1) for i, w in enumerate({*counts, *following, b"te"})]
@@ -220,6 +233,32 @@ def test_a_language_of_one_short_document_takes_no_other_texts(spark):
     assert found == {i: "en" if i else "nl" for i in range(41)}
 
 
+def test_hundreds_of_languages_are_told_apart(spark):
+    # Made-up languages, each with its own few syllables.
+    draw = random.Random(9)
+    syllables = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for _ in range(300)]
+    say = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=draw.randint(1, 3))) for _ in range(40))
+    docs = documents(spark, [say(i % 300) for i in range(1200)]).withColumn("lang", F.format_string("x%03d", F.col("doc_id") % 300))
+    model = language.fit_languages(docs.where("doc_id < 900"), entries=50)
+    assert len(model.languages) == 300
+    assert language.detect_languages(docs, model).join(docs, "doc_id").where("lang_pred = lang").count() > 1190
+
+
+def test_word_frequencies_match_brute_force(spark):
+    # Made up; no word of the texts is unknown, so n-grams don't matter.
+    texts = {"en": "the cat and the dog", "nl": "de kat en de hond and", "fr": "le chat et le chien"}
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    seen = {lang: Counter(t.split()) for lang, t in texts.items()}
+    everywhere, most = sum(seen.values(), Counter()), max(map(len, seen.values()))
+    for r in language.detect_languages(docs, model).collect():
+        chance = {
+            lang: math.prod((n[w] + most * everywhere[w] / everywhere.total()) / (n.total() + most) for w in texts[list(texts)[r.doc_id]].split())
+            for lang, n in seen.items()
+        }
+        assert r.lang_pred == max(chance, key=chance.get) and r.score == pytest.approx(max(chance.values()) / sum(chance.values()), rel=1e-4)
+
+
 def test_models_take_odd_and_missing_rows(spark):
     docs = documents(spark, TEXTS)
     labels = spark.createDataFrame([(8, 1), (9, None), (99, 0)], "doc_id long, quality int")
@@ -239,4 +278,4 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
         docs = stage(spark, docs, sf_dir)
         assert docs.columns == columns
     mixed = corpus_pipeline.run(spark, sf_dir)
-    assert 0.5 * before < mixed.count() < before
+    assert 0.5 * before < mixed.agg(F.sum("copies")).first()[0] and mixed.where("text IS NULL OR copies < 1").count() == 0
