@@ -10,7 +10,7 @@ from tessera.llm.decontaminate import without_benchmark_text
 from tessera.llm.personal_data import redact_personal_data
 from tessera.llm.quality_model import good_documents
 from tessera.llm.simhash import without_near_duplicates
-from tessera.llm.source_mix import taken_words
+from tessera.llm.source_mix import training_mix
 from tessera.session import stored
 from tessera.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return taken_words(docs)
+    return training_mix(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
