@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ..functions.text import LETTER_RUN, MODAL_VERBS, WORD, extract_all
 from ..operators import corpus as C
 from ..operators import lexicon as L
+from ..operators import likeness
 from ..operators.words import top_slice
-from ..session import materialize, work_dir
+from ..session import materialize, stored, work_dir
 from ..sources.files import folder_names
 from ..sources.tables import book_lines, read_table
 
@@ -96,12 +97,25 @@ def concept_frequency(spark: SparkSession, root: str) -> DataFrame:
     return L.concept_frequency(words.groupBy(F.lower("word").alias("token")).agg(F.count(F.lit(1)).alias("n")), *_lexicon(spark, root))
 
 
+def _book_words(spark: SparkSession, root: str) -> DataFrame:
+    words = book_lines(spark, root, "book_id").select("book_id", F.explode(extract_all("text", LETTER_RUN)).alias("word"))
+    return words.groupBy("book_id", F.lower("word").alias("token")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def book_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each book apart from the other books in its language."""
-    words = book_lines(spark, root, "book_id").select("book_id", F.explode(extract_all("text", LETTER_RUN)).alias("word"))
-    counts = words.groupBy("book_id", F.lower("word").alias("token")).agg(F.count(F.lit(1)).alias("n"))
     langs = read_table(spark, root, "book_lines").groupBy("book_id").agg(F.min("lang").alias("lang"))
-    return C.keywords(counts, langs, k)
+    return C.keywords(_book_words(spark, root), langs, k)
+
+
+def similar_books(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` books whose vocabulary is most like each book's own, as reading suggestions."""
+    return likeness.similar_books(stored(_book_words(spark, root), "book_words"), k)
+
+
+def author_attribution(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The likely author of every book, by its use of the ``k`` most frequent words; known authors show how far to trust it."""
+    return likeness.likely_authors(stored(_book_words(spark, root), "book_words"), read_table(spark, root, "books"), k)
 
 
 def corpus_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -346,3 +360,34 @@ SELECT synset_id, coalesce(n_own, 0) AS n_own, coalesce(n_total, 0) AS n_total,
        round(ln((SELECT sum(n_own) FROM own) / n_total), 6) AS information
 FROM ids LEFT JOIN own USING (synset_id) LEFT JOIN t USING (synset_id)
 """
+
+_BOOK_WORDS = f"""
+c AS (SELECT book_id, token, count(*) AS n
+      FROM (SELECT book_id, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) AS token FROM {_CLEAN}) GROUP BY ALL)
+"""
+
+SIMILAR_BOOKS_SQL = f"""
+WITH {_BOOK_WORDS},
+w AS (SELECT book_id, token, n * ln((SELECT count(DISTINCT book_id) FROM c) / count(*) OVER (PARTITION BY token)) AS weight FROM c),
+l AS (SELECT book_id, sqrt(sum(weight * weight)) AS length FROM w GROUP BY book_id HAVING length > 0),
+s AS (SELECT a.book_id, b.book_id AS other_id, sum(a.weight * b.weight) AS product
+      FROM w a JOIN w b ON a.token = b.token AND a.book_id <> b.book_id GROUP BY ALL),
+r AS (SELECT s.book_id, other_id, round(product / (a.length * b.length), 6) AS similarity
+      FROM s JOIN l a ON a.book_id = s.book_id JOIN l b ON b.book_id = other_id)
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, other_id)::INTEGER AS rank, other_id, similarity
+FROM r WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
+AUTHOR_ATTRIBUTION_SQL = f"""
+WITH {_BOOK_WORDS},
+m AS (SELECT token FROM c GROUP BY token ORDER BY sum(n) DESC, token COLLATE "C" LIMIT 100),
+b AS (SELECT book_id, author, sum(n) AS total FROM c LEFT JOIN books USING (book_id) GROUP BY ALL),
+s AS (SELECT book_id, author, token, coalesce(n, 0) / total AS share FROM b CROSS JOIN m LEFT JOIN c USING (book_id, token)),
+z AS (SELECT book_id, author, token,
+             CASE WHEN max(share) OVER t > min(share) OVER t THEN (share - avg(share) OVER t) / stddev_pop(share) OVER t ELSE 0 END AS score
+      FROM s WINDOW t AS (PARTITION BY token)),
+p AS (SELECT b.book_id, z.author, token, avg(score) AS mean FROM b JOIN z ON z.book_id <> b.book_id WHERE z.author IS NOT NULL GROUP BY ALL),
+d AS (SELECT p.book_id, p.author, round(avg(abs(score - mean)), 6) AS distance FROM p JOIN z ON z.book_id = p.book_id AND z.token = p.token GROUP BY ALL)
+SELECT b.book_id, b.author, d.author AS likely_author, distance FROM b LEFT JOIN d ON d.book_id = b.book_id
+QUALIFY row_number() OVER (PARTITION BY b.book_id ORDER BY distance, d.author COLLATE "C") = 1
+"""

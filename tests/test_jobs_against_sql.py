@@ -53,6 +53,8 @@ CASES = [
     (corpus.word_first_use, corpus.WORD_FIRST_USE_SQL),
     (corpus.book_keywords, corpus.BOOK_KEYWORDS_SQL),
     (corpus.concept_frequency, corpus.CONCEPT_FREQUENCY_SQL),
+    (corpus.similar_books, corpus.SIMILAR_BOOKS_SQL),
+    (corpus.author_attribution, corpus.AUTHOR_ATTRIBUTION_SQL),
     (cars.fill_missing_horsepower, cars.FILL_MISSING_HORSEPOWER_SQL),
     (graphs.film_series, graphs.FILM_SERIES_SQL),
     (graphs.import_cast_graph, graphs.IMPORT_CAST_GRAPH_SQL),
