@@ -8,15 +8,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
 
-# Books (or authors) of a block, about.
+# Books (or authors) of a block, about, while there are few.
 BOOKS_IN_BLOCK = 64
-# Words whose weights are multiplied at once.
-WORDS_AT_ONCE = 1 << 16
+# More books make these blocks larger, up to so many books or words of books in each.
+BLOCKS = 8
+MOST_BOOKS = 1 << 12
+MOST_WORDS = 1 << 23
+# Products and cells worked on at once.
+CELLS = 1 << 22
+# Adding one product to its pair of books takes as long as so many cells of a matrix product.
+PRODUCT_CELLS = 256
 
 
 def block_of(key: str, blocks: int) -> Column:
@@ -27,40 +34,71 @@ def rounded(values: np.ndarray) -> np.ndarray:
     return np.floor(values * 1e6 + 0.5) / 1e6
 
 
+def block_count(books: int, words: int, in_block: int = BOOKS_IN_BLOCK) -> int:
+    """Into how many blocks to deal ``books`` with ``words`` different words each, summed up.
+
+    Every book is sent once for each block, so their number only grows once blocks are as large as a task can hold.
+    """
+    return max(min(books // in_block + 1, BLOCKS), books // MOST_BOOKS + 1, words // MOST_WORDS + 1)
+
+
 def word_weights(counts: DataFrame) -> DataFrame:
-    """``(book_id, word, weight)`` from ``(book_id, token, n)``: tf-idf weights, scaled to length one in each book.
+    """``(book_id, words, weights)`` from ``(book_id, token, n)``: tf-idf weights, scaled to length one in each book.
 
-    ``word`` is a number that stands for the token. Words of every book have
-    no weight and are left out.
+    ``words`` are numbers that stand for the tokens. Words of every book have
+    no weight and are left out. Those of a single book count for its length
+    only, as no other book can share them.
     """
     spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("books")).withColumn("word", F.monotonically_increasing_id())
     books = counts.select("book_id").distinct().count()
     rarity = F.log(F.lit(float(books)) / F.col("books"))
-    weighted = counts.join(stored(spread, "word_books").where(F.col("books") < books), "token").select("book_id", "word", (F.col("n") * rarity).alias("weight"))
-    weighted = stored(weighted, "word_weights")
-    lengths = weighted.groupBy("book_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return weighted.join(lengths, "book_id").select("book_id", "word", (F.col("weight") / F.col("length")).alias("weight"))
+    known = stored(spread, "word_books").where(F.col("books") < books)
+    weighted = counts.where(F.col("book_id").isNotNull()).join(known, "token").select("book_id", "word", "books", (F.col("n") * rarity).alias("weight"))
+    shared = F.collect_list(F.when(F.col("books") > 1, F.struct("word", "weight")))
+    own = weighted.groupBy("book_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), F.sort_array(shared).alias("own"))
+    return own.select("book_id", F.col("own.word").alias("words"), F.transform("own.weight", lambda w: w / F.col("length")).alias("weights"))
+
 
+def entries(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of each word, ``n`` of them, one word after the other."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
-def cosines(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The books of two tables of word weights, and the cosine of each pair."""
-    shared = np.intersect1d(left["word"].to_numpy(), right["word"].to_numpy())
+
+def cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The cosine of each book of ``left`` with each of ``right``.
+
+    Words that many books use are multiplied as matrices. For all others only
+    the pairs of books that share them are visited.
+    """
     sides = []
     for table in (left, right):
-        books, row = np.unique(table["book_id"].to_numpy(), return_inverse=True)
-        words = table["word"].to_numpy()
-        order = np.argsort(words)
-        order = order[np.isin(words[order], shared)]
-        sides.append((books, row[order], np.searchsorted(shared, words[order]), table["weight"].to_numpy()[order]))
-    found = np.zeros((len(sides[0][0]), len(sides[1][0])))
-    for first in range(0, len(shared), WORDS_AT_ONCE):
-        parts = []
-        for books, row, column, weight in sides:
-            some = slice(*np.searchsorted(column, [first, first + WORDS_AT_ONCE]))
-            parts.append(np.zeros((len(books), min(WORDS_AT_ONCE, len(shared) - first))))
-            parts[-1][row[some], column[some] - first] = weight[some]
+        words, weights = (pc.list_flatten(table[c]).to_numpy() for c in ("words", "weights"))
+        order = np.argsort(words, kind="stable")
+        books = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
+        sides.append((*np.unique(words[order], return_index=True, return_counts=True), books[order], weights[order]))
+    _, *places = np.intersect1d(sides[0][0], sides[1][0], assume_unique=True, return_indices=True)
+    (first, n, books, weights), (other_first, other_n, other_books, other_weights) = (
+        (first[at], n[at], books, weights) for (_, first, n, books, weights), at in zip(sides, places)
+    )
+    found = np.zeros((len(left), len(right)))
+    products = n * other_n
+    often = products * PRODUCT_CELLS > found.size
+
+    rare = np.flatnonzero(~often)
+    for some in np.split(rare, np.flatnonzero(np.diff(np.cumsum(products[rare]) // CELLS)) + 1):
+        word, nth = np.repeat(some, products[some]), entries(np.zeros(len(some), np.int64), products[some])
+        ours, theirs = first[word] + nth // other_n[word], other_first[word] + nth % other_n[word]
+        np.add.at(found.reshape(-1), books[ours] * len(right) + other_books[theirs], weights[ours] * other_weights[theirs])
+
+    frequent, step = np.flatnonzero(often), CELLS // sum(found.shape) + 1
+    for at in range(0, len(frequent), step):
+        some, parts = frequent[at : at + step], []
+        for size, (start, count, rows, values) in zip(found.shape, ((first, n, books, weights), (other_first, other_n, other_books, other_weights))):
+            chosen = entries(start[some], count[some])
+            parts.append(np.zeros((size, len(some))))
+            parts[-1][rows[chosen], np.repeat(np.arange(len(some)), count[some])] = values[chosen]
         found += parts[0] @ parts[1].T
-    return sides[0][0], sides[1][0], rounded(found)
+    return found
 
 
 def similar_books(counts: DataFrame, k: int = 10, in_block: int = BOOKS_IN_BLOCK) -> DataFrame:
@@ -70,17 +108,20 @@ def similar_books(counts: DataFrame, k: int = 10, in_block: int = BOOKS_IN_BLOCK
     with none are left out, and equal ones rank by the other book's id.
     """
     weights = stored(word_weights(counts), "book_weights")
-    blocks = weights.select("book_id").distinct().count() // in_block + 1
-    dealt = weights.withColumn("block", block_of("book_id", blocks))
-    # Each pair of blocks meets once, at the lower and the higher number.
-    lower = dealt.withColumn("low", F.col("block")).withColumn("high", F.explode(F.sequence("block", F.lit(blocks - 1))))
-    higher = dealt.withColumn("high", F.col("block")).withColumn("low", F.explode(F.sequence(F.lit(0), "block")))
-
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+    books, words = weights.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    blocks = block_count(books, words, in_block)
+    own, every = block_of("book_id", blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    # Each pair of blocks meets once, at the lower and the higher number. A block meets itself without a second copy.
+    lower = weights.select("*", own.alias("low"), every.alias("high")).where("low <= high")
+    higher = weights.select("*", own.alias("high"), every.alias("low")).where("low < high")
+
+    def best(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
+        same = key[0] == key[1]
+        right = left if same else right
         if len(left) and len(right):
-            books, others, found = cosines(left, right)
-            same = left["block"][0] == right["block"][0]
+            books, others, found = left["book_id"].to_numpy(), right["book_id"].to_numpy(), cosines(left, right)
+            found = rounded(np.maximum(found, found.T) if same else found)
             for ours, theirs, values in [(books, others, found), (others, books, found.T)][: 1 if same else 2]:
                 for book, row in zip(ours, values):
                     near = np.flatnonzero((row > 0) & (theirs != book))

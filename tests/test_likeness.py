@@ -2,7 +2,11 @@
 
 import random
 
-from tessera.operators.likeness import likely_authors, similar_books
+import numpy as np
+import pyarrow as pa
+
+from tessera.operators import likeness
+from tessera.operators.likeness import block_count, likely_authors, similar_books
 
 
 def counts(spark, books=30):
@@ -30,3 +34,19 @@ def test_an_author_of_one_book_is_not_its_own_proof(spark):
     found = {r.book_id: r.likely_author for r in likely_authors(counts(spark, 3), books, 20).collect()}
     assert found == {0: "only", 1: None, 2: "only", 3: "only"}
     assert likely_authors(counts(spark).limit(0), books).count() == 0
+
+
+def test_more_books_are_not_sent_more_often():
+    assert block_count(600, 3_000_000) == block_count(6000, 30_000_000) == 8
+    assert block_count(1, 5) == 1
+    assert block_count(400_000, 2_000_000_000) > 200
+
+
+def test_rare_and_frequent_words_give_the_same_cosines(monkeypatch):
+    draw = np.random.default_rng(3)
+    dense = [draw.random((size, 40)) * (draw.random((size, 40)) < draw.random(40) ** 3) for size in (30, 20)]
+    tables = [pa.table({"words": [np.flatnonzero(row) for row in side], "weights": [row[row > 0] for row in side]}) for side in dense]
+    for product_cells in (0, 4, 1 << 20):
+        monkeypatch.setattr(likeness, "PRODUCT_CELLS", product_cells)
+        monkeypatch.setattr(likeness, "CELLS", 100)
+        assert np.allclose(likeness.cosines(*tables), dense[0] @ dense[1].T)
