@@ -12,6 +12,21 @@ from ..session import stored, work_dir
 from ..sources.tables import book_lines, read_table
 
 
+# Bytes of text whose word pairs one task counts.
+TEXT_IN_TASK = 1 << 22
+
+
+def _counts_in_books(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
+    """``n`` of each different row of ``pairs``, which have a ``book_id``.
+
+    Most pairs of a book are rare, so a count before the shuffle would fill
+    memory and save little. The number of tasks follows the size of the
+    text, so that no task has more to count in a larger corpus.
+    """
+    size = read_table(spark, root, "book_lines").agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return pairs.repartition(size // TEXT_IN_TASK + 1, *pairs.columns).groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _counts(spark: SparkSession, root: str) -> DataFrame:
     return B.bigram_count(book_lines(spark, root))
 
@@ -39,8 +54,8 @@ def bigram_first_by_key(spark: SparkSession, root: str, k: int = 20) -> DataFram
 def collocations(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The set phrases of each language: the ``k`` word pairs that stand together far more often than chance would have it."""
     langs = read_table(spark, root, "book_lines").groupBy("book_id").agg(F.min("lang").alias("lang"))
-    in_books = B.spoken_pairs(book_lines(spark, root, "book_id"), ["book_id"]).groupBy("book_id", "first", "second").agg(F.count(F.lit(1)).alias("n"))
-    counts = in_books.join(langs, "book_id").groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+    in_books = _counts_in_books(spark, root, B.spoken_pairs(book_lines(spark, root, "book_id"), ["book_id"]))
+    counts = in_books.join(F.broadcast(langs), "book_id").groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
     return B.strongest_pairs(stored(counts, "pair_counts"), "lang", k)
 
 
@@ -57,9 +72,10 @@ def bigram_search(spark: SparkSession, root: str, needle: str = "heaven") -> Dat
 def bigram_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each bigram's share of all bigram occurrences of its book, for comparing the phrasing of books."""
     found = B.bigrams(book_lines(spark, root, "book_id"), ("book_id",))
-    counts = stored(found.groupBy("book_id", "bigram").agg(F.count(F.lit(1)).alias("n")), "book_bigrams")
+    counts = stored(_counts_in_books(spark, root, found), "book_bigrams")
     totals = counts.groupBy("book_id").agg(F.sum("n").alias("n_total"))
-    return counts.join(totals, "book_id").withColumn("rate", F.col("n") / F.col("n_total")).select(
+    # One total for each book goes to all tasks, so the pairs of a huge book stay where they are.
+    return counts.join(F.broadcast(totals), "book_id").withColumn("rate", F.col("n") / F.col("n_total")).select(
         "book_id", "bigram", "n", "n_total", "rate"
     )
 

@@ -29,3 +29,18 @@ def test_book_filter_and_columns_reach_the_scan(spark, data_dir):
 def test_letter_counts_do_not_explode_characters(spark, data_dir):
     plan = plan_of(letters.letter_count(spark, f"{data_dir}/sf0.001"))
     assert "Generate explode(split" not in plan
+
+
+def test_pairs_of_a_huge_book_are_not_brought_together(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(pairs.bigram_rates(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tasks_that_count_pairs_follow_the_size_of_the_text(spark, data_dir, monkeypatch):
+    rows = spark.range(100).selectExpr("id % 3 AS book_id", "id % 2 AS pair")
+    monkeypatch.setattr(pairs, "TEXT_IN_TASK", 1000)
+    found = pairs._counts_in_books(spark, f"{data_dir}/sf0.001", rows)
+    assert found.rdd.getNumPartitions() > 20 and sorted(r.n for r in found.collect()) == [16, 16, 17, 17, 17, 17]
