collocations: count pairs once per language, score only likely ones

Symptom: collocations shuffled every word pair four times: by book, by language, and by each of its two words.
Evidence: the profiler, 0.05 GB of book lines: 852 MB of shuffle written and read, 2245 JVM CPU seconds a GB. The joins with the counts of first and second words sorted all 4.5 million different pairs.
Fix: Lines get their language before pairs are made, and parts of the text are counted before the shuffle. The counts of common words give the highest score a pair can have; only pairs that can reach the k-th best are joined with the counts of all words. The results are the same.
Effect: at 1 GB of input CPU 1181 -> 1032 s, shuffle 7.34 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.87 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 773 -> 404 MB; at 6 GB of input CPU 6204 -> 4163 s, shuffle 40.31 -> 28.37 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 9.10 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 873 -> 772 MB; with hot keys, at 1 GB of input CPU 1363 -> 981 s, shuffle 7.34 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.87 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 773 -> 404 MB.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 
+# Words with more than this share of a group's pairs are common; a group has at most 10,000 of them.
+COMMON_SHARE = 1e-4
+
 
 def line_bigrams(words: Column) -> Column:
     """``a-b`` for each two consecutive words of one line, unless ``a`` ends with a full stop."""
@@ -73,19 +76,36 @@ def strongest_pairs(counts: DataFrame, by: str, k: int = 100) -> DataFrame:
     ``counts`` has ``(by, first, second, n)``; null is a group of its own. The
     score is the log-likelihood ratio of the pair's two-by-two table, rounded
     to four decimals; equal ones rank by first, then second word.
+
+    Only pairs that can be among the best are joined with the counts of all
+    words. The more often its words stand apart, the lower a pair scores, so
+    the counts of common words alone rule out most pairs.
     """
     pairs = counts.withColumn("g", F.struct(by))
     starts = pairs.groupBy("g", "first").agg(F.sum("n").alias("r"))
     ends = pairs.groupBy("g", "second").agg(F.sum("n").alias("c"))
-    sizes = starts.groupBy("g").agg(F.sum("r").cast("double").alias("all"))
-    n, r, c, total = (F.col(x) for x in ("n", "r", "c", "all"))
-    cells = ((n, r, c), (r - n, r, total - c), (c - n, total - r, c), (total - r - c + n, total - r, total - c))
+    sizes = F.broadcast(pairs.groupBy("g").agg(F.sum("n").cast("double").alias("all")))
+    n, total = F.col("n"), F.col("all")
     part = lambda x, row, column: F.when(x > 0, x * F.log(x * total / (row * column))).otherwise(0.0)
-    scored = (
-        pairs.join(starts, ["g", "first"]).join(ends, ["g", "second"]).join(F.broadcast(sizes), "g")
-        .where(n * total > r.cast("double") * c)
-        .withColumn("score", F.round(2 * sum((part(*cell) for cell in cells[1:]), part(*cells[0])), 4))
-    )
-    order = Window.partitionBy("g").orderBy(F.desc("score"), "first", "second")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(by, "rank", "first", "second", "n", "score")
+
+    def score(r: Column, c: Column) -> Column:
+        cells = ((r - n, r, total - c), (c - n, total - r, c), (total - r - c + n, total - r, total - c))
+        return F.round(2 * sum((part(*cell) for cell in cells), part(n, r, c)), 4)
+
+    def best(some: DataFrame) -> DataFrame:
+        r, c = F.col("r"), F.col("c")
+        joined = some.join(starts, ["g", "first"]).join(ends, ["g", "second"])
+        scored = joined.where(n * total > r.cast("double") * c).withColumn("score", score(r, c))
+        order = Window.partitionBy("g").orderBy(F.desc("score"), "first", "second")
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def common(words: DataFrame, word: str, count: str) -> DataFrame:
+        return F.broadcast(words.join(sizes, "g").where(F.col(count) > total * COMMON_SHARE).select("g", word, F.col(count).alias(f"common_{count}")))
+
+    known = pairs.join(sizes, "g").join(common(starts, "first", "r"), ["g", "first"], "left").join(common(ends, "second", "c"), ["g", "second"], "left")
+    # The k-th best of some repeated pairs: at least k pairs score as high.
+    least = best(known.where(F.col("common_r").isNull() & (n > 1))).where(F.col("rank") == k).select("g", F.col("score").alias("least"))
+    highest = score(F.coalesce("common_r", n), F.coalesce("common_c", n))
+    # One point is more than the logarithms are ever rounded by.
+    able = known.join(F.broadcast(least), "g", "left").where(F.col("least").isNull() | (highest > F.col("least") - 1))
+    return best(able).select(by, "rank", "first", "second", "n", "score")

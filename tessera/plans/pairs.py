@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ from ..sources.tables import book_lines, read_table
 TEXT_IN_TASK = 1 << 22
 
 
-def _counts_in_books(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
-    """``n`` of each different row of ``pairs``, which have a ``book_id``.
+def _counts_in_books(spark: SparkSession, root: str, rows: DataFrame, find: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``n`` of each different row of ``rows``, which are the word pairs of single books.
 
     Most pairs of a book are rare, so a count before the shuffle would fill
-    memory and save little. The number of tasks follows the size of the
-    text, so that no task has more to count in a larger corpus.
+    memory and save little. With ``find``, ``rows`` are lines and it makes the
+    pairs. These may be counted over many books, where some are very frequent,
+    so each part of the text is counted before the shuffle. The number of
+    tasks follows the size of the text, so that no task has more to count in a
+    larger corpus.
     """
     size = read_table(spark, root, "book_lines").agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return pairs.repartition(size // TEXT_IN_TASK + 1, *pairs.columns).groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n"))
+    tasks = size // TEXT_IN_TASK + 1
+    pairs = find(rows.repartition(tasks, "line_id")) if find else rows.repartition(tasks, *rows.columns)
+    return pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +61,8 @@ def bigram_first_by_key(spark: SparkSession, root: str, k: int = 20) -> DataFram
 def collocations(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The set phrases of each language: the ``k`` word pairs that stand together far more often than chance would have it."""
     langs = read_table(spark, root, "book_lines").groupBy("book_id").agg(F.min("lang").alias("lang"))
-    in_books = _counts_in_books(spark, root, B.spoken_pairs(book_lines(spark, root, "book_id"), ["book_id"]))
-    counts = in_books.join(F.broadcast(langs), "book_id").groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+    lines = book_lines(spark, root, "book_id").join(F.broadcast(langs), "book_id")
+    counts = _counts_in_books(spark, root, lines, lambda part: B.spoken_pairs(part, ["lang"]))
     return B.strongest_pairs(stored(counts, "pair_counts"), "lang", k)
 
 

@@ -44,3 +44,11 @@ def test_tasks_that_count_pairs_follow_the_size_of_the_text(spark, data_dir, mon
     monkeypatch.setattr(pairs, "TEXT_IN_TASK", 1000)
     found = pairs._counts_in_books(spark, f"{data_dir}/sf0.001", rows)
     assert found.rdd.getNumPartitions() > 20 and sorted(r.n for r in found.collect()) == [16, 16, 17, 17, 17, 17]
+
+
+def test_pairs_of_all_books_are_counted_in_parts_of_the_text_first(spark, data_dir, monkeypatch):
+    lines = spark.range(100).selectExpr("id AS line_id", "if(id % 2 = 0, 'en', null) AS lang")
+    monkeypatch.setattr(pairs, "TEXT_IN_TASK", 1000)
+    found = pairs._counts_in_books(spark, f"{data_dir}/sf0.001", lines, lambda part: part.select("lang"))
+    parts = int(plan_of(found).split("hashpartitioning(line_id")[1].split(", ")[1].split(")")[0])
+    assert parts > 20 and "partial_count" in plan_of(found) and sorted(r.n for r in found.collect()) == [50, 50]

@@ -1,7 +1,11 @@
 """Sources, sinks and the smaller operators, round-tripped on hand-made rows."""
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import functions as F
 
+from tessera.operators import bigrams as B
 from tessera.operators import graph as G
 from tessera.operators import letters as LT
 from tessera.operators import tabular as TB
@@ -59,3 +63,28 @@ def test_add_vertices_and_edges_check_both_ends(spark):
                          "eid bigint, s string, d string, role string")
     e = G.add_edges(v, empty_e, links, "s", "d", "ACTS_IN", "eid", ["role"])
     assert sorted(r.edge_id for r in e.collect()) == [1, 3]
+
+
+def test_strongest_pairs_are_found_among_very_many_of_common_words(spark):
+    pairs = {("of", "the"): 900_000, ("in", "the"): 300_000, ("the", "old"): 400_000}
+    pairs |= {(f"a{i}", f"b{i % 7}"): 2 + i for i in range(12)} | {(f"c{i}", "the"): 1 + i % 3 for i in range(40)} | {("of", f"d{i}"): 1 for i in range(40)}
+    r, c, total = Counter(), Counter(), sum(pairs.values())
+    for (a, b), n in pairs.items():
+        r[a] += n
+        c[b] += n
+
+    def score(a, b, n):
+        x, y = r[a], c[b]
+        cells = ((n, x, y), (x - n, x, total - y), (y - n, total - x, y), (total - x - y + n, total - x, total - y))
+        return round(2 * sum(v * log(v * total / (row * column)) for v, row, column in cells if v), 2)
+
+    best = sorted((-score(a, b, n), a, b, n) for (a, b), n in pairs.items() if n * total > r[a] * c[b])
+    groups = [("en", *pair, n) for pair, n in pairs.items()] + [(None, *pair, n) for pair, n in pairs.items()] + [("fr", "tout", "seul", 1), ("fr", "le", "tout", 2)]
+    counts = spark.createDataFrame(groups, "lang string, first string, second string, n bigint")
+    for k in (3, 8, 500):
+        found = B.strongest_pairs(counts, "lang", k).collect()
+        for lang in ("en", None):
+            rows = sorted((x for x in found if x.lang == lang), key=lambda x: x.rank)
+            assert [(x.first, x.second, x.n) for x in rows] == [(a, b, n) for _, a, b, n in best[:k]]
+            assert all(abs(x.score + s) < 0.02 for x, (s, *_) in zip(rows, best, strict=False))
+        assert sorted((x.rank, x.first) for x in found if x.lang == "fr") == [(1, "le"), (2, "tout")]
