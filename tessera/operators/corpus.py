word_first_use: bring the rows of a word together once

Symptom: word_first_use shuffled 190 MB for 50 MB of book lines, most of it to count distinct books and distinct authors side by side.
Evidence: the profiler, 0.05 GB: two distinct counts turned 2.3 million rows into 5.1 million, which took 130 MB of shuffle and another 27 MB after it.
Fix: Words of a book are distinct before the count, so books are now counted plainly, each by its first entry in the list of books. The rows of a word are brought together once, and all its figures come from there. The results are the same, also for books listed several times.
Effect: at 1 GB of input CPU 581 -> 423 s, shuffle 1.53 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 2696 -> 1609 s, shuffle 8.21 -> 6.32 GB, spill 2.96 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 1881 -> 369 MB; with hot keys, at 1 GB of input CPU 588 -> 428 s, shuffle 1.49 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -197,9 +197,12 @@ def word_history(words: DataFrame, books: DataFrame) -> DataFrame:
     ``words`` has ``(book_id, token)``, repeats allowed; ``books`` has
     ``(book_id, author, year)``. Books that aren't listed count as books only.
     """
-    used = words.distinct().join(books.select("book_id", "author", "year"), "book_id", "left")
+    # A book that is listed several times counts once, by its first entry.
+    entry = F.row_number().over(Window.partitionBy("book_id").orderBy("author", "year"))
+    used = words.distinct().join(books.select("book_id", "author", "year", entry.alias("entry")), "book_id", "left")
     first = F.min(F.when(F.col("year").isNotNull(), F.struct("year", "book_id")))
-    return used.groupBy("token").agg(
-        F.count_distinct("book_id").alias("n_books"), F.count_distinct("author").alias("n_authors"),
+    # Even a common word has few rows, one for each entry of its books, so they are brought together whole and only once.
+    return used.repartition("token").groupBy("token").agg(
+        F.count(F.when(F.coalesce("entry", F.lit(1)) == 1, F.col("book_id"))).alias("n_books"), F.count_distinct("author").alias("n_authors"),
         first["year"].alias("first_year"), F.max("year").alias("last_year"), first["book_id"].alias("first_book"),
     )

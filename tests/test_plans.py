@@ -1,7 +1,9 @@
 """Plan shapes: no Python evaluation or Cartesian products, filters and columns pushed into scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators.corpus import word_history
 from tessera.plans import auctions, cars, corpus, graphs, letters, pairs, words
 
 JOBS = [words.content_word_count, words.word_count, words.head_words, pairs.bigram_totals, pairs.exclusive_words,
@@ -52,3 +54,11 @@ def test_pairs_of_all_books_are_counted_in_parts_of_the_text_first(spark, data_d
     found = pairs._counts_in_books(spark, f"{data_dir}/sf0.001", lines, lambda part: part.select("lang"))
     parts = int(plan_of(found).split("hashpartitioning(line_id")[1].split(", ")[1].split(")")[0])
     assert parts > 20 and "partial_count" in plan_of(found) and sorted(r.n for r in found.collect()) == [50, 50]
+
+
+def test_rows_of_a_word_are_shuffled_once_for_its_history(spark):
+    words = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a"), (None, "b"), (2, "c"), (4, "c")], "book_id bigint, token string")
+    books = spark.createDataFrame([(1, "X", 1900), (1, "Y", 1890), (2, "X", None), (2, "X", None), (4, None, 1950), (None, "Z", 1800)], "book_id bigint, author string, year int")
+    found = word_history(words, F.broadcast(books))
+    assert sorted(map(tuple, found.collect())) == [("a", 3, 2, 1890, 1900, 1), ("b", 0, 0, None, None, None), ("c", 2, 1, 1950, 1950, 4)]
+    assert "Expand" not in plan_of(found) and plan_of(found).split("Initial Plan")[-1].count("Exchange hashpartitioning(token") == 1
