live_token_counts: keep each message once instead of once per window

Symptom: live_token_counts shuffled 380 MB for a message feed of 15 MB.
Evidence: the profiler, 0.01 GB: each token became six rows, one for every window that holds it, and 4.1 million such rows were shuffled four times.
Fix: Changes are kept by slots of time (5 seconds by default) and shuffled by hour and token; only then does each slot count in its windows. The number of tasks for this follows the number of changes. The log is the same, and a log begun in the earlier form goes on.
Effect: at 1 GB of input CPU 592 -> 510 s, shuffle 3.37 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.30 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 503 -> 126 MB; at 6 GB of input CPU 1412 -> 852 s, shuffle 9.53 -> 1.62 GB, spill 2.12 -> 0.00 GB, read 2.54 -> 1.21 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 1544 -> 268 MB; with hot keys, at 1 GB of input CPU 562 -> 490 s, shuffle 3.46 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.30 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -83,7 +83,7 @@ def live_token_counts(spark: SparkSession, root: str, size: str = "30 seconds",
     """
     out = out or work_dir(spark, "live_token_counts")
     M.catch_up(M.follow_live_counts(M.table_stream(spark, root, "msg_feed", max_files), out, size, every))
-    return M.running_counts(M.total_counts(spark, out, f"emitted_at timestamp, {WINDOW_SCHEMA}"))
+    return M.running_counts(M.total_counts(spark, out, M.CHANGE_SCHEMA), size, every).drop("changed")
 
 
 def publish_messages(spark: SparkSession, root: str, out_topic: str = "digits-clean", out: str | None = None) -> DataFrame:

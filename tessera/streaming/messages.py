@@ -11,6 +11,7 @@ running and deliver results every few seconds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import gcd
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,12 @@ from ..operators.versions import Version, newest_version, publish_version
 from ..session import stored
 from ..sources.files import is_folder
 
+# The changes of a live log, kept by the hour in which windows start (``window_start``) and by the ``slot`` of time that messages fall in.
+CHANGE_SCHEMA = "emitted_at timestamp, slot timestamp, window_start timestamp, window_end timestamp, token string, n bigint, changed boolean"
+HOUR = 3_600_000_000
+# Changes that one task spreads over their windows.
+CHANGES_IN_TASK = 25_000
+
 
 def table_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet table of the folder ``root``, with the files that arrive later.
@@ -121,7 +128,7 @@ def add_counts(out: str, keys: Sequence[str], compute: Callable[[DataFrame], Dat
         folder = f"{root}/data/{uuid4().hex}"
         new.repartition("day").write.partitionBy("day").parquet(folder)
         total = spark.read.schema(new.schema).parquet(folder)
-        show(total).where("changed").select(*keys, "n").write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        show(total).where("changed").drop("day", "changed").write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
         folders = before.folders | {part: f"{folder}/day={part}" for part in touched}
         publish_version(spark, root, Version(before.number + 1, folders, batch_id))
 
@@ -153,19 +160,44 @@ def follow_live_counts(messages: DataFrame, out: str, size: str = "30 seconds",
     ``arrived_at``) counts from the first one after its arrival, and in all
     windows of ``size`` that hold its time.
     """
+    length, step = (microseconds(messages.sparkSession, x) for x in (size, every))
+
     def changes(batch: DataFrame) -> DataFrame:
         due = F.window("arrived_at", every)["end"].alias("emitted_at")
         tokens = batch.select("ts", due, F.explode(space_split("value")).alias("token"))
-        return window_counts(tokens, size, every, ["emitted_at"])
+        slots = tokens.withColumn("slot", F.window("ts", f"{gcd(length, step)} microseconds")["start"])
+        # A slot belongs to each hour in which a window that holds it may start.
+        return window_counts(slots, f"{HOUR + length} microseconds", "1 hour", ["emitted_at", "slot"])
 
-    add = add_counts(out, ["emitted_at", "window_start", "window_end", "token"], changes, running_counts)
+    keys = ["emitted_at", "slot", "window_start", "window_end", "token"]
+    add = add_counts(out, keys, changes, lambda total: running_counts(total, size, every))
     return follow(messages.writeStream.foreachBatch(add), out, every)
 
 
-def running_counts(changes: DataFrame) -> DataFrame:
-    """What each window's count of a token had come to at each ``emitted_at``, from how much it rose by then."""
-    so_far = Window.partitionBy("window_start", "token").orderBy("emitted_at")
-    return changes.withColumn("n", F.sum("n").over(so_far))
+def running_counts(changes: DataFrame, size: str, every: str) -> DataFrame:
+    """What each window's count of a token had come to at each ``emitted_at``, from how much it rose by then.
+
+    ``changes`` are as in ``CHANGE_SCHEMA``. They are shuffled by hour and
+    token, and only then does each slot count in all windows that hold it. As
+    this makes many rows of one, the number of tasks follows that of the
+    changes. Changes without a ``slot`` are those of a whole window.
+    """
+    length, step = (microseconds(changes.sparkSession, x) for x in (size, every))
+    slot, window, start = F.unix_micros("slot"), F.unix_micros("window_start"), F.col("start")
+    begin = lambda time, span: time - F.pmod(time, F.lit(span))
+    starts = F.sequence(begin(slot - length, step) + step, begin(slot, step), F.lit(step))
+    near = changes.withColumn("hour", begin(window, HOUR)).repartition(changes.count() // CHANGES_IN_TASK + 1, "hour", "token")
+    spread = near.select("hour", "token", "emitted_at", "n", "changed", F.explode(F.when(F.col("slot").isNull(), F.array(window)).otherwise(starts)).alias("start"))
+    rises = spread.where(begin(start, HOUR) == F.col("hour")).groupBy("hour", "token", "start", "emitted_at").agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
+    so_far = Window.partitionBy("hour", "token", "start").orderBy("emitted_at")
+    ends = F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(start + length).alias("window_end")
+    return rises.select("emitted_at", *ends, "token", F.sum("n").over(so_far).alias("n"), "changed")
+
+
+def microseconds(spark: SparkSession, duration: str) -> int:
+    """The length of a duration such as ``5 seconds``."""
+    window = spark.range(1).select(F.window(F.timestamp_micros(F.lit(0)), duration).alias("w"))
+    return window.select(F.unix_micros("w.end") - F.unix_micros("w.start")).first()[0]
 
 
 def follow(writer: DataStreamWriter, out: str, every: str) -> StreamingQuery:

@@ -1,7 +1,8 @@
 """Streams read all files of a table whenever they arrive, and keyed tables never lose rows."""
 
 import time
-from datetime import datetime, timedelta
+from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -72,6 +73,35 @@ def test_live_counts_do_not_depend_on_the_order_of_files(spark, out_dir):
     assert logs[0] == logs[1] == [(2, 2), (4, 6)]
 
 
+def live_log(messages, size, every):
+    """The log of ``(time, arrival)`` in seconds, by definition: ``(emitted_at, window_start, n)``."""
+    rises = Counter((at - at % every + every, start) for t, at in messages for start in range(t - t % every, t - size, -every))
+    return sorted((due, start, sum(n for (d, s), n in rises.items() if s == start and d <= due)) for due, start in rises)
+
+
+@pytest.mark.parametrize(("size", "every"), [(30, 5), (7, 3)])
+def test_live_counts_hold_messages_once_and_log_every_window(spark, out_dir, size, every):
+    """The messages are made up, around midnight; the second file arrives between two runs."""
+    midnight = int(datetime(2026, 3, 2, tzinfo=UTC).timestamp())
+    files = [[(midnight + t, midnight + t + late) for t, late in some] for some in ([(-8, 1), (-1, 2), (0, 9), (2, 1), (3599, 1)], [(-2, 40), (4, 1), (4, 1), (3601, 0)])]
+    for i in (1, 2):
+        rows = spark.createDataFrame(files[i - 1], "t long, a long").selectExpr("'7' AS value", "timestamp_seconds(t) AS ts", "timestamp_seconds(a) AS arrived_at")
+        rows.coalesce(1).write.mode("append").parquet(f"{out_dir}/msg_feed.parquet")
+        log = streams.live_token_counts(spark, out_dir, f"{size} seconds", f"{every} seconds", out=f"{out_dir}/out")
+        found = log.selectExpr("unix_seconds(emitted_at)", "unix_seconds(window_start)", "n", "unix_seconds(window_end)").collect()
+        assert sorted(tuple(r)[:3] for r in found) == live_log(sum(files[:i], []), size, every)
+        assert all(r[3] - r[1] == size for r in found)
+    if size == 30:
+        kept = messages.total_counts(spark, f"{out_dir}/out", messages.CHANGE_SCHEMA)
+        assert kept.count() < 14  # nine messages, not their 54 windows
+
+
+def test_changes_of_whole_windows_still_count(spark):
+    rows = [(NOON, None, NOON, NOON + timedelta(seconds=30), "7", 2, False), (NOON + timedelta(seconds=5), NOON + timedelta(seconds=25), NOON, None, "7", 1, True)]
+    found = messages.running_counts(spark.createDataFrame(rows, messages.CHANGE_SCHEMA), "30 seconds", "5 seconds").where(F.col("window_start") == NOON)
+    assert sorted((r.emitted_at, r.n, r.changed) for r in found.collect()) == [(NOON, 2, False), (NOON + timedelta(seconds=5), 3, True)]
+
+
 def test_numbers_end_where_the_text_ends(spark, out_dir):
     rows = feed(spark, 1, 2, 3).withColumn("value", F.concat(F.lit(" 5"), F.element_at(F.array(F.lit(""), F.lit("\n"), F.lit("\r")), F.col("msg_id").cast("int"))))
     assert [r.msg_id for r in messages.publishable(rows, "out").collect()] == [1]
